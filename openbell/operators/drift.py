@@ -1,0 +1,316 @@
+"""How far feature distributions have moved.
+
+*Drift* compares inference data with training data. *Skew* compares inference data with its own
+past. Every measure first reduces rows to counts per value or bin, so a value that fills a third of
+a table is one row by the time anything is ordered or joined.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from openbell.functions.divergence import distances, gap, js_term, psi_term, shares, smoothed_share
+from openbell.functions.numeric import finite, total
+from openbell.operators.joins import salted_join
+from openbell.operators.ordering import Cuts, find_cuts, fold, overall, so_far, with_chunks
+from openbell.operators.quality import QUANTILE_ACCURACY, as_long, for_every
+from openbell.operators.series import SeriesSpec
+from openbell.session import freeze
+
+BINS = 10
+SKETCH_POINTS = 500
+
+# The distinct values of a feature, in ascending order, are a series like any other.
+_VALUES = SeriesSpec(keys=("feature",), time="value", value="count")
+
+
+def feature_values(
+    rows: DataFrame, features: Sequence[str], keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """One row per input row and feature, whose `value` is null unless it is finite."""
+    return as_long(rows, keep, features, "feature").withColumn("value", finite("value"))
+
+
+def _known_values(rows: DataFrame, features: Sequence[str], keep: Sequence = ()) -> DataFrame:
+    return feature_values(rows, features, keep).where(F.isnotnull("value"))
+
+
+def value_cuts(features: Sequence[str], *tables: DataFrame) -> Cuts:
+    """Cut points that spread the features' values evenly. Raw tables serve as well as clean."""
+    values = (feature_values(table, features) for table in tables)
+    return find_cuts(reduce(DataFrame.unionByName, values), _VALUES)
+
+
+def training_baseline(
+    training: DataFrame, features: Sequence[str], cuts: Cuts | None = None
+) -> DataFrame:
+    """Fix the bins: one row per feature with exact decile `edges`, `expected` counts, n_training.
+
+    The result is evaluated at once and held as a constant.
+    """
+    counts = _known_values(training, features).groupBy(*_VALUES.place).count()
+    deciles = _deciles(with_chunks(counts, _VALUES, cuts), _VALUES)
+    return freeze(for_every(deciles, "feature", features, ["n_training"]))
+
+
+def features_of(baseline: DataFrame) -> list[str]:
+    """The features that a baseline covers."""
+    return [row.feature for row in baseline.select("feature").collect()]
+
+
+def _deciles(counts: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Edges and bin counts from counts per distinct value, without a second pass over the rows."""
+    count = F.col("count")
+    ranked = fold(counts, spec, rank=so_far("sum", count), n_training=overall("sum", count))
+    reached = [F.col("rank") * BINS >= k * F.col("n_training") for k in range(1, BINS)]
+    summary = ranked.groupBy(*spec.keys, "n_training").agg(
+        F.array(*(F.min(F.when(each, F.col("value"))) for each in reached)).alias("edges"),
+        F.array(*(F.min(F.when(each, F.col("rank"))) for each in reached)).alias("ranks"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+    )
+    upper = F.array_append("ranks", F.col("n_training"))
+    lower = F.array_prepend("ranks", F.lit(0).cast("long"))
+    return summary.withColumn("expected", F.zip_with(upper, lower, lambda a, b: a - b)).drop("ranks")
+
+
+def _bin() -> Column:
+    """The number of edges strictly below the value."""
+    return total((F.col("edges")[k] < F.col("value")).cast("int") for k in range(BINS - 1))
+
+
+def _observed() -> Column:
+    return F.array(*(F.count_if(F.col("bin") == k) for k in range(BINS))).alias("observed")
+
+
+def histograms(inference: DataFrame, baseline: DataFrame, *groups: Column) -> DataFrame:
+    """Per feature of the baseline and group: n_rows, n finite values, and `observed` bin counts."""
+    values = feature_values(inference, features_of(baseline), groups)
+    binned = values.join(F.broadcast(baseline.select("feature", "edges")), "feature")
+    return (
+        binned.withColumn("bin", _bin())
+        .groupBy(*values.drop("value").columns)
+        .agg(F.count("*").alias("n_rows"), F.count("value").alias("n"), _observed())
+    )
+
+
+def merge_histograms(parts: DataFrame, *groups: str) -> DataFrame:
+    """Add up `histograms` per feature and group."""
+    return parts.groupBy("feature", *groups).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n").alias("n"),
+        F.array(*(F.sum(F.col("observed")[k]) for k in range(BINS))).alias("observed"),
+    )
+
+
+def with_drift(binned: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add psi, js, linf and chi2 against the training data, and missing_rate, to histograms."""
+    expected = baseline.select("feature", "n_training", "expected")
+    return _with_distances(binned.join(F.broadcast(expected), "feature"))
+
+
+def overall_drift(binned: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Like `with_drift` for all groups together: one row for every feature of the baseline."""
+    merged = F.broadcast(merge_histograms(binned))
+    return _with_distances(baseline.join(merged, "feature", "left").fillna(0, ["n_rows", "n"]))
+
+
+def _with_distances(rows: DataFrame) -> DataFrame:
+    n, n_rows = F.col("n"), F.col("n_rows")
+    both = {"p": shares(F.col("expected"), F.col("n_training")), "q": shares(F.col("observed"), n)}
+    measures = distances(F.col("p"), F.col("q"))
+    measures["chi2"] = n * measures.pop("chi2_per_row")
+    measures["missing_rate"] = F.try_divide(n_rows - n, n_rows)
+    return rows.withColumns(both).withColumns(measures).drop(*both)
+
+
+def with_skew(drifted: DataFrame, period: str) -> DataFrame:
+    """Add `psi_previous` to `with_drift`: against the nearest earlier period that has values."""
+    own = F.when(F.col("n_training") > 0, shares(F.col("observed"), F.col("n")))
+    earlier = Window.partitionBy("feature").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        drifted.withColumn("q", own)
+        .withColumn("p", F.last("q", ignorenulls=True).over(earlier))
+        .withColumn("psi_previous", distances(F.col("p"), F.col("q"))["psi"])
+        .drop("p", "q")
+    )
+
+
+def drift_per_series(
+    training: DataFrame,
+    inference: DataFrame,
+    spec: SeriesSpec,
+    features: Sequence[str],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Drift of each series against its own deciles, and the share of values outside its range.
+
+    Training rows per series are bounded. Requests are not, so the busiest series are salted;
+    `census` is passed to `salted_join`.
+    """
+    spec.require_bounded("per-series deciles")
+    own_values = replace(_VALUES, keys=(*spec.keys, "feature"), bounded=True)
+    together = training.select(*spec.keys, *features).repartition(*spec.keys)
+    counts = _stacked(together, spec.keys, features).groupBy(*own_values.place).count()
+    baselines = _deciles(counts, own_values)
+    requests = _stacked(inference, spec.keys, features)
+    if census is not None:
+        census = _stacked(census, spec.keys, features)
+    outside = ~F.col("value").between(F.col("lo"), F.col("hi"))
+    binned = (
+        salted_join(requests, baselines, own_values.keys, census)
+        .withColumn("bin", _bin())
+        .groupBy(*own_values.keys, "n_training", "expected")
+        .agg(F.count("*").alias("n"), F.avg(outside.cast("int")).alias("outside_share"), _observed())
+    )
+    return _with_distances(binned.withColumn("n_rows", F.col("n")))
+
+
+def _stacked(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Finite feature values. Unlike an unpivot, a generator keeps the rows' partitioning."""
+    pairs = (part for name in features for part in (F.lit(name), finite(name).cast("double")))
+    stacked = F.stack(F.lit(len(features)), *pairs).alias("feature", "value")
+    return rows.select(*keys, stacked).where(F.isnotnull("value"))
+
+
+def _side_counts(training: DataFrame, inference: DataFrame) -> DataFrame:
+    """How often each distinct row occurs on either side, as `expected` and `observed`."""
+    both = training.withColumn("trains", F.lit(True)).unionByName(
+        inference.withColumn("trains", F.lit(False))
+    )
+    return both.groupBy(*training.columns).agg(
+        F.count_if("trains").alias("expected"), F.count_if(~F.col("trains")).alias("observed")
+    )
+
+
+def ks_distance(
+    training: DataFrame, inference: DataFrame, features: Sequence[str], cuts: Cuts | None = None
+) -> DataFrame:
+    """The exact Kolmogorov-Smirnov distance per feature, with both one-sided distances."""
+    counts = _side_counts(_known_values(training, features), _known_values(inference, features))
+    cumulated = fold(
+        with_chunks(counts, _VALUES, cuts),
+        _VALUES,
+        training_so_far=so_far("sum", F.col("expected")),
+        inference_so_far=so_far("sum", F.col("observed")),
+        n_training=overall("sum", F.col("expected")),
+        n_inference=overall("sum", F.col("observed")),
+    )
+    training_share = F.try_divide("training_so_far", "n_training")
+    inference_share = F.try_divide("inference_so_far", "n_inference")
+    extremes = cumulated.groupBy("feature", "n_training", "n_inference").agg(
+        F.max(training_share - inference_share).alias("d_plus"),
+        F.max(inference_share - training_share).alias("d_minus"),
+    )
+    complete = for_every(extremes, "feature", features, ["n_training", "n_inference"])
+    return complete.withColumn("ks", F.greatest("d_plus", "d_minus"))
+
+
+def approximate_drift(
+    training: DataFrame, inference: DataFrame, features: Sequence[str], period: Column
+) -> DataFrame:
+    """Per feature and period: n, and estimates of the KS distance and the median.
+
+    Each side is reduced to evenly spaced quantiles in one pass without sorting. The distance
+    between those errs by at most 2 / SKETCH_POINTS + 2 / QUANTILE_ACCURACY.
+    """
+    levels = F.lit([(i + 1) / SKETCH_POINTS for i in range(SKETCH_POINTS)])
+    sketch = F.percentile_approx("value", levels, QUANTILE_ACCURACY)
+    baseline = _known_values(training, features).groupBy("feature").agg(sketch.alias("expected"))
+    current = (
+        _known_values(inference, features, [period.alias("period")])
+        .groupBy("feature", "period")
+        .agg(F.count("*").alias("n"), sketch.alias("observed"))
+    )
+    return current.join(F.broadcast(baseline), "feature", "left").select(
+        "feature",
+        "period",
+        "n",
+        (_largest_lead(F.col("expected"), F.col("observed")) / SKETCH_POINTS).alias("ks"),
+        F.element_at("observed", SKETCH_POINTS // 2).alias("median_value"),
+    )
+
+
+def _largest_lead(one: Column, other: Column) -> Column:
+    """The most by which one array has more elements at or below some value than the other."""
+
+    def votes(values: Column, vote: int) -> Column:
+        return F.transform(values, lambda x: F.struct(x.alias("x"), F.lit(vote).alias("vote")))
+
+    def state(x: Column, lead: Column, largest: Column) -> Column:
+        return F.struct(x.alias("x"), lead.alias("lead"), largest.alias("largest"))
+
+    def advance(now: Column, point: Column) -> Column:
+        settled = F.when(point.x > now.x, F.abs(now.lead))
+        return state(point.x, now.lead + point.vote, F.greatest(now.largest, settled))
+
+    points = F.sort_array(F.concat(votes(one, 1), votes(other, -1)))
+    return F.aggregate(points, state(F.lit(0.0), F.lit(0), F.lit(0)), advance).largest
+
+
+def categorical_drift(
+    training: DataFrame, inference: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """Per text feature: its numbers of categories in all, new and gone, and psi, js and linf."""
+    sides = (rows.unpivot([], list(features), "feature", "value") for rows in (training, inference))
+    measured = _category_distances(_side_counts(*sides), ["feature"])
+    return for_every(measured, "feature", features, ["n_categories", "n_new", "n_gone", "n"])
+
+
+def categorical_skew(
+    inference: DataFrame, groups: Sequence[str], feature: str, period: Column
+) -> DataFrame:
+    """Per group and period: n, previous_period, and the distances between their category mixes."""
+    counts = inference.groupBy(*groups, period.alias("period"), feature).count()
+    order = Window.partitionBy(*groups).orderBy("period")
+    periods = counts.select(*groups, "period").distinct()
+    periods = periods.withColumns(
+        {"earlier": F.lag("period").over(order), "later": F.lead("period").over(order)}
+    )
+    # A count is observed in its own period, and is what the next period expects.
+    none = F.lit(0).cast("long")
+    roles = F.stack(F.lit(2), "period", "earlier", none, "count", "later", "period", "count", none)
+    pair = [*groups, "period", "previous_period"]
+    paired = (
+        counts.join(periods, [*groups, "period"])
+        .select(*groups, feature, roles.alias("period", "previous_period", "expected", "observed"))
+        .where(F.isnotnull("period"))
+        .groupBy(*pair, feature)
+        .agg(F.sum("expected").alias("expected"), F.sum("observed").alias("observed"))
+    )
+    return _category_distances(paired, pair)
+
+
+def _category_distances(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Distances per group from one row per category with its `expected` and `observed` count.
+
+    Categories with the same two counts contribute alike. Merging them leaves few rows however
+    many categories there are, so that a group's totals can come from a window.
+    """
+    alike = counts.groupBy(*groups, "expected", "observed").agg(F.count("*").alias("times"))
+    times, group = F.col("times"), Window.partitionBy(*groups)
+
+    def share(side: str) -> Column:
+        rows = F.sum(times * F.col(side)).over(group)
+        return F.when(rows > 0, smoothed_share(F.col(side), rows, F.sum(times).over(group)))
+
+    def absent_from(side: str) -> Column:
+        return F.sum(F.when(F.col(side) == 0, times).otherwise(0))
+
+    p, q = F.col("p"), F.col("q")
+    return (
+        alike.withColumns({"p": share("expected"), "q": share("observed")})
+        .groupBy(*groups)
+        .agg(
+            F.sum(times * F.col("observed")).alias("n"),
+            F.sum(times).alias("n_categories"),
+            absent_from("expected").alias("n_new"),
+            absent_from("observed").alias("n_gone"),
+            F.sum(times * psi_term(p, q)).alias("psi"),
+            F.sum(times * js_term(p, q)).alias("js"),
+            F.max(gap(p, q)).alias("linf"),
+        )
+    )
