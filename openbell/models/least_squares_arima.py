@@ -1,0 +1,93 @@
+"""ARIMA models that least squares can fit: much cheaper than the likelihood search."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from openbell.kernels.least_squares import NestedFits
+from openbell.models.arima import RECURSION, fit_each, recursion, spread_training_sets
+from openbell.models.windows import window_matrix
+from openbell.operators.series import SeriesSpec
+
+COEFFICIENT_LIMIT = 0.95
+
+_GRID_STEP = 0.05
+_SERIES_AT_ONCE = 512
+
+
+def fit_autoregression(series: DataFrame, spec: SeriesSpec, max_p: int = 5) -> DataFrame:
+    """Fit ARIMA(p,1,0) with a constant per series, with p chosen by AIC on a common sample.
+
+    Returns one row per series with `p` and the recursion that `arima.forecast` runs.
+    """
+
+    def fit_one(training_set) -> dict:
+        windows = window_matrix(np.diff(training_set.history), max_p)
+        design = np.column_stack([np.ones(len(windows)), windows[:, -2::-1], windows[:, -1]])
+        fits = NestedFits(design.T @ design)
+        constant, *phi = fits.coefficients(fits.best_size(len(design), at_least=1))
+        on_values = np.convolve([1, *np.negative(phi)], [1.0, -1.0])
+        return {"p": len(phi), "phi": phi} | recursion(constant, on_values, training_set.history)
+
+    result = f"p int, phi array<double>, {RECURSION}"
+    return fit_each(spread_training_sets(series, spec), spec, fit_one, result)
+
+
+def fit_arima_111(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Fit ARIMA(1,1,1) per series that varies, by minimising its squared one-step errors.
+
+    Returns the keys, n_obs, phi, theta, sse and the forecast `next_value`.
+    """
+
+    @F.pandas_udf("phi double, theta double, sse double, next_change double")
+    def arima_111(history: pd.Series) -> pd.DataFrame:
+        starts = range(0, len(history), _SERIES_AT_ONCE)
+        parts = [_fit_arma_11(_padded_changes(history[at : at + _SERIES_AT_ONCE])) for at in starts]
+        return pd.concat(parts, ignore_index=True)
+
+    packed = spread_training_sets(series, spec)
+    varying = packed.where(F.array_min("history") < F.array_max("history"))
+    return varying.withColumn("fit", arima_111("history")).select(
+        *spec.keys,
+        (F.col("n_train") - 2).alias("n_obs"),
+        "fit.phi",
+        "fit.theta",
+        "fit.sse",
+        (F.element_at("history", -1) + F.col("fit.next_change")).alias("next_value"),
+    )
+
+
+def _padded_changes(histories: pd.Series) -> np.ndarray:
+    """Each change and the one before it, as (time, 2, series). Leading zeros cause no errors."""
+    pairs = np.zeros((max(map(len, histories)) - 2, 2, len(histories)))
+    for column, history in enumerate(histories):
+        changes = np.diff(history)
+        pairs[1 - len(changes) :, :, column] = np.column_stack([changes[1:], changes[:-1]])
+    return pairs
+
+
+def _fit_arma_11(pairs: np.ndarray) -> pd.DataFrame:
+    """Search theta on a grid and then on a finer one. Given theta, errors are linear in phi."""
+    every = np.arange(pairs.shape[2])
+    theta = np.zeros(len(every))
+    reach = round(COEFFICIENT_LIMIT / _GRID_STEP)
+    for spacing in (_GRID_STEP, _GRID_STEP / reach):
+        grid = theta[:, None] + spacing * np.arange(-reach, reach + 1)
+        grid = grid.clip(-COEFFICIENT_LIMIT, COEFFICIENT_LIMIT)
+        filtered, sums = np.zeros((2, *grid.shape)), np.zeros((2, 2, *grid.shape))
+        for pair in pairs:
+            filtered = pair[..., None] - grid * filtered
+            sums += filtered * filtered[:, None]
+        (own, cross), (_, lagged) = sums
+        phis = np.divide(cross, lagged, out=np.zeros_like(cross), where=lagged > 0)
+        phis = phis.clip(-COEFFICIENT_LIMIT, COEFFICIENT_LIMIT)
+        best = np.argmin(own - phis * (2 * cross - phis * lagged), axis=1)
+        phi, theta = phis[every, best], grid[every, best]
+
+    error, sse = np.zeros((2, len(every)))
+    for change, previous in pairs:
+        error = change - phi * previous - theta * error
+        sse += error**2
+    next_change = phi * pairs[-1, 0] + theta * error
+    return pd.DataFrame({"phi": phi, "theta": theta, "sse": sse, "next_change": next_change})
