@@ -42,3 +42,9 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "messy_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Ordinary tables, awkward tables and empty tables in turn."""
+    return request.getfixturevalue(request.param)
