@@ -19,7 +19,7 @@ from openbell.operators.features import scaled_value
 from openbell.operators.preparation import tail_rows
 from openbell.operators.registry import DEFAULT_VERSION
 from openbell.operators.series import SeriesSpec
-from openbell.session import parallelism
+from openbell.session import task_count
 
 REQUEST_COLUMNS = ("request_id", "model_version", "recent_opens")
 
@@ -78,7 +78,7 @@ def answer_with_lstm(
     deployed = sorted(row[0] for row in networks.select("model_version").distinct().collect())
     distinct = requests.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
     # Running the network is costly for the size of a row, so use every core whatever the size.
-    tasks = parallelism(requests.sparkSession)
+    tasks = task_count(requests.sparkSession)
     prepared = _preprocessed(distinct.repartition(tasks, F.xxhash64("request_id")))
     version = F.col("model_version")
 

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from openbell.functions.arrays import collect_ordered
 from openbell.functions.divergence import distances, gap, js_term, psi_term, shares, smoothed_share
-from openbell.functions.numeric import finite, total
+from openbell.functions.numeric import finite, total, whole_quotient
 from openbell.operators.joins import salted_join
 from openbell.operators.ordering import Cuts, find_cuts, fold, overall, so_far, with_chunks
 from openbell.operators.quality import QUANTILE_ACCURACY, as_long, for_every
@@ -63,18 +64,27 @@ def features_of(baseline: DataFrame) -> list[str]:
 
 def _deciles(counts: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Edges and bin counts from counts per distinct value, without a second pass over the rows."""
-    count = F.col("count")
+    count, rank, n_training = F.col("count"), F.col("rank"), F.col("n_training")
     ranked = fold(counts, spec, rank=so_far("sum", count), n_training=overall("sum", count))
-    reached = [F.col("rank") * BINS >= k * F.col("n_training") for k in range(1, BINS)]
-    summary = ranked.groupBy(*spec.keys, "n_training").agg(
-        F.array(*(F.min(F.when(each, F.col("value"))) for each in reached)).alias("edges"),
-        F.array(*(F.min(F.when(each, F.col("rank"))) for each in reached)).alias("ranks"),
-        F.min("value").alias("lo"),
-        F.max("value").alias("hi"),
+    # A value is every decile that its own rows reach. Deciles 0 and BINS are the extremes.
+    passed = F.when(rank > count, whole_quotient((rank - count) * BINS, n_training)).otherwise(-1)
+    reached = whole_quotient(rank * BINS, n_training)
+    deciles = (
+        ranked.where(reached > passed)
+        .withColumn("decile", F.explode(F.sequence(passed + 1, reached)))
+        .groupBy(*spec.keys, "n_training")
+        .agg(collect_ordered(F.struct("value", "rank"), "decile").alias("deciles"))
+    )
+    values, ranks = F.col("deciles.value"), F.slice("deciles.rank", 2, BINS)
+    sizes = F.transform(ranks, lambda upper, i: upper - F.coalesce(F.get(ranks, i - 1), F.lit(0)))
+    return deciles.select(
+        *spec.keys,
+        "n_training",
+        F.slice(values, 2, BINS - 1).alias("edges"),
+        values[0].alias("lo"),
+        values[BINS].alias("hi"),
+        sizes.alias("expected"),
     )
-    upper = F.array_append("ranks", F.col("n_training"))
-    lower = F.array_prepend("ranks", F.lit(0).cast("long"))
-    return summary.withColumn("expected", F.zip_with(upper, lower, lambda a, b: a - b)).drop("ranks")
 
 
 def _bin() -> Column:

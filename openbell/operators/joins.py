@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.session import parallelism
+from openbell.session import task_count
 
 ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 50_000
@@ -32,7 +32,7 @@ def salted_join(
     """
     spark = facts.sparkSession
     sizes = (facts if census is None else census).groupBy(*keys).count().dropna()
-    salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(4 * parallelism(spark)))
+    salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(task_count(spark, 4)))
     hottest = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
     hot_keys = hottest.limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
     found = hot_keys.toArrow()

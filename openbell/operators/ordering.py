@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from openbell.functions.arrays import collect_ordered
 from openbell.functions.numeric import whole_quotient
 from openbell.operators.series import SeriesSpec
-from openbell.session import freeze, parallelism
+from openbell.session import freeze, task_count
 
 CHUNK = "_chunk"
 CHUNK_ROWS = 1_000_000
@@ -59,7 +59,7 @@ def find_cuts(rows: DataFrame, spec: SeriesSpec) -> Cuts:
     that cost no shuffle to read. They are fixed here, so a retried task sees the same chunks.
     """
     n_rows = rows.count()
-    chunks = min(MAX_CHUNKS, max(4 * parallelism(rows.sparkSession), n_rows // CHUNK_ROWS))
+    chunks = min(MAX_CHUNKS, max(task_count(rows.sparkSession, 16), n_rows // CHUNK_ROWS))
     stride = max(1, min(SAMPLES_PER_CHUNK, n_rows // chunks))
     sample = rows.select(*spec.place).sample(min(1.0, chunks * stride / max(n_rows, 1)), seed=0)
     places = F.sort_array(F.collect_set(F.struct(*spec.place)))
@@ -78,12 +78,14 @@ def with_chunks(rows: DataFrame, spec: SeriesSpec, cuts: Cuts | None = None) ->
     for bit in reversed(range(cuts.limit.bit_length())):
         passed = F.get(places, chunk + (2**bit - 1)) <= F.col("_place")
         rows = rows.withColumn(CHUNK, F.when(passed, chunk + 2**bit).otherwise(chunk))
-    return rows.drop("_place")
+    # Catalyst traces join keys back through aliases, which would triple the expression with every
+    # step of the search. A generator's output is where that tracing stops.
+    return rows.drop("_place").withColumn(CHUNK, F.explode(F.array(chunk)))
 
 
 def partition_columns(spec: SeriesSpec) -> list[str]:
     """The columns that identify what one task may hold: a bounded series, or a piece of one."""
-    return [*spec.keys] if spec.bounded else [*spec.keys, CHUNK]
+    return [*spec.keys] if spec.bounded else [CHUNK, *spec.keys]
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,8 @@ def fold(rows: DataFrame, spec: SeriesSpec, /, **folds: Fold) -> DataFrame:
             local[own] = each.over(order)
             results[name] = _CONTINUATIONS[each.kind](F.col(carry), F.col(own))
     per_chunk = rows.groupBy(*piece).agg(*summaries).withColumns(carries)
-    joined = rows.withColumns(local).join(per_chunk, piece)
+    # The window leaves the rows partitioned and sorted as a merge join needs them.
+    joined = rows.withColumns(local).join(per_chunk.hint("merge"), piece)
     return joined.withColumns(results).drop(*carries, *local)
 
 
@@ -171,11 +174,9 @@ def with_neighbours(
 ) -> DataFrame:
     """Add window expressions that look at most `before` rows back and `after` rows ahead."""
     pos = F.col("pos")
-    order = Window.partitionBy(*partition_columns(spec))
-    if spec.bounded:
-        return series.withColumns(derive(order.orderBy(*spec.order)))
-    padded = in_blocks(series, spec, pos - after, pos + before)
-    return padded.withColumns(derive(order.orderBy(pos))).where(F.col(CHUNK) == block_of(pos, spec))
+    order = Window.partitionBy(*partition_columns(spec)).orderBy(*spec.order)
+    derived = in_blocks(series, spec, pos - after, pos + before).withColumns(derive(order))
+    return derived if spec.bounded else derived.where(F.col(CHUNK) == block_of(pos, spec))
 
 
 def segments(

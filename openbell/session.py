@@ -14,27 +14,36 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Series rows compress well and are costly per byte, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing a table's partitions directly is faster than a job that lists them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 def build_session(
     app_name: str = "openbell",
-    master: str | None = None,
+    local_cores: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session with the recommended settings, on which no result depends.
+
+    With `local_cores` it runs on this machine; otherwise where spark-submit says.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
+    if local_cores:
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a wide stage of this session should have."""
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """How many tasks a stage should have: some per core, and no fewer than any other shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(per_core * spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.session import parallelism
+from openbell.session import task_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -75,6 +75,11 @@ def write_artifact(rows: DataFrame, path: str, compression: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder, where they outlive any executor."""
+    return write_artifact(rows, output_folder(rows.sparkSession, None, "materialized"))
+
+
 def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The small table that an earlier start left at a path, or else compute and write it now.
 
@@ -92,10 +97,10 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:
-    """Arrange rows so that a partitioned write makes few files and has no straggler.
+    """Arrange rows so that a write into many partitions makes few files and has no straggler.
 
-    Range partitioning gives every task the same share: small partitions go to one task together,
-    and a large one is divided among several.
+    Ranges give every task the same number of rows, dividing a large partition among several.
+    Ranging over a hash gives every task a like number of the small partitions too.
     """
-    tasks = parallelism(rows.sparkSession)
-    return rows.repartitionByRange(tasks, partition, F.spark_partition_id())
+    tasks = task_count(rows.sparkSession)
+    return rows.repartitionByRange(tasks, F.xxhash64(partition), F.spark_partition_id())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from openbell.session import cached
-from openbell.sources.files import cluster_for_write, list_names
+from openbell.sources.files import list_names
 
 # In the precedence of an upsert, this name stands for "a new row beats a stored one".
 INCOMING = "_incoming"
@@ -63,8 +63,7 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the periods in which the rows lie, and keep all others."""
-        arranged = cluster_for_write(self._with_partition(rows), self.partition)
-        overwrite_partitions(arranged, self.path, self.partition)
+        overwrite_partitions(self._by_partition(rows), self.path, self.partition)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = (INCOMING,)
@@ -82,10 +81,12 @@ class PeriodTable:
                 self.replace(greatest_per_key(both, keys, precedence))
         return touched
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small period into one file and splits a large one among tasks."""
         undated = F.raise_error(f"rows of {self.path} need a {self.period.column}")
         start = F.coalesce(self.period.start(), undated)
-        return rows.select(*self.schema.names).withColumn(self.partition, start)
+        dated = rows.select(*self.schema.names).withColumn(self.partition, start)
+        return dated.hint("rebalance", self.partition)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

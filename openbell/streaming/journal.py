@@ -20,7 +20,7 @@ class Journal(PeriodTable):
 
     def record(self, rows: DataFrame, batch_id: int) -> set[date]:
         """Keep a micro-batch's rows, and return the periods in which they lie."""
-        stamped = self._with_partition(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        stamped = self._by_partition(rows.withColumn(BATCH_ID, F.lit(batch_id)))
         observation = Observation()
         observed = stamped.observe(observation, F.collect_set(self.partition).alias("periods"))
         overwrite_partitions(observed, self.path, self.partition, BATCH_ID)

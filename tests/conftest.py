@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("openbell-tests", "local[*]", settings)
+    session = build_session("openbell-tests", os.cpu_count(), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -12,7 +12,16 @@ from openbell.models.windows import lag_windows
 from openbell.operators.decomposition import decompose
 from openbell.operators.features import label_moves
 from openbell.operators.joins import salted_join
-from openbell.operators.ordering import CHUNK, fold, overall, segments, so_far, with_chunks
+from openbell.operators.ordering import (
+    CHUNK,
+    MAX_CHUNKS,
+    find_cuts,
+    fold,
+    overall,
+    segments,
+    so_far,
+    with_chunks,
+)
 from openbell.operators.preparation import prepare_series, tail_rows, take_logarithm
 from openbell.operators.stationarity import rolling_variants
 from openbell.sources.readers import read_table
@@ -62,6 +71,13 @@ def test_chunks_are_even_when_one_key_and_one_time_dominate(spark):
     assert chunked.groupBy(CHUNK).count().agg(F.max("count")).first()[0] < 9000
 
 
+def test_the_deepest_search_among_cuts_can_be_planned(spark):
+    rows, spec = spark.range(1000), SeriesSpec((), "id", "id")
+    cuts = replace(find_cuts(rows, spec), limit=2 * MAX_CHUNKS - 1)
+    summed = fold(with_chunks(rows, spec, cuts), spec, total=so_far("sum", F.col("id")))
+    assert_same_rows(summed.drop(CHUNK).collect(), ((i, i * (i + 1) // 2) for i in range(1000)))
+
+
 def test_every_run_of_values_lies_in_exactly_one_segment(spark):
     spec = SeriesSpec((), "id", "x", block_rows=5)
     series = prepare_series(spark.range(1, 101).withColumn("x", F.col("id")), spec)
