@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 LATE_AFTER_HOURS = 24
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as a zone-less one that means UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday of the week."""
     return F.trunc(F.to_date(time), "week")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from openbell.operators.features import with_features
@@ -37,7 +37,7 @@ class FeatureBuilds:
         self.spark, self.root = spark, root
 
     def build(self, prices: DataFrame, build_id: str) -> None:
-        """Compute a build from raw prices. It replaces an earlier one of that name, and no other."""
+        """Compute a build from raw prices, replacing an earlier one of that name and no other."""
         with cached(prepare_series(prices, DAILY_OPENS)) as series:
             # Every file covers a narrow range of dates, so reading by date skips the others.
             by_date = with_features(series, DAILY_OPENS).orderBy("trade_date", "symbol")
@@ -96,17 +96,23 @@ class LiveFeatures:
 
     def merge(self, prices: DataFrame) -> set[date]:
         """Take in further deliveries, and return the periods that changed."""
-        arrived = _deliveries(prices).select(*_PLACE, F.struct("row_id", "open_price").alias("new"))
-        affected = self._table.read().join(prices.select("symbol").distinct(), "symbol", "left_semi")
         compared = ("row_id", *LIVE_FEATURES)
-        stored = affected.select(
+        stored = self._table.read().select(
             *_PLACE,
-            "built_price",
-            F.struct("row_id", F.col("delivered_price").alias("open_price")).alias("old"),
+            F.struct("row_id", F.col("delivered_price").alias("open_price")).alias("delivery"),
             F.struct(*compared).alias("before"),
+            "built_price",
+        )
+        delivery = F.struct("row_id", "open_price").alias("delivery")
+        both = stored.unionByName(_deliveries(prices).select(*_PLACE, delivery), True)
+        has_news = F.max(F.isnull("before")).over(Window.partitionBy("symbol"))
+        merged = (
+            both.withColumn("has_news", has_news)
+            .where("has_news")
+            .groupBy(*_PLACE)
+            .agg(*(F.max(name).alias(name) for name in ("delivery", "before", "built_price")))
         )
-        merged = stored.join(arrived, _PLACE, "full").withColumn("now", F.greatest("old", "new"))
-        derived = _derive(merged.select(*_PLACE, "built_price", "before", "now.*"))
+        derived = _derive(merged.select(*_PLACE, "built_price", "before", "delivery.*"))
         changed = derived.where(~F.struct(*compared).eqNullSafe(F.col("before")))
         return self._table.upsert(changed, _PLACE)
 

@@ -1,26 +1,23 @@
 """Loading the daily price table: from deliveries, and from single trades."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from openbell.operators.bars import TICK_COLUMNS, finish_bars, partial_bars
 from openbell.operators.preparation import current_rows
 from openbell.operators.quality import rejected_deliveries
-from openbell.sources.files import write_artifact
+from openbell.sources.files import report_counts, write_artifact
 from openbell.sources.partitioned import Period, PeriodTable
 from openbell.sources.schemas import DAILY_OPENS, DAILY_PRICES, conform
 
-log = logging.getLogger(__name__)
-
 
 def load_deliveries(deliveries: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write every delivery to either the clean table or the quarantine, and return the two."""
     raw = conform(deliveries, DAILY_PRICES, "daily_prices")
     clean = write_artifact(current_rows(raw, DAILY_OPENS), f"{folder}/clean")
-    quarantine = write_artifact(rejected_deliveries(raw, clean, DAILY_OPENS), f"{folder}/quarantine")
-    for reason, count in sorted(quarantine.groupBy("reason").count().collect()):
-        log.info("%d deliveries quarantined as %s", count, reason)
+    rejected = rejected_deliveries(raw, clean, DAILY_OPENS)
+    quarantine = write_artifact(rejected, f"{folder}/quarantine")
+    reasons = dict(quarantine.groupBy("reason").count().collect())
+    report_counts(raw.sparkSession, f"{folder}/reasons.json", "quarantined deliveries", reasons)
     return clean, quarantine
 
 

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.dates import week_start
@@ -14,7 +15,7 @@ from openbell.operators.alerts import breaches, with_alert_count
 from openbell.operators.preparation import current_rows
 from openbell.operators.series import require_columns
 from openbell.session import concurrently
-from openbell.sources.files import write_artifact, write_document
+from openbell.sources.files import materialize, write_artifact, write_document
 from openbell.sources.schemas import DAILY_OPENS
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 NUMERIC_FEATURES = ("open_price", "close_price", "volume")
 TEXT_FEATURES = ("venue", "symbol")
 
+# The customary reading of a population stability index above each of these values.
+PSI_BANDS = {"major": 0.25, "moderate": 0.1}
+
 
 def distinct_requests(inference_log: DataFrame, *columns: str) -> DataFrame:
     """Each logged request once, with the given columns."""
@@ -47,6 +51,34 @@ def weekly_figures(histograms: DataFrame, baseline: DataFrame) -> DataFrame:
     return drift.with_skew(drift.with_drift(histograms, baseline), "week_start")
 
 
+def change_report(prices: DataFrame, inference_log: DataFrame) -> DataFrame:
+    """Every monitored feature's changes in one long table: feature, kind, week_start and psi.
+
+    The kind 'drift' compares all requests with the training data and has no week. The kind
+    'skew' compares a week with the one before. `magnitude` names the size of the change.
+    """
+    baseline = fix_baseline(prices)
+    histograms = materialize(weekly_histograms(inference_log, baseline))
+    texts = distinct_requests(inference_log, "request_time", *TEXT_FEATURES)
+    text_values = texts.unpivot("request_time", list(TEXT_FEATURES), "feature", "value")
+    weeks = drift.categorical_skew(text_values, ["feature"], "value", week_start("request_time"))
+
+    def rows(kind: str, figures: DataFrame, week: Column, psi: str = "psi") -> DataFrame:
+        selected = figures.select("feature", F.lit(kind), week.cast("date"), psi)
+        return selected.toDF("feature", "kind", "week_start", "psi").where(F.isnotnull("psi"))
+
+    training, no_week = current_rows(prices, DAILY_OPENS), F.lit(None)
+    parts = [
+        rows("drift", drift.overall_drift(histograms, baseline), no_week),
+        rows("drift", drift.categorical_drift(training, texts, TEXT_FEATURES), no_week),
+        rows("skew", weekly_figures(histograms, baseline), F.col("week_start"), "psi_previous"),
+        rows("skew", weeks, F.col("period")),
+    ]
+    bands = (F.when(F.col("psi") > least, name) for name, least in PSI_BANDS.items())
+    magnitude = F.coalesce(*bands, F.lit("slight"))
+    return reduce(DataFrame.unionByName, parts).withColumn("magnitude", magnitude)
+
+
 @dataclass(frozen=True)
 class MonitoringResult:
     """What a monitoring run wrote: figures per feature, figures per feature and week, alerts."""
@@ -81,7 +113,8 @@ def monitor(
         .select("feature", "drift_psi", "skew_psi", "missing_rate", "expected", "observed")
     )
     watched = {"psi": F.greatest("drift_psi", "skew_psi"), "missing_rate": F.col("missing_rate")}
-    summary = write_artifact(with_alert_count(figures, rules, features, watched), f"{folder}/summary")
+    judged = with_alert_count(figures, rules, features, watched)
+    summary = write_artifact(judged, f"{folder}/summary")
     alerts = breaches(summary, rules, features, watched).select(
         "severity",
         F.format_string(

@@ -1,50 +1,30 @@
-"""ARIMA models that least squares can fit: much cheaper than the likelihood search."""
+"""Fixed-order ARIMA(1,1,1) by conditional least squares: far cheaper than a search of orders."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.kernels.least_squares import NestedFits
-from openbell.models.arima import RECURSION, fit_each, recursion, spread_training_sets
-from openbell.models.windows import window_matrix
+from openbell.models.arima import spread_training_sets
 from openbell.operators.series import SeriesSpec
 
 COEFFICIENT_LIMIT = 0.95
 
 _GRID_STEP = 0.05
-_SERIES_AT_ONCE = 512
-
-
-def fit_autoregression(series: DataFrame, spec: SeriesSpec, max_p: int = 5) -> DataFrame:
-    """Fit ARIMA(p,1,0) with a constant per series, with p chosen by AIC on a common sample.
-
-    Returns one row per series with `p` and the recursion that `arima.forecast` runs.
-    """
+_VALUES_AT_ONCE = 300_000
 
-    def fit_one(training_set) -> dict:
-        windows = window_matrix(np.diff(training_set.history), max_p)
-        design = np.column_stack([np.ones(len(windows)), windows[:, -2::-1], windows[:, -1]])
-        fits = NestedFits(design.T @ design)
-        constant, *phi = fits.coefficients(fits.best_size(len(design), at_least=1))
-        on_values = np.convolve([1, *np.negative(phi)], [1.0, -1.0])
-        return {"p": len(phi), "phi": phi} | recursion(constant, on_values, training_set.history)
 
-    result = f"p int, phi array<double>, {RECURSION}"
-    return fit_each(spread_training_sets(series, spec), spec, fit_one, result)
-
-
-def fit_arima_111(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Fit ARIMA(1,1,1) per series that varies, by minimising its squared one-step errors.
+def fit(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Fit each training set that varies, by minimising its squared one-step errors.
 
     Returns the keys, n_obs, phi, theta, sse and the forecast `next_value`.
     """
 
     @F.pandas_udf("phi double, theta double, sse double, next_change double")
     def arima_111(history: pd.Series) -> pd.DataFrame:
-        starts = range(0, len(history), _SERIES_AT_ONCE)
-        parts = [_fit_arma_11(_padded_changes(history[at : at + _SERIES_AT_ONCE])) for at in starts]
-        return pd.concat(parts, ignore_index=True)
+        return pd.concat(map(_fit_together, _of_like_length(history))).loc[history.index]
 
     packed = spread_training_sets(series, spec)
     varying = packed.where(F.array_min("history") < F.array_max("history"))
@@ -58,6 +38,15 @@ def fit_arima_111(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
+def _of_like_length(histories: pd.Series) -> Iterator[pd.Series]:
+    """Groups of series that fit a small array when padded to the longest among them."""
+    waiting = histories.sort_values(key=lambda column: column.map(len), ascending=False)
+    while len(waiting):
+        count = max(1, _VALUES_AT_ONCE // len(waiting.iloc[0]))
+        yield waiting.iloc[:count]
+        waiting = waiting.iloc[count:]
+
+
 def _padded_changes(histories: pd.Series) -> np.ndarray:
     """Each change and the one before it, as (time, 2, series). Leading zeros cause no errors."""
     pairs = np.zeros((max(map(len, histories)) - 2, 2, len(histories)))
@@ -67,9 +56,9 @@ def _padded_changes(histories: pd.Series) -> np.ndarray:
     return pairs
 
 
-def _fit_arma_11(pairs: np.ndarray) -> pd.DataFrame:
+def _fit_together(histories: pd.Series) -> pd.DataFrame:
     """Search theta on a grid and then on a finer one. Given theta, errors are linear in phi."""
-    every = np.arange(pairs.shape[2])
+    pairs, every = _padded_changes(histories), np.arange(len(histories))
     theta = np.zeros(len(every))
     reach = round(COEFFICIENT_LIMIT / _GRID_STEP)
     for spacing in (_GRID_STEP, _GRID_STEP / reach):
@@ -90,4 +79,5 @@ def _fit_arma_11(pairs: np.ndarray) -> pd.DataFrame:
         error = change - phi * previous - theta * error
         sse += error**2
     next_change = phi * pairs[-1, 0] + theta * error
-    return pd.DataFrame({"phi": phi, "theta": theta, "sse": sse, "next_change": next_change})
+    columns = {"phi": phi, "theta": theta, "sse": sse, "next_change": next_change}
+    return pd.DataFrame(columns, index=histories.index)

@@ -37,6 +37,13 @@ def scaling(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     return first_rows.select(*spec.keys, "lo", "hi", "n_train", n_valid().alias("n_valid"))
 
 
+def validation_values(series: DataFrame, spec: SeriesSpec, *more: Column) -> DataFrame:
+    """Each validation row's place, its `step` after the end of training, and its `actual` value."""
+    step = (F.col("pos") - F.col("n_train")).alias("step")
+    held_out = series.where(~is_training())
+    return held_out.select(*spec.place, step, F.col(spec.value).alias("actual"), *more)
+
+
 def forecast_one_step(
     series: DataFrame, spec: SeriesSpec, lags: int, score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -47,12 +54,8 @@ def forecast_one_step(
     """
     ending = learnable(series, lags).where(F.col("pos") > F.col("n_train") - lags)
     scored = score(lag_windows(ending, spec, lags).where(~is_training()))
-    return scored.select(
-        *spec.place,
-        (F.col("pos") - F.col("n_train")).alias("step"),
-        F.col(spec.value).alias("actual"),
-        unscale(F.col("output"), F.col("lo"), F.col("hi")).alias("prediction"),
-    )
+    prediction = unscale(F.col("output"), F.col("lo"), F.col("hi"))
+    return validation_values(scored, spec, prediction.alias("prediction"))
 
 
 def window_matrix(values: np.ndarray, lags: int) -> np.ndarray:

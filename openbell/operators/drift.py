@@ -6,7 +6,6 @@ a table is one row by the time anything is ordered or joined.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +52,7 @@ def training_baseline(
     The result is evaluated at once and held as a constant.
     """
     counts = _known_values(training, features).groupBy(*_VALUES.place).count()
-    deciles = _deciles(with_chunks(counts, _VALUES, cuts), _VALUES)
+    deciles = _deciles(with_chunks(counts, _VALUES, cuts))
     return freeze(for_every(deciles, "feature", features, ["n_training"]))
 
 
@@ -62,31 +61,29 @@ def features_of(baseline: DataFrame) -> list[str]:
     return [row.feature for row in baseline.select("feature").collect()]
 
 
-def _deciles(counts: DataFrame, spec: SeriesSpec) -> DataFrame:
+def _deciles(counts: DataFrame) -> DataFrame:
     """Edges and bin counts from counts per distinct value, without a second pass over the rows."""
     count, rank, n_training = F.col("count"), F.col("rank"), F.col("n_training")
-    ranked = fold(counts, spec, rank=so_far("sum", count), n_training=overall("sum", count))
-    # A value is every decile that its own rows reach. Deciles 0 and BINS are the extremes.
-    passed = F.when(rank > count, whole_quotient((rank - count) * BINS, n_training)).otherwise(-1)
+    ranked = fold(counts, _VALUES, rank=so_far("sum", count), n_training=overall("sum", count))
+    # A value is every decile that lies among its own rows.
+    passed = whole_quotient((rank - count) * BINS, n_training)
     reached = whole_quotient(rank * BINS, n_training)
-    deciles = (
+    return (
         ranked.where(reached > passed)
         .withColumn("decile", F.explode(F.sequence(passed + 1, reached)))
-        .groupBy(*spec.keys, "n_training")
-        .agg(collect_ordered(F.struct("value", "rank"), "decile").alias("deciles"))
-    )
-    values, ranks = F.col("deciles.value"), F.slice("deciles.rank", 2, BINS)
-    sizes = F.transform(ranks, lambda upper, i: upper - F.coalesce(F.get(ranks, i - 1), F.lit(0)))
-    return deciles.select(
-        *spec.keys,
-        "n_training",
-        F.slice(values, 2, BINS - 1).alias("edges"),
-        values[0].alias("lo"),
-        values[BINS].alias("hi"),
-        sizes.alias("expected"),
+        .groupBy("feature", "n_training")
+        .agg(
+            F.slice(collect_ordered("value", "decile"), 1, BINS - 1).alias("edges"),
+            _bin_sizes(collect_ordered("rank", "decile")).alias("expected"),
+        )
     )
 
 
+def _bin_sizes(last_ranks: Column) -> Column:
+    before = F.array_prepend(F.slice(last_ranks, 1, BINS - 1), F.lit(0).cast("long"))
+    return F.zip_with(last_ranks, before, lambda last, earlier: last - earlier)
+
+
 def _bin() -> Column:
     """The number of edges strictly below the value."""
     return total((F.col("edges")[k] < F.col("value")).cast("int") for k in range(BINS - 1))
@@ -140,7 +137,8 @@ def _with_distances(rows: DataFrame) -> DataFrame:
 def with_skew(drifted: DataFrame, period: str) -> DataFrame:
     """Add `psi_previous` to `with_drift`: against the nearest earlier period that has values."""
     own = F.when(F.col("n_training") > 0, shares(F.col("observed"), F.col("n")))
-    earlier = Window.partitionBy("feature").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("feature").orderBy(period)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         drifted.withColumn("q", own)
         .withColumn("p", F.last("q", ignorenulls=True).over(earlier))
@@ -162,28 +160,49 @@ def drift_per_series(
     `census` is passed to `salted_join`.
     """
     spec.require_bounded("per-series deciles")
-    own_values = replace(_VALUES, keys=(*spec.keys, "feature"), bounded=True)
-    together = training.select(*spec.keys, *features).repartition(*spec.keys)
-    counts = _stacked(together, spec.keys, features).groupBy(*own_values.place).count()
-    baselines = _deciles(counts, own_values)
-    requests = _stacked(inference, spec.keys, features)
-    if census is not None:
-        census = _stacked(census, spec.keys, features)
+    own_values = (F.sort_array(F.collect_list(finite(name).cast("double"))) for name in features)
+    packed = training.groupBy(*spec.keys).agg(F.array(*own_values).alias("sorted"))
+    baselines = packed.select(*spec.keys, F.transform("sorted", _array_deciles).alias("baselines"))
+    matched = salted_join(inference.select(*spec.keys, *features), baselines, spec.keys, census)
+    cells = (
+        cell
+        for i, name in enumerate(features)
+        for cell in (F.lit(name), finite(name).cast("double"), F.col("baselines")[i])
+    )
     outside = ~F.col("value").between(F.col("lo"), F.col("hi"))
     binned = (
-        salted_join(requests, baselines, own_values.keys, census)
+        matched.select(*spec.keys, F.stack(F.lit(len(features)), *cells))
+        .toDF(*spec.keys, "feature", "value", "baseline")
+        .dropna(subset=["value", "baseline"])
+        .select(*spec.keys, "feature", "value", "baseline.*")
         .withColumn("bin", _bin())
-        .groupBy(*own_values.keys, "n_training", "expected")
-        .agg(F.count("*").alias("n"), F.avg(outside.cast("int")).alias("outside_share"), _observed())
+        .groupBy(*spec.keys, "feature", "ranks")
+        .agg(F.count("*").alias("n"), F.count_if(outside).alias("n_outside"), _observed())
     )
-    return _with_distances(binned.withColumn("n_rows", F.col("n")))
-
-
-def _stacked(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Finite feature values. Unlike an unpivot, a generator keeps the rows' partitioning."""
-    pairs = (part for name in features for part in (F.lit(name), finite(name).cast("double")))
-    stacked = F.stack(F.lit(len(features)), *pairs).alias("feature", "value")
-    return rows.select(*keys, stacked).where(F.isnotnull("value"))
+    derived = {
+        "n_rows": F.col("n"),
+        "n_training": F.element_at("ranks", -1),
+        "expected": _bin_sizes(F.col("ranks")),
+        "outside_share": F.col("n_outside") / F.col("n"),
+    }
+    return _with_distances(binned.withColumns(derived))
+
+
+def _array_deciles(values: Column) -> Column:
+    """A sorted array's edges and extremes, and the rank at which each bin ends; null if empty."""
+    n = F.size(values)
+    at_tenths = F.transform(
+        F.sequence(F.lit(1), F.lit(BINS)),
+        lambda k: F.element_at(values, F.ceil(k * n / BINS).cast("int")),
+    )
+    ranks = F.transform(at_tenths, lambda x: n + 1 - F.array_position(F.reverse(values), x))
+    deciles = F.struct(
+        F.slice(at_tenths, 1, BINS - 1).alias("edges"),
+        ranks.alias("ranks"),
+        F.array_min(values).alias("lo"),
+        F.array_max(values).alias("hi"),
+    )
+    return F.when(n > 0, deciles)
 
 
 def _side_counts(training: DataFrame, inference: DataFrame) -> DataFrame:

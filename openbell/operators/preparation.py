@@ -47,7 +47,9 @@ def current_rows(raw: DataFrame, spec: SeriesSpec) -> DataFrame:
     require_columns(raw, [*spec.place, spec.value, *filter(None, [spec.version])])
     placed = with_chunks(raw, spec).where(has_place(spec))
     place = [*partition_columns(spec), *spec.order]
-    return latest_rows(placed, place, spec.version) if spec.version else placed.dropDuplicates(place)
+    if spec.version:
+        return latest_rows(placed, place, spec.version)
+    return placed.dropDuplicates(place)
 
 
 def numeric_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:

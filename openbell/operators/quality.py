@@ -17,7 +17,9 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
 
 
-def as_long(rows: DataFrame, keep: Sequence[str | Column], names: Sequence[str], label: str):
+def as_long(
+    rows: DataFrame, keep: Sequence[str | Column], names: Sequence[str], label: str
+) -> DataFrame:
     """One row per input row and named column: `keep`, the name in `label`, and a double `value`."""
     doubles = [F.col(name).cast("double").alias(name) for name in names]
     return rows.unpivot(list(keep), doubles, label, "value")

@@ -24,7 +24,8 @@ Z_SCORES = {
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's prices on a scale of 0 to 1, with the range that turns them back."""
     scaled = features.scaled_value(DAILY_OPENS).alias("scaled")
-    return daily_series(spark, data_dir).select(*DAILY_OPENS.place, "open_price", "lo", "hi", scaled)
+    series = daily_series(spark, data_dir)
+    return series.select(*DAILY_OPENS.place, "open_price", "lo", "hi", scaled)
 
 
 def lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.jobs.publish import report
 from openbell.models import serving
 from openbell.plans.inputs import daily_series
-from openbell.sources.files import output_folder, write_artifact
+from openbell.sources.files import output_folder, report_rows, write_artifact
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
 
@@ -18,7 +17,7 @@ def batch_inference(spark: SparkSession, data_dir: str, out_dir: str | None = No
     answered = serving.answer_with_lstm(requests, read_table(spark, data_dir, "model_weights"))
     answers = write_artifact(answered, f"{folder}/answers")
     refused = answers.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    report(refused.drop("prediction"), f"{folder}/refused", "refused requests")
+    report_rows(refused.drop("prediction"), f"{folder}/refused", "refused requests")
     return answers
 
 

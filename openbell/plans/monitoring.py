@@ -29,7 +29,8 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _weekly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, inference_log = _sources(spark, data_dir)
     baseline = monitoring.fix_baseline(prices)
-    return monitoring.weekly_figures(monitoring.weekly_histograms(inference_log, baseline), baseline)
+    histograms = monitoring.weekly_histograms(inference_log, baseline)
+    return monitoring.weekly_figures(histograms, baseline)
 
 
 def monitoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,6 +41,11 @@ def monitoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return summary.select("feature", "drift_psi", "skew_psi", "missing_rate", "n_alerts")
 
 
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift and weekly skew of numeric and text features in one table, for a dashboard."""
+    return monitoring.change_report(*_sources(spark, data_dir))
+
+
 def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature's inference values lie from its training deciles."""
     baseline = monitoring.fix_baseline(read_table(spark, data_dir, "daily_prices"))
@@ -52,7 +58,8 @@ def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the text features, with their numbers of new and vanished values."""
     requests = _requests(spark, data_dir, *TEXT_FEATURES)
-    return drift.categorical_drift(current_prices(spark, data_dir), requests, TEXT_FEATURES).drop("n")
+    training = current_prices(spark, data_dir)
+    return drift.categorical_drift(training, requests, TEXT_FEATURES).drop("n")
 
 
 def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from openbell.sources.readers import read_table
 def model_manifest(spark: SparkSession, data_dir: str, model_root: str = MODEL_ROOT) -> DataFrame:
     """Each run's display name, and the file name and address of every configured model."""
     runs = read_table(spark, data_dir, "training_runs")
-    return registry.manifest(runs, read_table(spark, data_dir, "model_settings"), model_root).select(
+    settings = read_table(spark, data_dir, "model_settings")
+    return registry.manifest(runs, settings, model_root).select(
         "run_id", "model_name", "run_name", "model_version", "model_type", "file_name", "gcs_path"
     )
 

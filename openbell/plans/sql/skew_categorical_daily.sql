@@ -1,26 +1,6 @@
-WITH requests AS (
-    SELECT DISTINCT request_id, model_name, request_time::DATE AS asked_on, venue FROM inference_log
-),
-days AS (
-    SELECT model_name, asked_on AS request_day, count(*) AS n,
-           lag(asked_on) OVER (PARTITION BY model_name ORDER BY asked_on) AS previous_day
-    FROM requests
-    GROUP BY model_name, asked_on
-),
-counts AS (
-    SELECT days.*, venue, count(*) FILTER (asked_on = previous_day) AS a,
-           count(*) FILTER (asked_on = request_day) AS b
-    FROM days JOIN requests USING (model_name)
-    WHERE asked_on IN (request_day, previous_day)
-    GROUP BY ALL
-),
-shares AS (
-    SELECT *, (a + 0.5e0) / (nullif(sum(a) OVER whole, 0) + 0.5e0 * count(*) OVER whole) AS p,
-           (b + 0.5e0) / (n + 0.5e0 * count(*) OVER whole) AS q
-    FROM counts
-    WINDOW whole AS (PARTITION BY model_name, request_day)
+WITH categories AS (
+    SELECT DISTINCT request_id, model_name AS name, request_time::DATE AS seen_in, venue AS x
+    FROM inference_log
 )
-SELECT model_name, request_day, n, previous_day, sum((q - p) * ln(q / p)) AS psi,
-       sum(p * ln(2 * p / (p + q)) + q * ln(2 * q / (p + q))) / 2 AS js, max(abs(q - p)) AS linf
-FROM shares
-GROUP BY ALL
+SELECT name AS model_name, period AS request_day, n, previous AS previous_day, psi, js, linf
+FROM $category_skew

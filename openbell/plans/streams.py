@@ -24,7 +24,9 @@ def stream_window_histogram(
     return VenueHistogram(requests, output_folder(spark, out_dir, "venues")).catch_up()
 
 
-def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drift_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compare each day's features with a baseline that is fixed on the first start."""
     folder = output_folder(spark, out_dir, "drift_alerts")
     prices = read_table(spark, data_dir, "daily_prices")
@@ -34,7 +36,9 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return DriftAlerts(requests, baseline, rules, folder).catch_up()
 
 
-def stream_data_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_data_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count the trade feed's repeated, incomplete and late rows, hour by hour."""
     ticks = stream_table(spark, data_dir, "price_ticks")
     return FeedQuality(ticks, output_folder(spark, out_dir, "feed_quality")).catch_up()
@@ -53,18 +57,22 @@ def stream_inference(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Answer each request exactly once with the deployed linear model."""
     requests = stream_table(spark, data_dir, "scoring_requests")
     weights = read_table(spark, data_dir, "model_weights")
-    answers = LinearInference(requests, weights, output_folder(spark, out_dir, "answers")).catch_up()
-    return answers.select("request_id", "model_version", "status", "prediction")
+    job = LinearInference(requests, weights, output_folder(spark, out_dir, "answers"))
+    return job.catch_up().select("request_id", "model_version", "status", "prediction")
 
 
-def stream_daily_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep daily open, high, low, close and volume current from the trade feed."""
     ticks = stream_table(spark, data_dir, "price_ticks")
     bars = DailyBars(ticks, output_folder(spark, out_dir, "daily_bars")).catch_up()
     return bars.drop("turnover", "n_ticks")
 
 
-def stream_price_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the training table current from new, late and corrected deliveries."""
     deliveries = stream_table(spark, data_dir, "daily_prices")
     table = PriceUpsert(deliveries, output_folder(spark, out_dir, "current_prices")).catch_up()

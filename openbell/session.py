@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Series rows compress well and are costly per byte, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,18 @@
 """Folders and plain artifacts, on any file system that the cluster can reach."""
 
+import json
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.session import task_count
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -75,6 +79,21 @@ def write_artifact(rows: DataFrame, path: str, compression: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def report_rows(rows: DataFrame, path: str, what: str) -> DataFrame:
+    """Write rows that need attention, log their number, and return them as read back."""
+    rows, observation = counted(rows)
+    written = write_artifact(rows, path)
+    log.info("%d %s; see %s", observation.get["rows"], what, path)
+    return written
+
+
+def report_counts(spark: SparkSession, path: str, what: str, counts: Mapping[str, int]) -> None:
+    """Log a few counts, and keep them as a JSON file."""
+    text = json.dumps(counts, sort_keys=True)
+    log.info("%s: %s", what, text)
+    write_document(spark, path, text)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive any executor."""
     return write_artifact(rows, output_folder(rows.sparkSession, None, "materialized"))

@@ -4,8 +4,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from openbell.session import task_count
 from openbell.sources.schemas import TABLES, conform
 
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def read_source(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Read a JDBC URL, a Parquet path or a catalog table, passing the options to Spark's reader."""
@@ -28,8 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """Read one of the standard tables as a stream of its files, with its declared schema.
 
-    Options such as maxFilesPerTrigger or maxBytesPerTrigger limit the size of a micro-batch.
+    Unless an option says otherwise, a backlog is taken in micro-batches of a few tasks per core.
     """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(task_count(spark, 4) * _BYTES_PER_TASK))
     # The file source takes a plain path for a folder; written as a pattern, it may be a file too.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(TABLES[table]).options(**options)

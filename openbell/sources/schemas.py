@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from openbell.functions.dates import in_utc
 from openbell.operators.series import SeriesSpec, require_columns
 
 TEXT, DOUBLE, INT, BIGINT = StringType(), DoubleType(), IntegerType(), LongType()
@@ -142,6 +143,8 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
         types = (found[field.name], field.dataType.simpleString())
         if types in _WIDENINGS:
             columns.append(F.col(field.name).cast(field.dataType))
+        elif types == ("timestamp", "timestamp_ntz"):
+            columns.append(in_utc(field.name).alias(field.name))
         elif types[0] == types[1]:
             columns.append(field.name)
         else:

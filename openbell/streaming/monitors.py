@@ -48,7 +48,9 @@ class DriftAlerts(IncrementalSummary):
     arrival = Period("logged_at", "week")
     period = Period("request_day", "week")
 
-    def __init__(self, inference_log: DataFrame, baseline: DataFrame, rules: DataFrame, folder: str):
+    def __init__(
+        self, inference_log: DataFrame, baseline: DataFrame, rules: DataFrame, folder: str
+    ):
         """`baseline` must be the same on every start, because earlier counts use its bins."""
         self.baseline, self.rules = baseline, rules
         self.features = drift.features_of(baseline)
@@ -80,7 +82,8 @@ class FeedQuality(IncrementalSummary):
             "n_late": is_late("tick_time", "received_at"),
         }
         self.faults = list(faults)
-        super().__init__(ticks.withColumns(faults).select("tick_id", "received_at", *faults), folder)
+        judged = ticks.withColumns(faults).select("tick_id", "received_at", *faults)
+        super().__init__(judged, folder)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         arrivals = delivered.select("received_at", F.lit(True).alias("n_rows"))
@@ -100,7 +103,9 @@ class ModelPerformance(StreamJob):
     one query instead, which journals them and scores the periods that either has touched.
     """
 
-    def __init__(self, inference_log: DataFrame, prices: DataFrame, folder: str, grain="month"):
+    def __init__(
+        self, inference_log: DataFrame, prices: DataFrame, folder: str, grain: str = "month"
+    ):
         requests = inference_log.select("request_id", *REQUEST_COLUMNS).dropna(subset="target_date")
         actuals = prices.select(*DAILY_OPENS.place, "row_id", "open_price")
         super().__init__(requests.unionByName(actuals, allowMissingColumns=True), folder)

@@ -116,10 +116,11 @@ def pooled_regression(series: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         return {}
     rows = np.vstack([windows(x, 40, n_train(x)) for x in long_enough.values()])
     weights = least_squares(np.insert(rows[:, :-1], 0, 1, axis=1), rows[:, -1])[0]
-    return {
-        name: x.min() + span(x) * (weights[0] + windows(x, n_train(x), len(x))[:, :-1] @ weights[1:])
-        for name, x in long_enough.items()
-    }
+    predictions = {}
+    for name, x in long_enough.items():
+        outputs = weights[0] + windows(x, n_train(x), len(x))[:, :-1] @ weights[1:]
+        predictions[name] = x.min() + span(x) * outputs
+    return predictions
 
 
 def lstm_output(tensors: dict[str, np.ndarray], window: np.ndarray) -> float:

@@ -100,7 +100,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
+    rough = [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, rough
 
 
 def _close(one, other) -> bool:

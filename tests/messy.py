@@ -112,7 +112,8 @@ def _price_ticks(draw: random.Random) -> list[dict]:
                 "received_at": time + timedelta(hours=draw.choice([0, 0, 0, 24, 25])),
             }
         )
-    return rows + [rows[i] | {"tick_id": -i, "symbol": "SHORT", "price": 1.0 * i} for i in (1, 2, 3)]
+    short = [rows[i] | {"tick_id": -i, "symbol": "SHORT", "price": 1.0 * i} for i in (1, 2, 3)]
+    return rows + short
 
 
 def _inference_log(draw: random.Random) -> list[dict]:

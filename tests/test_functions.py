@@ -21,7 +21,8 @@ def test_split_point_is_exact(spark):
 
 
 def test_two_decimals_prints_as_python_does(spark):
-    numbers = [n / 1000 for n in range(-1005, 30_000, 5)] + [-0.0, -0.001, 1e-9, 123456789.125, 1e15]
+    numbers = [n / 1000 for n in range(-1005, 30_000, 5)]
+    numbers += [-0.0, -0.001, 1e-9, 123456789.125, 1e15]
     assert apply(spark, two_decimals, numbers, "double") == [f"{x:.2f}" for x in numbers]
     assert set(apply(spark, two_decimals, [None, NAN, INF, -INF], "double")) == {"nan"}
 

@@ -49,7 +49,8 @@ def test_validation_labels_do_not_reach_the_classifier(spark, tmp_path):
 
 def test_classifier_copes_with_one_label(spark, tmp_path):
     folder = write_tables(tmp_path, daily_prices=price_rows({"A": [9.0] * 30}))
-    assert [row.probability for row in forecasts.classify_next_move(spark, folder).collect()] == [0, 0]
+    scored = forecasts.classify_next_move(spark, folder).collect()
+    assert [row.probability for row in scored] == [0, 0]
 
 
 def test_balancing_keeps_the_rarer_label_and_draws_evenly(spark, any_dir):

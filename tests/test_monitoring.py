@@ -66,8 +66,9 @@ def test_a_run_writes_tables_a_report_and_alert_records(spark, messy_dir, tmp_pa
 
 def test_a_run_needs_the_features_in_both_sources(spark, messy_dir, tmp_path):
     names = ("daily_prices", "inference_log", "alert_rules")
+    tables = [read_table(spark, messy_dir, name) for name in names]
     with pytest.raises(ValueError, match="the inference log lacks"):
-        monitor(*(read_table(spark, messy_dir, name) for name in names), str(tmp_path), ["turnover"])
+        monitor(*tables, str(tmp_path), ["turnover"])
 
 
 def test_the_report_escapes_names():

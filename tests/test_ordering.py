@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from openbell import SeriesSpec
-from openbell.models import moving_average
+from openbell.models import autoregression, moving_average
 from openbell.models.windows import lag_windows
 from openbell.operators.decomposition import decompose
 from openbell.operators.features import label_moves
@@ -37,7 +37,12 @@ def every_fold(series, spec):
     return fold(series, spec, **folds)
 
 
+def fitted_autoregression(series, spec):
+    return autoregression.forecast(autoregression.fit(series, spec), series, spec)
+
+
 OPERATORS = {
+    "autoregression": fitted_autoregression,
     "folds": every_fold,
     "logarithm": take_logarithm,
     "labels": label_moves,

@@ -50,7 +50,8 @@ def test_registration_appends_to_a_copy_of_the_registry(spark, any_dir, tmp_path
 
     assert_same_rows(added.collect(), expected)
     assert_same_rows(spark.table(target).select(*added.columns).collect(), history + expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/registered")[added.columns].collect(), expected)
+    copy = spark.read.parquet(f"{tmp_path}/registered")
+    assert_same_rows(copy.select(*added.columns).collect(), expected)
     assert list(tmp_path.glob("registered/*.gz.parquet"))
     unreadable = {row.run_id for row in spark.read.parquet(f"{tmp_path}/unreadable_runs").collect()}
     assert unreadable == {run.run_id for run in runs if flat_metrics(run.metrics_json) is None}

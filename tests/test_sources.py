@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,16 @@ from openbell.sources.catalog import CatalogTable, split_table_name
 from openbell.sources.files import output_folder, write_artifact
 from openbell.sources.partitioned import Period, PeriodTable
 from openbell.sources.readers import read_source, read_table
-from openbell.sources.schemas import DATE, DOUBLE, MODEL_REGISTRY, TEXT, enforce_required, layout
+from openbell.sources.schemas import (
+    DATE,
+    DOUBLE,
+    MODEL_REGISTRY,
+    TEXT,
+    TIMESTAMP,
+    conform,
+    enforce_required,
+    layout,
+)
 from tests.helpers import assert_same_rows, day
 
 SCHEMA = layout(dict(name=TEXT, day=DATE), dict(value=DOUBLE))
@@ -75,6 +85,12 @@ def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, table,
     assert_same_rows(table.read().collect(), [*NEW, OLD[2]])
 
 
+def test_narrower_types_and_zoned_timestamps_are_converted(spark):
+    rows = spark.sql("SELECT 1 AS value, TIMESTAMP '2024-03-10 02:30:00.5Z' AS time, 0 AS surplus")
+    conformed = conform(rows, layout(dict(time=TIMESTAMP), dict(value=DOUBLE)), "example")
+    assert_same_rows(conformed.collect(), [(datetime(2024, 3, 10, 2, 30, 0, 500_000), 1.0)])
+
+
 def test_required_lists_may_hold_no_null(spark, messy_dir):
     registry = read_table(spark, messy_dir, "model_registry")
     holed = registry.withColumn("metric_values", F.array(F.lit("1"), F.lit(None)))

@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, restarts and crashes do not change what a stream job holds."""
 
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -82,7 +83,7 @@ def test_replaying_finished_batches_changes_nothing(spark, tmp_path, monkeypatch
         return writer.option("checkpointLocation", f"{job.folder}/checkpoint").start()
 
     monkeypatch.setattr("openbell.streaming.base.StreamJob.start", start_with_replays)
-    monkeypatch.setattr(streams, "stream_table", lambda *a: stream_table(*a, maxFilesPerTrigger="2"))
+    monkeypatch.setattr(streams, "stream_table", partial(stream_table, maxFilesPerTrigger="2"))
     assert_matches_sql(getattr(streams, name)(spark, str(feed.folder)), name, str(feed.folder))
     assert next(batches) == 2
 
