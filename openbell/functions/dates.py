@@ -6,10 +6,23 @@ from pyspark.sql import functions as F
 LATE_AFTER_HOURS = 24
 
 
+def since_epoch(time: str) -> Column:
+    """The interval from the start of 1970 to a zone-less timestamp."""
+    return F.col(time) - _epoch()
+
+
 def in_utc(instant: Column | str) -> Column:
     """A timestamp with a zone as a zone-less one that means UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def from_utc(time: str) -> Column:
+    """The inverse of `in_utc`. Watermarks need timestamps with a zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), time))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def week_start(time: Column | str) -> Column:

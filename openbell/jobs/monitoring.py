@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from openbell.functions.dates import week_start
 from openbell.jobs import reports
-from openbell.operators import drift
 from openbell.operators.alerts import breaches, with_alert_count
+from openbell.operators.drift import bins, categories, values
 from openbell.operators.preparation import current_rows
 from openbell.operators.series import require_columns
 from openbell.session import concurrently
@@ -34,8 +34,8 @@ def distinct_requests(inference_log: DataFrame, *columns: str) -> DataFrame:
 
 def fix_baseline(prices: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The bins and counts of the current training rows, from raw deliveries."""
-    cuts = drift.value_cuts(features, prices)
-    return drift.training_baseline(current_rows(prices, DAILY_OPENS), features, cuts)
+    cuts = values.value_cuts(features, prices)
+    return bins.training_baseline(current_rows(prices, DAILY_OPENS), features, cuts)
 
 
 def weekly_histograms(
@@ -43,12 +43,12 @@ def weekly_histograms(
 ) -> DataFrame:
     """The logged requests' histograms per feature and week."""
     requests = distinct_requests(inference_log, "request_time", *features)
-    return drift.histograms(requests, baseline, week_start("request_time").alias("week_start"))
+    return bins.histograms(requests, baseline, week_start("request_time").alias("week_start"))
 
 
 def weekly_figures(histograms: DataFrame, baseline: DataFrame) -> DataFrame:
     """Drift, skew and the missing rate per feature and week."""
-    return drift.with_skew(drift.with_drift(histograms, baseline), "week_start")
+    return bins.with_skew(bins.with_drift(histograms, baseline), "week_start")
 
 
 def change_report(prices: DataFrame, inference_log: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def change_report(prices: DataFrame, inference_log: DataFrame) -> DataFrame:
     baseline = fix_baseline(prices)
     histograms = materialize(weekly_histograms(inference_log, baseline))
     texts = distinct_requests(inference_log, "request_time", *TEXT_FEATURES)
-    text_values = texts.unpivot("request_time", list(TEXT_FEATURES), "feature", "value")
-    weeks = drift.categorical_skew(text_values, ["feature"], "value", week_start("request_time"))
+    values = texts.unpivot("request_time", list(TEXT_FEATURES), "feature", "value")
+    weeks = categories.categorical_skew(values, ["feature"], "value", week_start("request_time"))
 
     def rows(kind: str, figures: DataFrame, week: Column, psi: str = "psi") -> DataFrame:
         selected = figures.select("feature", F.lit(kind), week.cast("date"), psi)
@@ -69,8 +69,8 @@ def change_report(prices: DataFrame, inference_log: DataFrame) -> DataFrame:
 
     training, no_week = current_rows(prices, DAILY_OPENS), F.lit(None)
     parts = [
-        rows("drift", drift.overall_drift(histograms, baseline), no_week),
-        rows("drift", drift.categorical_drift(training, texts, TEXT_FEATURES), no_week),
+        rows("drift", bins.overall_drift(histograms, baseline), no_week),
+        rows("drift", categories.categorical_drift(training, texts, TEXT_FEATURES), no_week),
         rows("skew", weekly_figures(histograms, baseline), F.col("week_start"), "psi_previous"),
         rows("skew", weeks, F.col("period")),
     ]
@@ -107,7 +107,7 @@ def monitor(
 
     skew = weekly.groupBy("feature").agg(F.max("psi_previous").alias("skew_psi"))
     figures = (
-        drift.overall_drift(histograms, baseline)
+        bins.overall_drift(histograms, baseline)
         .join(skew, "feature", "left")
         .withColumnRenamed("psi", "drift_psi")
         .select("feature", "drift_psi", "skew_psi", "missing_rate", "expected", "observed")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from openbell.functions import metrics_json
 from openbell.functions.arrays import collect_ordered
-from openbell.functions.dates import compact_timestamp
+from openbell.functions.dates import compact_timestamp, since_epoch
 from openbell.functions.numeric import logged_metric, parse_decimal
 
 # The model types that are stored as a file, the address of all others, and the assumed version.
@@ -146,8 +146,7 @@ def latest_per_model(registry: DataFrame) -> DataFrame:
 def best_per_symbol(registry: DataFrame) -> DataFrame:
     """Each symbol's model version with the least rms; ties go to the newest record."""
     candidates = latest_per_version(registry).where(F.col("rms") >= 0)
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("time_stamp")
-    merit = F.struct("rms", age, F.bitwise_not("run_id"), "model_name")
+    merit = F.struct("rms", -since_epoch("time_stamp"), F.bitwise_not("run_id"), "model_name")
     choice = F.struct("model_name", "model_version", "run_id", "gcs_path", "rms")
     return (
         candidates.groupBy("symbol")

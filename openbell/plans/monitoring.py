@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from openbell.functions.dates import week_start
 from openbell.jobs import monitoring
 from openbell.jobs.monitoring import NUMERIC_FEATURES, TEXT_FEATURES, distinct_requests
-from openbell.operators import drift, performance
+from openbell.operators import performance
 from openbell.operators.alerts import breaches
+from openbell.operators.drift import bins, categories, ks, values
 from openbell.operators.preparation import current_rows
 from openbell.operators.registry import latest_per_version
 from openbell.plans.inputs import current_prices
@@ -49,8 +50,8 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature's inference values lie from its training deciles."""
     baseline = monitoring.fix_baseline(read_table(spark, data_dir, "daily_prices"))
-    binned = drift.histograms(_requests(spark, data_dir, *NUMERIC_FEATURES), baseline)
-    return drift.overall_drift(binned, baseline).select(
+    binned = bins.histograms(_requests(spark, data_dir, *NUMERIC_FEATURES), baseline)
+    return bins.overall_drift(binned, baseline).select(
         "feature", "n_training", F.col("n").alias("n_inference"), "psi", "js", "linf", "chi2"
     )
 
@@ -59,7 +60,7 @@ def drift_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the text features, with their numbers of new and vanished values."""
     requests = _requests(spark, data_dir, *TEXT_FEATURES)
     training = current_prices(spark, data_dir)
-    return drift.categorical_drift(training, requests, TEXT_FEATURES).drop("n")
+    return categories.categorical_drift(training, requests, TEXT_FEATURES).drop("n")
 
 
 def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, inference_log = _sources(spark, data_dir)
     training = current_rows(prices, DAILY_OPENS)
     requests = distinct_requests(inference_log, "symbol", *NUMERIC_FEATURES)
-    rows = drift.drift_per_series(training, requests, DAILY_OPENS, NUMERIC_FEATURES, inference_log)
+    rows = bins.drift_per_series(training, requests, DAILY_OPENS, NUMERIC_FEATURES, inference_log)
     return rows.select(
         "symbol", "feature", "n_training", F.col("n").alias("n_inference"), "psi", "outside_share"
     )
@@ -76,15 +77,15 @@ def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between training and inference values."""
     prices, inference_log = _sources(spark, data_dir)
-    cuts = drift.value_cuts(NUMERIC_FEATURES, prices, inference_log)
+    cuts = values.value_cuts(NUMERIC_FEATURES, prices, inference_log)
     requests = distinct_requests(inference_log, *NUMERIC_FEATURES)
-    return drift.ks_distance(current_rows(prices, DAILY_OPENS), requests, NUMERIC_FEATURES, cuts)
+    return ks.ks_distance(current_rows(prices, DAILY_OPENS), requests, NUMERIC_FEATURES, cuts)
 
 
 def drift_weekly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap weekly estimates of each feature's distance from training data and of its median."""
     requests = _requests(spark, data_dir, "request_time", *NUMERIC_FEATURES)
-    weekly = drift.approximate_drift(
+    weekly = ks.approximate_drift(
         current_prices(spark, data_dir), requests, NUMERIC_FEATURES, week_start("request_time")
     )
     return weekly.withColumnRenamed("period", "week_start")
@@ -100,7 +101,7 @@ def skew_numeric_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def skew_categorical_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of venues that each model is asked about shifts from day to day."""
     requests = _requests(spark, data_dir, "model_name", "request_time", "venue")
-    days = drift.categorical_skew(requests, ["model_name"], "venue", F.to_date("request_time"))
+    days = categories.categorical_skew(requests, ["model_name"], "venue", F.to_date("request_time"))
     named = days.withColumnsRenamed({"period": "request_day", "previous_period": "previous_day"})
     return named.select("model_name", "request_day", "n", "previous_day", "psi", "js", "linf")
 

@@ -14,6 +14,7 @@ from openbell.sources.schemas import NUMERIC_PRICE_COLUMNS
 from openbell.streaming.inference import LinearInference
 from openbell.streaming.monitors import DriftAlerts, FeedQuality, ModelPerformance, VenueHistogram
 from openbell.streaming.prices import DailyBars, PriceUpsert
+from openbell.streaming.windows import append_to_folder, closed_days
 
 
 def stream_window_histogram(
@@ -24,6 +25,14 @@ def stream_window_histogram(
     return VenueHistogram(requests, output_folder(spark, out_dir, "venues")).catch_up()
 
 
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write each day's requests per model and venue once, when a one-day watermark closes it."""
+    counts = closed_days(stream_table(spark, data_dir, "inference_log"), "venue")
+    return append_to_folder(counts, output_folder(spark, out_dir, "closed_days"))
+
+
 def stream_drift_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

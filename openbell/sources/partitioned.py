@@ -73,12 +73,15 @@ class PeriodTable:
         Per key the row that is greatest in `precedence` wins whole; null is lowest. The keys must
         determine the period.
         """
-        with cached(changes.select(*self.schema.names)) as incoming:
+        incoming = changes.select(*self.schema.names).withColumn(INCOMING, F.lit(True))
+        if not self.periods():
+            self.replace(greatest_per_key(incoming, keys, precedence))
+            return self.periods()
+        with cached(incoming):
             touched = self.period.covered_by(incoming)
             if touched:
                 stored = self.read(touched).withColumn(INCOMING, F.lit(False))
-                both = stored.unionByName(incoming.withColumn(INCOMING, F.lit(True)))
-                self.replace(greatest_per_key(both, keys, precedence))
+                self.replace(greatest_per_key(stored.unionByName(incoming), keys, precedence))
         return touched
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ from openbell.sources.partitioned import Period, PeriodTable, no_rows
 from openbell.streaming.journal import Journal
 
 
+def trigger(every: str | None) -> dict:
+    """Run at an interval such as '1 minute', or without one until all input is taken in."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 class StreamJob(ABC):
     """A stream, and a folder with its checkpoint and tables. Started again there, it resumes."""
 
@@ -32,9 +37,8 @@ class StreamJob(ABC):
         """The job's table as it is now."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as '1 minute', or without one until all input is taken in."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source.writeStream.foreachBatch(self.process).trigger(**trigger)
+        """Start the job in the background; see `trigger`."""
+        writer = self.source.writeStream.foreachBatch(self.process).trigger(**trigger(every))
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from openbell.functions.dates import hour_start, is_late
 from openbell.functions.numeric import finite
-from openbell.operators import drift
 from openbell.operators.alerts import with_alert_count
+from openbell.operators.drift import bins
 from openbell.operators.performance import REQUEST_COLUMNS, live_error, prediction_moments
 from openbell.operators.preparation import current_rows
 from openbell.session import cached, concurrently
@@ -53,17 +53,17 @@ class DriftAlerts(IncrementalSummary):
     ):
         """`baseline` must be the same on every start, because earlier counts use its bins."""
         self.baseline, self.rules = baseline, rules
-        self.features = drift.features_of(baseline)
+        self.features = bins.features_of(baseline)
         columns = ["request_id", "request_time", "logged_at", *self.features]
         super().__init__(inference_log.select(*columns), folder)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         day = F.to_date("request_time").alias("request_day")
-        return drift.histograms(fresh, self.baseline, day)
+        return bins.histograms(fresh, self.baseline, day)
 
     def combine(self, parts: DataFrame) -> DataFrame:
-        days = drift.merge_histograms(parts, "request_day").where(F.col("n") > 0)
-        figures = drift.with_drift(days, self.baseline).select("feature", "request_day", "n", "psi")
+        days = bins.merge_histograms(parts, "request_day").where(F.col("n") > 0)
+        figures = bins.with_drift(days, self.baseline).select("feature", "request_day", "n", "psi")
         return with_alert_count(figures, self.rules, self.features, {"psi": F.col("psi")})
 
 

@@ -101,6 +101,17 @@ def test_a_running_job_corrects_days_that_get_late_trades(spark, tmp_path):
         running.stop()
 
 
+def test_closed_days_are_final(spark, tmp_path):
+    feed = Feed(tmp_path / "data", ["inference_log"])
+    results = []
+    for portion in range(2):
+        feed.deliver("inference_log", portion)
+        table = streams.stream_closed_windows(spark, str(feed.folder), str(tmp_path / "job"))
+        results.append(table.collect())
+    assert results[0]
+    assert_same_rows(*results)
+
+
 def test_late_requests_are_set_aside_once(spark, messy_dir, tmp_path):
     job = VenueHistogram(stream_table(spark, messy_dir, "inference_log"), str(tmp_path))
     job.catch_up()
