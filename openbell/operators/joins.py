@@ -10,6 +10,8 @@ from openbell.session import task_count
 ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 50_000
 
+_SAMPLES_PER_TASK = 100
+
 
 def salted_join(
     facts: DataFrame,
@@ -22,7 +24,8 @@ def salted_join(
     """Inner-join facts to a lookup table that is too large to broadcast, splitting hot keys.
 
     A key with more than `rows_per_task` facts is divided among several tasks, each with a copy of
-    its lookup rows. Only the list of the hottest keys is broadcast; any other key holds under
+    its lookup rows. Sizes are estimated from a sample, which affects the spread of the work but
+    never the result. Only the list of the hottest keys is broadcast; any other key holds under
     1 / MAX_HOT_KEYS of the facts and is joined as usual. Spark's adaptive skew handling cannot
     replace this, because it does not apply where the lookup side comes out of an aggregate.
 
@@ -31,10 +34,12 @@ def salted_join(
         spread_by: What divides a hot key's facts; by default the partition that they are in.
     """
     spark = facts.sparkSession
-    sizes = (facts if census is None else census).groupBy(*keys).count().dropna()
-    salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(task_count(spark, 4)))
-    hottest = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-    hot_keys = hottest.limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
+    fraction = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
+    sample = (facts if census is None else census).select(*keys).sample(fraction, seed=0)
+    tasks_needed = F.ceil(F.count("*") / (fraction * rows_per_task))
+    sizes = sample.dropna().groupBy(*keys).agg(tasks_needed.alias("_salts"))
+    hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    hot_keys = hottest.withColumn("_salts", F.least("_salts", F.lit(task_count(spark, 4))))
     found = hot_keys.toArrow()
     if found.num_rows == 0:
         return facts.join(lookup, list(keys))

@@ -23,6 +23,8 @@ from openbell.operators.series import SeriesSpec, require_columns
 
 TRAIN_SHARE = 0.9
 
+_ADDED_COLUMNS = {"pos", "n", "lo", "hi", "n_train", "split"}
+
 
 def has_place(spec: SeriesSpec) -> Column:
     """Whether a row has the keys and the time that put it in a series."""
@@ -134,6 +136,8 @@ def prepare_series(
     names = [spec.value, *also_fill]
     needed = [*spec.place, *filter(None, [spec.version]), *names]
     require_columns(raw, needed)
+    if taken := _ADDED_COLUMNS.intersection(name.lower() for name in needed):
+        raise ValueError(f"rename the columns {sorted(taken)}; a prepared series has its own")
     narrow = raw.select(*needed).withColumn(spec.value, F.col(spec.value).cast("double"))
     filled = fill_and_number(current_rows(narrow, spec), spec, names)
     return with_split(filled.dropna(subset=names), train_share)
@@ -147,6 +151,12 @@ def take_logarithm(
     return with_split(renumber(logged, spec), train_share)
 
 
+def with_training_range(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Take lo and hi from the training part alone, so that no later value leaks into scaling."""
+    training = F.when(is_training(), F.col(spec.value))
+    return fold(series, spec, lo=overall("min", training), hi=overall("max", training))
+
+
 def tail_rows(series: DataFrame, count: int) -> DataFrame:
     """The last `count` rows of each numbered series."""
     return series.where(F.col("pos") > F.col("n") - count)

@@ -21,7 +21,7 @@ def register_models(
     """Append a record per finished run and model to the registry; return the new records."""
     folder = output_folder(spark, out_dir, "registration")
     registry = publish.registry_table(spark, target or new_table_name("model_registry"), folder)
-    registry.adopt(read_table(spark, data_dir, "model_registry"))
+    registry.start_from(read_table(spark, data_dir, "model_registry"))
     runs = read_table(spark, data_dir, "training_runs")
     settings = read_table(spark, data_dir, "model_settings")
     load = publish.register_runs(runs, settings, MODEL_ROOT, registry, folder)
@@ -34,7 +34,7 @@ def store_predictions(
     """Append the finished runs' actuals and predictions to the table; return the new rows."""
     folder = output_folder(spark, out_dir, "storage")
     table = publish.prediction_table(spark, target or new_table_name("predictions"), folder)
-    table.adopt(read_table(spark, data_dir, "stored_predictions"))
+    table.start_from(read_table(spark, data_dir, "stored_predictions"))
     return table.read(publish.store_runs(finished_runs(spark, data_dir), table, folder))
 
 
@@ -45,7 +45,7 @@ def overwrite_predictions(
     folder = output_folder(spark, out_dir, "overwrite")
     table = publish.prediction_table(spark, target or new_table_name("predictions"), folder)
     stored = read_table(spark, data_dir, "stored_predictions")
-    table.adopt(stored)
+    table.start_from(stored)
     table.overwrite(latest_runs(stored))
     return table.read().select("symbol", "trade_date", "run_id", *VALUE_COLUMNS)
 

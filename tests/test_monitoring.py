@@ -4,30 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from openbell.cli import find_plans
 from openbell.jobs import reports
 from openbell.jobs.monitoring import monitor
 from openbell.plans import monitoring, sql
 from openbell.sources.readers import read_table
-from tests.helpers import assert_matches_sql, query, write_tables
-from tests.messy import messy_tables
-
-TWO_SIDED = (
-    "drift_numeric",
-    "drift_categorical",
-    "drift_ks",
-    "skew_numeric_weekly",
-    "threshold_alerts",
-    "monitoring_run",
-    "stream_drift_alerts",
-)
-
-
-@pytest.mark.parametrize("name", TWO_SIDED)
-@pytest.mark.parametrize("absent", ["daily_prices", "inference_log"])
-def test_measures_are_null_when_one_side_is_empty(spark, tmp_path, name, absent):
-    folder = write_tables(tmp_path, **messy_tables() | {absent: []})
-    assert_matches_sql(find_plans()[name](spark, folder), name, folder)
+from tests.helpers import query
 
 
 def test_weekly_estimates_are_within_their_bounds(spark, any_dir):

@@ -65,6 +65,11 @@ def test_pieces_give_what_one_window_gives(spark, messy_dir, name, keys):
     assert_same_rows(found.select(*expected.columns).collect(), expected.collect())
 
 
+def test_columns_that_preparation_would_overwrite_are_refused(spark):
+    with pytest.raises(ValueError, match="rename the columns"):
+        prepare_series(spark.range(3).withColumn("Hi", F.lit(1)), SeriesSpec((), "id", "Hi"))
+
+
 def test_chunks_are_even_when_one_key_and_one_time_dominate(spark):
     hot = F.col("id") % 3 > 0
     rows = spark.range(90_000).select(

@@ -8,7 +8,16 @@ from openbell.operators.features import impute
 from openbell.plans import quality
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
-from tests.helpers import NAN, arrow_table, assert_same_rows, price_rows, query
+from tests.helpers import (
+    NAN,
+    arrow_table,
+    assert_same_rows,
+    day,
+    moment,
+    price_rows,
+    query,
+    write_tables,
+)
 
 
 def test_every_delivery_ends_in_exactly_one_table(spark, messy_dir, tmp_path):
@@ -53,6 +62,12 @@ def test_approximate_profile_is_within_its_bounds(spark, any_dir):
             assert prices[max(lowest, 1) - 1] <= row[name] <= prices[min(highest, n - 1)]
 
 
+def test_a_day_without_prices_or_symbols_has_no_estimates(spark, tmp_path):
+    tick = {"tick_id": 1, "tick_time": moment(5), "price": NAN, "received_at": moment(6)}
+    profile = quality.data_quality_approx(spark, write_tables(tmp_path, price_ticks=[tick]))
+    assert_same_rows(profile.collect(), [(day(0), 1, 0, 0, 0, None, None, None)])
+
+
 def test_imputing_by_the_mean(spark):
     rows = price_rows({"A": [1.0, NAN, 2.0, 9.0], "B": [None]})
     prices = spark.createDataFrame(arrow_table("daily_prices", rows))

@@ -71,6 +71,11 @@ def test_overwrite_also_empties_days_that_the_new_rows_lack(table, frame):
     assert_same_rows(table.read().collect(), NEW[1:] + OLD)
 
 
+def test_history_is_copied_into_an_empty_table_only(table, frame):
+    table.start_from(frame(NEW))
+    assert_same_rows(table.read().collect(), OLD)
+
+
 def test_append_missing_counts_equal_rows(table, frame):
     wanted = [*OLD, OLD[0], *NEW]
     assert table.append_missing(frame(wanted)) == 3
