@@ -32,10 +32,16 @@ def distinct_requests(inference_log: DataFrame, *columns: str) -> DataFrame:
     return inference_log.select("request_id", *columns).distinct()
 
 
+def training_rows(prices: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The given features of the current delivery for each symbol and date."""
+    needed = {*DAILY_OPENS.place, DAILY_OPENS.version, DAILY_OPENS.value, *features}
+    return current_rows(prices.select(*sorted(needed)), DAILY_OPENS)
+
+
 def fix_baseline(prices: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The bins and counts of the current training rows, from raw deliveries."""
     cuts = values.value_cuts(features, prices)
-    return bins.training_baseline(current_rows(prices, DAILY_OPENS), features, cuts)
+    return bins.training_baseline(training_rows(prices, features), features, cuts)
 
 
 def weekly_histograms(
@@ -67,7 +73,7 @@ def change_report(prices: DataFrame, inference_log: DataFrame) -> DataFrame:
         selected = figures.select("feature", F.lit(kind), week.cast("date"), psi)
         return selected.toDF("feature", "kind", "week_start", "psi").where(F.isnotnull("psi"))
 
-    training, no_week = current_rows(prices, DAILY_OPENS), F.lit(None)
+    training, no_week = training_rows(prices, TEXT_FEATURES), F.lit(None)
     parts = [
         rows("drift", bins.overall_drift(histograms, baseline), no_week),
         rows("drift", categories.categorical_drift(training, texts, TEXT_FEATURES), no_week),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from openbell.functions.numeric import ceil_share, finite
 from openbell.operators.ordering import Fold, fold, overall, partition_columns, so_far, with_chunks
@@ -37,9 +37,13 @@ def has_place(spec: SeriesSpec) -> Column:
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep each key's row of highest version, whole. Rows of equal version must be copies.
 
-    Being an aggregate, this shrinks a key with very many rows before the shuffle.
+    Both ways of doing so shrink a key with very many rows before the shuffle. The aggregate is
+    faster as long as Spark can hash it, which it cannot once a text column is among the results.
     """
     others = [name for name in rows.columns if name not in keys]
+    if any(isinstance(rows.schema[name].dataType, StringType) for name in others):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     latest = rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others))
     return latest.select(*rows.columns)
 

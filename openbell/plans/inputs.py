@@ -13,8 +13,8 @@ MODEL_ROOT = "gs://models.example"
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current delivery for each symbol and date."""
-    return current_rows(read_table(spark, data_dir, "daily_prices"), DAILY_OPENS)
+    """The numbers of the current delivery for each symbol and date."""
+    return current_rows(read_table(spark, data_dir, "daily_prices").drop("venue"), DAILY_OPENS)
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from openbell.jobs.monitoring import NUMERIC_FEATURES, TEXT_FEATURES, distinct_r
 from openbell.operators import performance
 from openbell.operators.alerts import breaches
 from openbell.operators.drift import bins, categories, ks, values
-from openbell.operators.preparation import current_rows
 from openbell.operators.registry import latest_per_version
 from openbell.plans.inputs import current_prices
 from openbell.sources.files import output_folder
@@ -59,14 +58,14 @@ def drift_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the text features, with their numbers of new and vanished values."""
     requests = _requests(spark, data_dir, *TEXT_FEATURES)
-    training = current_prices(spark, data_dir)
+    training = monitoring.training_rows(read_table(spark, data_dir, "daily_prices"), TEXT_FEATURES)
     return categories.categorical_drift(training, requests, TEXT_FEATURES).drop("n")
 
 
 def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's drift against its own training data."""
     prices, inference_log = _sources(spark, data_dir)
-    training = current_rows(prices, DAILY_OPENS)
+    training = monitoring.training_rows(prices, NUMERIC_FEATURES)
     requests = distinct_requests(inference_log, "symbol", *NUMERIC_FEATURES)
     rows = bins.drift_per_series(training, requests, DAILY_OPENS, NUMERIC_FEATURES, inference_log)
     return rows.select(
@@ -79,7 +78,8 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, inference_log = _sources(spark, data_dir)
     cuts = values.value_cuts(NUMERIC_FEATURES, prices, inference_log)
     requests = distinct_requests(inference_log, *NUMERIC_FEATURES)
-    return ks.ks_distance(current_rows(prices, DAILY_OPENS), requests, NUMERIC_FEATURES, cuts)
+    training = monitoring.training_rows(prices, NUMERIC_FEATURES)
+    return ks.ks_distance(training, requests, NUMERIC_FEATURES, cuts)
 
 
 def drift_weekly_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,10 @@ def by_symbol(result: DataFrame, order: str = "trade_date") -> dict[str, list]:
     return groups
 
 
+def plan_text(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with doubles allowed to differ by rounding error."""
     found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))

@@ -27,7 +27,7 @@ from openbell.operators.stationarity import rolling_variants
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import TICK_PRICES
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_text
 
 
 def every_fold(series, spec):
@@ -115,4 +115,4 @@ def test_salted_join_keeps_every_pair_and_splits_the_hot_key(spark, by_id):
     spread_by = F.col("id") if by_id else None
     joined = salted_join(facts, lookup, ["key"], spread_by=spread_by, rows_per_task=100)
     assert_same_rows(joined.collect(), facts.join(lookup, "key").collect())
-    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan_text(joined)

@@ -6,6 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from openbell.cli import find_plans
+from openbell.operators.preparation import current_rows
+from openbell.sources.readers import read_table
+from openbell.sources.schemas import DAILY_OPENS
+from tests.helpers import plan_text
 
 
 @pytest.fixture
@@ -13,8 +17,7 @@ def physical_plan(spark, data_dir):
     """The plan as it would be for tables that are too large to broadcast."""
 
     def explain(name, refine=lambda result: result):
-        result = refine(find_plans()[name](spark, data_dir))
-        return result._jdf.queryExecution().executedPlan().toString()
+        return plan_text(refine(find_plans()[name](spark, data_dir)))
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -85,3 +88,9 @@ def test_costly_functions_run_once(physical_plan, name, function):
 
 def test_a_models_history_is_cut_before_the_shuffle(physical_plan):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan("registry_latest_models"))
+
+
+def test_superseded_deliveries_are_dropped_before_the_shuffle(spark, data_dir):
+    prices = read_table(spark, data_dir, "daily_prices")
+    assert re.search(r"WindowGroupLimit.*Partial", plan_text(current_rows(prices, DAILY_OPENS)))
+    assert "partial_max_by" in plan_text(current_rows(prices.drop("venue"), DAILY_OPENS))
