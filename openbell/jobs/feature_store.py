@@ -84,7 +84,7 @@ class LiveFeatures:
         dict.fromkeys(("delivered_price", "built_price", *LIVE_FEATURES), DOUBLE),
     )
 
-    def __init__(self, spark: SparkSession, path: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, path: str, grain: str = "day"):
         self._table = PeriodTable(spark, path, self._SCHEMA, Period("trade_date", grain))
 
     def build(self, prices: DataFrame) -> None:

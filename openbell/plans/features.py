@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from openbell.jobs.feature_store import FeatureBuilds, LiveFeatures
 from openbell.models import windows
 from openbell.operators import features
-from openbell.plans.inputs import current_prices, daily_series
+from openbell.plans.inputs import current_prices, daily_series, folder_and_grain
 from openbell.sources.files import output_folder
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS, NUMERIC_PRICE_COLUMNS
@@ -78,7 +78,7 @@ def refresh_feature_store(
     """Build features from what was loaded before a date, merge in the rest, and read them back."""
     prices = read_table(spark, data_dir, "daily_prices")
     known = F.col("loaded_at") < F.lit(built_on).cast("timestamp_ntz")
-    store = LiveFeatures(spark, output_folder(spark, out_dir, "live_features"))
+    store = LiveFeatures(spark, *folder_and_grain(spark, data_dir, out_dir, "daily_prices"))
     store.build(prices.where(known))
     store.merge(prices.where(~known))
     return store.read()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from openbell.jobs.publish import FinishedRuns
 from openbell.operators.preparation import current_rows, prepare_series
-from openbell.sources.files import unique_name
-from openbell.sources.readers import read_table
+from openbell.sources.files import output_folder, unique_name
+from openbell.sources.partitioned import choose_grain
+from openbell.sources.readers import read_table, table_path
 from openbell.sources.schemas import DAILY_OPENS, TICK_PRICES
 
 # The root of the model addresses in the standard registry.
@@ -36,3 +37,11 @@ def finished_runs(spark: SparkSession, data_dir: str) -> FinishedRuns:
 def new_table_name(table: str) -> str:
     """A name in a schema of its own, for a plan that was given no target."""
     return f"spark_catalog.{unique_name('openbell')}.{table}"
+
+
+def folder_and_grain(
+    spark: SparkSession, data_dir: str, out_dir: str | None, source: str
+) -> tuple[str, str]:
+    """Where a plan keeps tables that it changes, and the period that suits their source's size."""
+    folder = output_folder(spark, out_dir, f"from_{source}")
+    return folder, choose_grain(spark, table_path(data_dir, source), folder)

@@ -4,13 +4,15 @@ The tables of a data folder are inputs and are never changed. Each plan makes it
 starts as a copy of the folder's table where it has one.
 """
 
+from collections.abc import Generator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.jobs import publish
 from openbell.operators.predictions import VALUE_COLUMNS, latest_runs
 from openbell.operators.registry import RECORD_COLUMNS
-from openbell.plans.inputs import MODEL_ROOT, finished_runs, new_table_name
+from openbell.plans.inputs import MODEL_ROOT, finished_runs, folder_and_grain, new_table_name
 from openbell.sources.files import output_folder
 from openbell.sources.readers import read_table
 
@@ -52,7 +54,8 @@ def overwrite_predictions(
 
 def upsert_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the finished runs in, so that each symbol and date has only its latest prediction."""
-    table = publish.LatestPredictions(spark, output_folder(spark, out_dir, "latest_predictions"))
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "stored_predictions")
+    table = publish.LatestPredictions(spark, folder, grain)
     table.merge(read_table(spark, data_dir, "stored_predictions"))
     table.merge(finished_runs(spark, data_dir).rows())
     return table.read().select("symbol", "trade_date", "run_id", *VALUE_COLUMNS)
@@ -66,7 +69,7 @@ def resume_publishing(spark: SparkSession, data_dir: str, out_dir: str | None =
     finished = finished_runs(spark, data_dir)
     settings = read_table(spark, data_dir, "model_settings")
 
-    def start():
+    def start() -> Generator[int]:
         return publish.publish_missing(finished, settings, MODEL_ROOT, registry, predictions)
 
     interrupted = start()

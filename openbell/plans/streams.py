@@ -7,6 +7,7 @@ Each takes in the files that have arrived, stops, and returns its table. Called
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell.jobs.monitoring import fix_baseline
+from openbell.plans.inputs import folder_and_grain
 from openbell.session import freeze
 from openbell.sources.files import output_folder, write_once
 from openbell.sources.readers import read_table, stream_table
@@ -22,7 +23,8 @@ def stream_window_histogram(
 ) -> DataFrame:
     """Count requests per day, model and venue, setting aside those logged over a day late."""
     requests = stream_table(spark, data_dir, "inference_log")
-    return VenueHistogram(requests, output_folder(spark, out_dir, "venues")).catch_up()
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "inference_log")
+    return VenueHistogram(requests, folder, grain).catch_up()
 
 
 def stream_closed_windows(
@@ -37,12 +39,12 @@ def stream_drift_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Compare each day's features with a baseline that is fixed on the first start."""
-    folder = output_folder(spark, out_dir, "drift_alerts")
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "inference_log")
     prices = read_table(spark, data_dir, "daily_prices")
     baseline = freeze(write_once(spark, f"{folder}/baseline", lambda: fix_baseline(prices)))
     rules = read_table(spark, data_dir, "alert_rules")
     requests = stream_table(spark, data_dir, "inference_log")
-    return DriftAlerts(requests, baseline, rules, folder).catch_up()
+    return DriftAlerts(requests, baseline, rules, folder, grain).catch_up()
 
 
 def stream_data_quality(
@@ -50,7 +52,8 @@ def stream_data_quality(
 ) -> DataFrame:
     """Count the trade feed's repeated, incomplete and late rows, hour by hour."""
     ticks = stream_table(spark, data_dir, "price_ticks")
-    return FeedQuality(ticks, output_folder(spark, out_dir, "feed_quality")).catch_up()
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "price_ticks")
+    return FeedQuality(ticks, folder, grain).catch_up()
 
 
 def stream_model_performance(
@@ -59,14 +62,16 @@ def stream_model_performance(
     """Keep each model version's daily error current as prices arrive and get corrected."""
     requests = stream_table(spark, data_dir, "inference_log")
     prices = stream_table(spark, data_dir, "daily_prices")
-    return ModelPerformance(requests, prices, output_folder(spark, out_dir, "errors")).catch_up()
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "daily_prices")
+    return ModelPerformance(requests, prices, folder, grain).catch_up()
 
 
 def stream_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer each request exactly once with the deployed linear model."""
     requests = stream_table(spark, data_dir, "scoring_requests")
     weights = read_table(spark, data_dir, "model_weights")
-    job = LinearInference(requests, weights, output_folder(spark, out_dir, "answers"))
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "scoring_requests")
+    job = LinearInference(requests, weights, folder, grain)
     return job.catch_up().select("request_id", "model_version", "status", "prediction")
 
 
@@ -75,7 +80,8 @@ def stream_daily_prices(
 ) -> DataFrame:
     """Keep daily open, high, low, close and volume current from the trade feed."""
     ticks = stream_table(spark, data_dir, "price_ticks")
-    bars = DailyBars(ticks, output_folder(spark, out_dir, "daily_bars")).catch_up()
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "price_ticks")
+    bars = DailyBars(ticks, folder, grain).catch_up()
     return bars.drop("turnover", "n_ticks")
 
 
@@ -84,5 +90,6 @@ def stream_price_upsert(
 ) -> DataFrame:
     """Keep the training table current from new, late and corrected deliveries."""
     deliveries = stream_table(spark, data_dir, "daily_prices")
-    table = PriceUpsert(deliveries, output_folder(spark, out_dir, "current_prices")).catch_up()
+    folder, grain = folder_and_grain(spark, data_dir, out_dir, "daily_prices")
+    table = PriceUpsert(deliveries, folder, grain).catch_up()
     return table.select("symbol", "trade_date", "row_id", *NUMERIC_PRICE_COLUMNS, "venue")

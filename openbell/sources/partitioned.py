@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from openbell.session import cached
-from openbell.sources.files import list_names
+from openbell.sources.files import list_names, make_folder, size_in_bytes
 
 # In the precedence of an upsert, this name stands for "a new row beats a stored one".
 INCOMING = "_incoming"
 
+# Above this size, a few years of daily partitions still have files of several megabytes.
+DAILY_ABOVE_BYTES = 4 * 2**30
+
 
 @dataclass(frozen=True)
 class Period:
@@ -37,6 +40,20 @@ class Period:
         return set(rows.agg(F.collect_set(self.start())).first()[0])
 
 
+def choose_grain(spark: SparkSession, source: str, folder: str) -> str:
+    """How to partition a folder's tables: by 'day', or by 'month' if their source is small.
+
+    Days keep each change small; months spare a small table a mass of tiny files. The first choice
+    is noted in the folder and holds from then on, however the source grows.
+    """
+    noted = [name for name in list_names(spark, folder) if name.startswith("_by_")]
+    if noted:
+        return noted[0].removeprefix("_by_")
+    grain = "day" if size_in_bytes(spark, source) > DAILY_ABOVE_BYTES else "month"
+    make_folder(spark, f"{folder}/_by_{grain}")
+    return grain
+
+
 class PeriodTable:
     """A table of which readers and writers touch only the periods that they need."""
 
@@ -46,9 +63,10 @@ class PeriodTable:
 
     def periods(self) -> set[date]:
         """The periods that have been written."""
-        prefix = f"{self.partition}="
-        names = (name for name in list_names(self.spark, self.path) if name.startswith(prefix))
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names}
+        found = [name.split("=") for name in list_names(self.spark, self.path) if "=" in name]
+        if any(column != self.partition for column, _ in found):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition}")
+        return {date.fromisoformat(start) for _, start in found}
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The rows of some periods, or of all. Folders of other periods are not even listed."""

@@ -23,10 +23,14 @@ def trigger(every: str | None) -> dict:
 
 
 class StreamJob(ABC):
-    """A stream, and a folder with its checkpoint and tables. Started again there, it resumes."""
+    """A stream, and a folder with its checkpoint and tables. Started again there, it resumes.
 
-    def __init__(self, source: DataFrame, folder: str):
-        self.source, self.folder, self.spark = source, folder, source.sparkSession
+    `grain` is the period by which all its tables are partitioned.
+    """
+
+    def __init__(self, source: DataFrame, folder: str, grain: str):
+        self.source, self.folder, self.grain = source, folder, grain
+        self.spark = source.sparkSession
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,10 +50,11 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def _journal(self, name: str, like: DataFrame, period: Period) -> Journal:
-        return Journal(self.spark, f"{self.folder}/{name}", like.schema, period)
+    def _journal(self, name: str, like: DataFrame, time: str) -> Journal:
+        return Journal(self.spark, f"{self.folder}/{name}", like.schema, Period(time, self.grain))
 
-    def _table(self, like: DataFrame, period: Period) -> PeriodTable:
+    def _table(self, like: DataFrame, time: str) -> PeriodTable:
+        period = Period(time, self.grain)
         return PeriodTable(self.spark, f"{self.folder}/table", like.schema, period)
 
 
@@ -61,22 +66,22 @@ class IncrementalSummary(StreamJob):
 
     Attributes:
         id_column: Rows that are equal in it are copies.
-        arrival: The period by which ids are remembered.
-        period: The period by which results are stored.
+        row_time: The column of the rows by which their ids are remembered.
+        result_time: The column of the results by which those are stored.
     """
 
     id_column: str
-    arrival: Period
-    period: Period
+    row_time: str
+    result_time: str
 
-    def __init__(self, source: DataFrame, folder: str):
-        super().__init__(source, folder)
+    def __init__(self, source: DataFrame, folder: str, grain: str):
+        super().__init__(source, folder, grain)
         nothing = no_rows(self.spark, source.schema)
         parts = self.summarise(nothing, nothing)
-        ids = nothing.select(self.id_column, self.arrival.column)
-        self.seen = self._journal("seen", ids, self.arrival)
-        self.parts = self._journal("parts", parts, self.period)
-        self.table = self._table(self.combine(parts), self.period)
+        ids = nothing.select(self.id_column, self.row_time)
+        self.seen = self._journal("seen", ids, self.row_time)
+        self.parts = self._journal("parts", parts, self.result_time)
+        self.table = self._table(self.combine(parts), self.result_time)
 
     @abstractmethod
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:

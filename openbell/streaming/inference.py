@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from openbell.models.serving import REQUEST_COLUMNS, answer_with_linear
-from openbell.sources.partitioned import Period, no_rows
+from openbell.sources.partitioned import no_rows
 from openbell.streaming.base import StreamJob
 from openbell.streaming.journal import BATCH_ID
 
@@ -11,11 +11,11 @@ from openbell.streaming.journal import BATCH_ID
 class LinearInference(StreamJob):
     """Appends one answer per request. The answers are also the record of what has been seen."""
 
-    def __init__(self, requests: DataFrame, weights: DataFrame, folder: str, grain: str = "week"):
-        super().__init__(requests.select("request_time", *REQUEST_COLUMNS), folder)
+    def __init__(self, requests: DataFrame, weights: DataFrame, folder: str, grain: str = "day"):
+        super().__init__(requests.select("request_time", *REQUEST_COLUMNS), folder, grain)
         self.weights = weights
         like = answer_with_linear(no_rows(self.spark, self.source.schema), weights)
-        self.answers = self._journal("table", like, Period("request_time", grain))
+        self.answers = self._journal("table", like, "request_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.answers.unseen(batch, "request_id", batch_id)

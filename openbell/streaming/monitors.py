@@ -10,7 +10,7 @@ from openbell.operators.drift import bins
 from openbell.operators.performance import REQUEST_COLUMNS, live_error, prediction_moments
 from openbell.operators.preparation import current_rows
 from openbell.session import cached, concurrently
-from openbell.sources.partitioned import Period, no_rows
+from openbell.sources.partitioned import no_rows
 from openbell.sources.schemas import DAILY_OPENS
 from openbell.streaming.base import IncrementalSummary, StreamJob
 
@@ -19,13 +19,13 @@ class VenueHistogram(IncrementalSummary):
     """Requests per day, model and venue. Those logged over a day late go to `late` instead."""
 
     id_column = "request_id"
-    arrival = Period("logged_at", "week")
-    period = Period("request_day", "week")
+    row_time = "logged_at"
+    result_time = "request_day"
 
-    def __init__(self, inference_log: DataFrame, folder: str):
+    def __init__(self, inference_log: DataFrame, folder: str, grain: str = "day"):
         columns = ["request_id", "request_time", "logged_at", "model_name", "venue"]
-        super().__init__(inference_log.select(*columns), folder)
-        self.late = self._journal("late", self.source, self.arrival)
+        super().__init__(inference_log.select(*columns), folder, grain)
+        self.late = self._journal("late", self.source, self.row_time)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         timely = fresh.where(~is_late("request_time", "logged_at"))
@@ -45,17 +45,22 @@ class DriftAlerts(IncrementalSummary):
     """Each feature's daily PSI against a fixed training baseline, and the rules that it breaks."""
 
     id_column = "request_id"
-    arrival = Period("logged_at", "week")
-    period = Period("request_day", "week")
+    row_time = "logged_at"
+    result_time = "request_day"
 
     def __init__(
-        self, inference_log: DataFrame, baseline: DataFrame, rules: DataFrame, folder: str
+        self,
+        inference_log: DataFrame,
+        baseline: DataFrame,
+        rules: DataFrame,
+        folder: str,
+        grain: str = "day",
     ):
         """`baseline` must be the same on every start, because earlier counts use its bins."""
         self.baseline, self.rules = baseline, rules
         self.features = bins.features_of(baseline)
         columns = ["request_id", "request_time", "logged_at", *self.features]
-        super().__init__(inference_log.select(*columns), folder)
+        super().__init__(inference_log.select(*columns), folder, grain)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         day = F.to_date("request_time").alias("request_day")
@@ -71,10 +76,10 @@ class FeedQuality(IncrementalSummary):
     """Repeated, incomplete and late trades per hour of arrival."""
 
     id_column = "tick_id"
-    arrival = Period("received_at")
-    period = Period("hour_start")
+    row_time = "received_at"
+    result_time = "hour_start"
 
-    def __init__(self, ticks: DataFrame, folder: str):
+    def __init__(self, ticks: DataFrame, folder: str, grain: str = "day"):
         faults = {
             "n_no_key": F.isnull("symbol") | F.isnull("tick_time"),
             "n_no_price": finite("price").isNull(),
@@ -83,7 +88,7 @@ class FeedQuality(IncrementalSummary):
         }
         self.faults = list(faults)
         judged = ticks.withColumns(faults).select("tick_id", "received_at", *faults)
-        super().__init__(judged, folder)
+        super().__init__(judged, folder, grain)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         arrivals = delivered.select("received_at", F.lit(True).alias("n_rows"))
@@ -104,19 +109,19 @@ class ModelPerformance(StreamJob):
     """
 
     def __init__(
-        self, inference_log: DataFrame, prices: DataFrame, folder: str, grain: str = "month"
+        self, inference_log: DataFrame, prices: DataFrame, folder: str, grain: str = "day"
     ):
         requests = inference_log.select("request_id", *REQUEST_COLUMNS).dropna(subset="target_date")
         actuals = prices.select(*DAILY_OPENS.place, "row_id", "open_price")
-        super().__init__(requests.unionByName(actuals, allowMissingColumns=True), folder)
+        super().__init__(requests.unionByName(actuals, allowMissingColumns=True), folder, grain)
         self._request_columns, self._price_columns = requests.columns, actuals.columns
 
-        target, nothing = Period("target_date", grain), no_rows(self.spark, self.source.schema)
-        moments = prediction_moments(nothing)
-        self.seen = self._journal("seen", requests.select("request_id", "target_date"), target)
-        self.moments = self._journal("moments", moments, target)
-        self.prices = self._journal("prices", actuals, Period("trade_date", grain))
-        self.table = self._table(live_error(moments, nothing, "target_date"), target)
+        nothing = no_rows(self.spark, self.source.schema)
+        ids, moments = requests.select("request_id", "target_date"), prediction_moments(nothing)
+        self.seen = self._journal("seen", ids, "target_date")
+        self.moments = self._journal("moments", moments, "target_date")
+        self.prices = self._journal("prices", actuals, "trade_date")
+        self.table = self._table(live_error(moments, nothing, "target_date"), "target_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def take_requests() -> set:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from openbell.operators.bars import TICK_COLUMNS, finish_bars, merge_bars, partial_bars
 from openbell.operators.preparation import current_rows, has_place
 from openbell.session import concurrently
-from openbell.sources.partitioned import Period
 from openbell.sources.schemas import DAILY_OPENS
 from openbell.streaming.base import IncrementalSummary, StreamJob
 
@@ -14,11 +13,12 @@ class DailyBars(IncrementalSummary):
     """Each symbol's open, high, low, close and volume per day, corrected by late trades."""
 
     id_column = "tick_id"
-    arrival = Period("tick_time")
-    period = Period("trade_date")
+    row_time = "tick_time"
+    result_time = "trade_date"
 
-    def __init__(self, ticks: DataFrame, folder: str):
-        super().__init__(ticks.select(*TICK_COLUMNS).dropna(subset=["symbol", "tick_time"]), folder)
+    def __init__(self, ticks: DataFrame, folder: str, grain: str = "day"):
+        placed = ticks.select(*TICK_COLUMNS).dropna(subset=["symbol", "tick_time"])
+        super().__init__(placed, folder, grain)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         return partial_bars(fresh)
@@ -30,11 +30,11 @@ class DailyBars(IncrementalSummary):
 class PriceUpsert(StreamJob):
     """The highest delivery per symbol and date. Rows that lack either go to `rejected`."""
 
-    def __init__(self, deliveries: DataFrame, folder: str, grain: str = "month"):
-        super().__init__(deliveries, folder)
-        self.accepted = self._journal("accepted", deliveries, Period("trade_date", grain))
-        self.rejected = self._journal("rejected", deliveries, Period("loaded_at", grain))
-        self.table = self._table(deliveries, Period("trade_date", grain))
+    def __init__(self, deliveries: DataFrame, folder: str, grain: str = "day"):
+        super().__init__(deliveries, folder, grain)
+        self.accepted = self._journal("accepted", deliveries, "trade_date")
+        self.rejected = self._journal("rejected", deliveries, "loaded_at")
+        self.table = self._table(deliveries, "trade_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def upsert() -> None:

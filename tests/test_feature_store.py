@@ -25,7 +25,7 @@ def test_repeating_a_build_replaces_it_and_no_other(spark, tmp_path):
 
 def test_a_correction_rewrites_only_the_periods_that_it_reaches(spark, tmp_path):
     rows = price_rows({"A": range(150), "B": range(150)})
-    store = LiveFeatures(spark, str(tmp_path))
+    store = LiveFeatures(spark, str(tmp_path), "month")
     store.build(prices(spark, rows))
     correction = prices(spark, [rows[55] | {"row_id": 999, "open_price": 0.0}])
 
@@ -41,7 +41,7 @@ def test_a_correction_rewrites_only_the_periods_that_it_reaches(spark, tmp_path)
 
 def test_merges_in_any_portions_end_as_one_build(spark, messy_dir, tmp_path):
     deliveries = read_table(spark, messy_dir, "daily_prices")
-    store = LiveFeatures(spark, str(tmp_path))
+    store = LiveFeatures(spark, str(tmp_path), "month")
     for portion in (2, 0, 1):
         store.merge(deliveries.where(F.col("row_id") % 3 == portion))
     _, expected = query(messy_dir, sql.statement("refresh_feature_store"))

@@ -93,7 +93,7 @@ def test_publishing_finishes_from_any_part_that_was_written(spark, messy_dir, tm
 def test_merging_the_same_runs_again_changes_nothing(spark, messy_dir, tmp_path):
     merged = publishing.upsert_predictions(spark, messy_dir, str(tmp_path))
     before = merged.collect()
-    table = publish.LatestPredictions(spark, str(tmp_path))
+    table = publish.LatestPredictions(spark, str(tmp_path), "month")
     table.merge(finished_runs(spark, messy_dir).rows())
     assert_same_rows(table.read().select(*merged.columns).collect(), before)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from openbell.plans.inputs import new_table_name
 from openbell.sources.catalog import CatalogTable, split_table_name
 from openbell.sources.files import output_folder, write_artifact
-from openbell.sources.partitioned import Period, PeriodTable
+from openbell.sources.partitioned import Period, PeriodTable, choose_grain
 from openbell.sources.readers import read_source, read_table
 from openbell.sources.schemas import (
     DATE,
@@ -113,6 +113,18 @@ def test_upsert_rewrites_only_the_periods_it_touches(spark, tmp_path, frame):
     assert_same_rows(months.read([day(31), day(999)]).collect(), [OLD[2]])
 
 
+def test_a_folder_keeps_the_grain_that_it_started_with(spark, tmp_path, frame, monkeypatch):
+    source, small, large = (str(tmp_path / name) for name in ("source", "small", "large"))
+    write_artifact(frame(OLD), source)
+    assert choose_grain(spark, source, small) == "month"
+    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", 10)
+    assert [choose_grain(spark, source, folder) for folder in (small, large)] == ["month", "day"]
+
+    PeriodTable(spark, small, SCHEMA, Period("day", "month")).replace(frame(OLD))
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        PeriodTable(spark, small, SCHEMA, Period("day")).read()
+
+
 def test_artifacts_go_to_the_shared_folder_and_never_replace_anything(spark, frame):
     folder = output_folder(spark, None, "example")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))

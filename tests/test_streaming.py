@@ -47,6 +47,7 @@ class Feed:
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_job_resumes_after_stops_and_crashes(spark, tmp_path, monkeypatch, name):
     feed, record = Feed(tmp_path / "data", STREAMED[name]), Journal.record
+    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", -1)
 
     def run():
         return getattr(streams, name)(spark, str(feed.folder), str(tmp_path / "job"))
