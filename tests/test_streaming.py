@@ -1,13 +1,15 @@
 """Arrival order, batch boundaries, restarts and crashes do not change what a stream job holds."""
 
 from functools import partial
-from itertools import count
+from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from openbell.plans import streams
+from openbell.session import concurrently
 from openbell.sources.readers import stream_table
 from openbell.streaming.journal import Journal
 from openbell.streaming.monitors import VenueHistogram
@@ -44,49 +46,68 @@ class Feed:
         pq.write_table(rows, self.folder / f"{name}.parquet" / f"{portion}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_a_job_resumes_after_stops_and_crashes(spark, tmp_path, monkeypatch, name):
-    feed, record = Feed(tmp_path / "data", STREAMED[name]), Journal.record
-    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", -1)
+def for_every_job(spark, scenario):
+    """Run a scenario for all jobs at once, and say which job a failure comes from."""
+
+    def run(name):
+        try:
+            scenario(name)
+        except BaseException as failure:
+            failure.add_note(f"in {name}")
+            raise
+
+    concurrently(spark, *(partial(run, name) for name in STREAMED))
 
-    def run():
-        return getattr(streams, name)(spark, str(feed.folder), str(tmp_path / "job"))
 
-    def record_then_crash(*arguments):
-        record(*arguments)
-        raise OSError("made-up failure between two writes")
+def test_jobs_resume_after_stops_and_crashes(spark, tmp_path, monkeypatch):
+    record, crashing = Journal.record, set()
 
-    for portion in range(PORTIONS):
-        for table in STREAMED[name]:
+    def record_then_crash(journal, rows, batch_id):
+        periods = record(journal, rows, batch_id)
+        if Path(journal.path).parent.name in crashing:
+            raise OSError("made-up failure between two writes")
+        return periods
+
+    def scenario(name):
+        feed = Feed(tmp_path / f"data_for_{name}", STREAMED[name])
+        run = partial(getattr(streams, name), spark, str(feed.folder), str(tmp_path / name))
+        for portion, table in product(range(PORTIONS), STREAMED[name]):
             feed.deliver(table, portion)
-            if portion == 0:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(Journal, "record", record_then_crash)
+            if portion < PORTIONS - 1:
+                crashing.add(name)
+                with pytest.raises(StreamingQueryException, match="made-up failure"):
                     run()
+                crashing.remove(name)
             run()
-    assert_matches_sql(run(), name, str(feed.folder))
+        assert_matches_sql(run(), name, str(feed.folder))
 
+    monkeypatch.setattr(Journal, "record", record_then_crash)
+    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", -1)
+    for_every_job(spark, scenario)
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_replaying_finished_batches_changes_nothing(spark, tmp_path, monkeypatch, name):
-    feed, batches = Feed(tmp_path / "data", STREAMED[name]), count()
-    for table in STREAMED[name]:
-        for portion in reversed(range(PORTIONS)):
-            feed.deliver(table, portion)
+
+def test_replaying_finished_batches_changes_nothing(spark, tmp_path, monkeypatch):
+    replayed = []
 
     def start_with_replays(job):
         def twice(batch, batch_id):
-            next(batches)
+            replayed.append(batch_id)
             job.process(batch, batch_id)
             job.process(batch, batch_id)
 
         writer = job.source.writeStream.foreachBatch(twice).trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{job.folder}/checkpoint").start()
 
+    def scenario(name):
+        feed = Feed(tmp_path / name, STREAMED[name])
+        for portion, table in product(reversed(range(PORTIONS)), STREAMED[name]):
+            feed.deliver(table, portion)
+        assert_matches_sql(getattr(streams, name)(spark, str(feed.folder)), name, str(feed.folder))
+
     monkeypatch.setattr("openbell.streaming.base.StreamJob.start", start_with_replays)
     monkeypatch.setattr(streams, "stream_table", partial(stream_table, maxFilesPerTrigger="2"))
-    assert_matches_sql(getattr(streams, name)(spark, str(feed.folder)), name, str(feed.folder))
-    assert next(batches) == 2
+    for_every_job(spark, scenario)
+    assert replayed.count(0) == replayed.count(1) == len(STREAMED)
 
 
 def test_a_running_job_corrects_days_that_get_late_trades(spark, tmp_path):
