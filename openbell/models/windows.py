@@ -26,6 +26,12 @@ def lag_windows(series: DataFrame, spec: SeriesSpec, lags: int = LAGS) -> DataFr
     return with_neighbours(scaled, spec, derive, before=lags).where(F.col("pos") > lags)
 
 
+def model_input(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """A prepared series with only what models read, for when it is to be cached or written."""
+    needed = [*spec.place, spec.value, "pos", "n", "n_train", "lo", "hi"]
+    return series.select(*dict.fromkeys(needed))
+
+
 def learnable(series: DataFrame, lags: int = LAGS) -> DataFrame:
     """The series whose training part holds at least one window and its target."""
     return series.where(F.col("n_train") > lags)

@@ -8,17 +8,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+# These can only be set before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller sets them.
+TUNING_DEFAULTS = {
     # Series rows compress well and are costly per byte, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Series that a window has just sorted can be packed into arrays without a hash table.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine, listing a table's partitions directly is faster than a job that lists them.
@@ -34,11 +37,14 @@ def build_session(
 
     With `local_cores` it runs on this machine; otherwise where spark-submit says.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in TUNING_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
