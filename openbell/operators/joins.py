@@ -1,18 +1,47 @@
-"""A join that stays balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openbell.session import task_count
 
 ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 50_000
+BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLES_PER_TASK = 100
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup table, and mark it for broadcast if it fits.
+
+    A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+
+
+def with_group_value(
+    rows: DataFrame,
+    name: str,
+    combine: Callable[[Column | str], Column],
+    value: Column | str,
+    by: Sequence[str],
+    spread_by: str,
+) -> DataFrame:
+    """Give each row the `F.min`, `F.max` or `F.sum` of its group, which no task holds whole.
+
+    A group is divided by a hash of `spread_by`, and only one row per part meets the others.
+    """
+    part = [*by, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), task_count(rows.sparkSession)))
+    of_part = salted.groupBy(*part).agg(combine(value).alias(name))
+    of_group = of_part.withColumn(name, combine(name).over(Window.partitionBy(*by)))
+    return salted.join(of_group, part).drop("_salt")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

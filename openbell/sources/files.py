@@ -2,10 +2,12 @@
 
 import json
 import logging
-import tempfile
+import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def unique_name(label: str) -> str:
     """The label with a random suffix, usable as a folder name and as an SQL identifier."""
@@ -31,10 +35,10 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="openbell-"))
-    return context.getCheckpointDir()
+    # All tasks run in this process, so its own folder will do. Spark removes that when it stops.
+    return SparkFiles.getRootDirectory()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -111,6 +115,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_artifact(rows, output_folder(rows.sparkSession, None, "materialized"))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job of many steps a function like `materialize`, whose tables go when the block ends.
+
+    Within the block each step's shuffle files go as soon as the step is done, so the job needs
+    the disk of its largest step and not that of all. Its result must be materialized or collected.
+    """
+    folder = output_folder(spark, None, "scratch")
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: write_artifact(rows, f"{folder}/{unique_name('step')}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The small table that an earlier start left at a path, or else compute and write it now.
 
