@@ -1,11 +1,13 @@
 """Stored features: named builds that later jobs reuse, and a table that is kept current."""
 
 from datetime import date
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.operators.features import with_features
+from openbell.operators.joins import broadcast_if_small
 from openbell.operators.preparation import (
     current_rows,
     fill_and_number,
@@ -13,8 +15,9 @@ from openbell.operators.preparation import (
     was_filled,
 )
 from openbell.session import cached, concurrently
-from openbell.sources.partitioned import Period, PeriodTable, overwrite_partitions
-from openbell.sources.schemas import BIGINT, DAILY_OPENS, DATE, DOUBLE, INT, TEXT, layout
+from openbell.sources.files import finished_folders, time_stamp, write_once
+from openbell.sources.partitioned import DailyTable
+from openbell.sources.schemas import BIGINT, DAILY_OPENS, DATE, DOUBLE, TEXT, layout
 
 BUILD_FEATURES = ("open_price", "log_return", "rolling_mean", "rolling_std", "scaled")
 LIVE_FEATURES = ("open_price", "difference", "rolling_mean")
@@ -23,31 +26,33 @@ _PLACE = list(DAILY_OPENS.place)
 
 
 class FeatureBuilds:
-    """Complete feature sets, each stored under its build's name with its symbols' ranges."""
+    """Complete feature sets, each stored under its build's name with its symbols' ranges.
 
-    _TABLES = {
-        "features": layout(
-            dict(build_id=TEXT, symbol=TEXT, trade_date=DATE),
-            dict.fromkeys(BUILD_FEATURES, DOUBLE) | dict(next_up=INT),
-        ),
-        "ranges": layout(dict(build_id=TEXT, symbol=TEXT, lo=DOUBLE, hi=DOUBLE), {}),
-    }
+    Building again adds a generation, which readers see once it is complete. So a rebuild replaces
+    both tables at once and in full, even by no rows, and a failed one changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
     def build(self, prices: DataFrame, build_id: str) -> None:
         """Compute a build from raw prices, replacing an earlier one of that name and no other."""
-        with cached(prepare_series(prices, DAILY_OPENS)) as series:
+
+        def write(folder: str) -> None:
+            derived = with_features(series, DAILY_OPENS)
+            features = derived.select(*_PLACE, *BUILD_FEATURES, "next_up")
             # Every file covers a narrow range of dates, so reading by date skips the others.
-            by_date = with_features(series, DAILY_OPENS).orderBy("trade_date", "symbol")
-            ranges = series.where(F.col("pos") == 1)
+            by_date = features.orderBy("trade_date", "symbol")
+            ranges = series.where(F.col("pos") == 1).select("symbol", "lo", "hi")
             concurrently(
                 self.spark,
-                lambda: self._write(by_date, "features", build_id),
-                lambda: self._write(ranges, "ranges", build_id),
+                lambda: by_date.write.parquet(f"{folder}/features"),
+                lambda: ranges.write.parquet(f"{folder}/ranges"),
             )
 
+        with cached(prepare_series(prices, DAILY_OPENS)) as series:
+            write_once(self.spark, f"{self._folder(build_id)}/{time_stamp()}", write)
+
     def features(
         self, build_id: str, first: date | None = None, last: date | None = None
     ) -> DataFrame:
@@ -63,20 +68,21 @@ class FeatureBuilds:
         """Each symbol's `lo` and `hi`, which turn a build's scaled values back into prices."""
         return self._read("ranges", build_id)
 
-    def _write(self, rows: DataFrame, table: str, build_id: str) -> None:
-        named = rows.withColumn("build_id", F.lit(build_id)).select(*self._TABLES[table].names)
-        overwrite_partitions(named, f"{self.root}/{table}", "build_id")
+    def _folder(self, build_id: str) -> str:
+        return f"{self.root}/build_{quote(build_id, safe='')}"
 
     def _read(self, table: str, build_id: str) -> DataFrame:
-        rows = self.spark.read.schema(self._TABLES[table]).parquet(f"{self.root}/{table}")
-        return rows.where(F.col("build_id") == build_id).drop("build_id")
+        generations = finished_folders(self.spark, self._folder(build_id))
+        if not generations:
+            raise FileNotFoundError(f"{self.root} has no build {build_id!r}")
+        return self.spark.read.parquet(f"{generations[-1]}/{table}")
 
 
 class LiveFeatures:
     """Features that take in new, late and corrected prices without reading the raw history again.
 
     Each row remembers its delivery and its unfilled price, which is all that is needed to derive
-    its symbol's features anew. Only periods in which some row really changes are rewritten.
+    its symbol's features anew. Only days on which some row really changes are rewritten.
     """
 
     _SCHEMA = layout(
@@ -84,20 +90,26 @@ class LiveFeatures:
         dict.fromkeys(("delivered_price", "built_price", *LIVE_FEATURES), DOUBLE),
     )
 
-    def __init__(self, spark: SparkSession, path: str, grain: str = "day"):
-        self._table = PeriodTable(spark, path, self._SCHEMA, Period("trade_date", grain))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = DailyTable(spark, path, self._SCHEMA, "trade_date")
 
     def build(self, prices: DataFrame) -> None:
         """Write the first version of the table."""
-        if self._table.periods():
+        if self._table.days():
             raise FileExistsError(f"{self._table.path} is already built; merge into it instead")
         derived = _derive(_deliveries(prices))
         self._table.replace(derived.withColumn("built_price", F.col("open_price")))
 
     def merge(self, prices: DataFrame) -> set[date]:
-        """Take in further deliveries, and return the periods that changed."""
+        """Take in further deliveries, and return the days that changed.
+
+        Only the stored rows of the symbols that have deliveries are shuffled and derived anew.
+        """
+        self._table.finish_interrupted()
+        symbols = broadcast_if_small(prices.select("symbol").distinct())
+        concerned = self._table.read().join(symbols, "symbol", "left_semi")
         compared = ("row_id", *LIVE_FEATURES)
-        stored = self._table.read().select(
+        stored = concerned.select(
             *_PLACE,
             F.struct("row_id", F.col("delivered_price").alias("open_price")).alias("delivery"),
             F.struct(*compared).alias("before"),
@@ -105,13 +117,8 @@ class LiveFeatures:
         )
         delivery = F.struct("row_id", "open_price").alias("delivery")
         both = stored.unionByName(_deliveries(prices).select(*_PLACE, delivery), True)
-        has_news = F.max(F.isnull("before")).over(Window.partitionBy("symbol"))
-        merged = (
-            both.withColumn("has_news", has_news)
-            .where("has_news")
-            .groupBy(*_PLACE)
-            .agg(*(F.max(name).alias(name) for name in ("delivery", "before", "built_price")))
-        )
+        latest = (F.max(name).alias(name) for name in ("delivery", "before", "built_price"))
+        merged = both.groupBy(*_PLACE).agg(*latest)
         derived = _derive(merged.select(*_PLACE, "built_price", "before", "delivery.*"))
         changed = derived.where(~F.struct(*compared).eqNullSafe(F.col("before")))
         return self._table.upsert(changed, _PLACE)

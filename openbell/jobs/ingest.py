@@ -6,7 +6,7 @@ from openbell.operators.bars import TICK_COLUMNS, finish_bars, partial_bars
 from openbell.operators.preparation import current_rows
 from openbell.operators.quality import rejected_deliveries
 from openbell.sources.files import report_counts, write_artifact
-from openbell.sources.partitioned import Period, PeriodTable
+from openbell.sources.partitioned import DailyTable
 from openbell.sources.schemas import DAILY_OPENS, DAILY_PRICES, conform
 
 
@@ -24,6 +24,6 @@ def load_deliveries(deliveries: DataFrame, folder: str) -> tuple[DataFrame, Data
 def load_trades(ticks: DataFrame, path: str) -> DataFrame:
     """Replace the days that the ticks cover in a table of daily prices, and return the table."""
     bars = finish_bars(partial_bars(ticks.select(*TICK_COLUMNS).distinct()))
-    table = PeriodTable(ticks.sparkSession, path, bars.schema, Period("trade_date"))
+    table = DailyTable(ticks.sparkSession, path, bars.schema, "trade_date")
     table.replace(bars)
     return table.read()

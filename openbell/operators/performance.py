@@ -30,6 +30,24 @@ def prediction_moments(requests: DataFrame) -> DataFrame:
     )
 
 
+def merge_moments(moments: DataFrame) -> DataFrame:
+    """A few sets of `prediction_moments` as the moments of all their requests together."""
+    keys, n = [*MODEL, "symbol", "target_date"], F.col("n_predictions")
+    together = Window.partitionBy(*keys)
+    mean = F.try_divide(F.sum(n * F.col("mean")).over(together), F.sum(n).over(together))
+    scatter = n * (F.col("variance") + (F.col("mean") - F.col("pooled")) ** 2)
+    return (
+        moments.withColumn("pooled", mean)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_requests").alias("n_requests"),
+            F.sum(n).alias("n_predictions"),
+            F.max("pooled").alias("mean"),
+            F.try_divide(F.sum(scatter), F.sum(n)).alias("variance"),
+        )
+    )
+
+
 def live_error(moments: DataFrame, prices: DataFrame, *groups: Column | str) -> DataFrame:
     """n_requests, n_scored and rmse per model version and group, against current daily prices."""
     actuals = prices.select(

@@ -7,7 +7,7 @@ from openbell.operators import evaluation, predictions
 from openbell.operators.comparison import run_charts
 from openbell.operators.registry import logged_metrics
 from openbell.plans.inputs import current_prices, finished_runs
-from openbell.sources.files import output_folder, write_artifact
+from openbell.sources.files import load_folder, output_folder, write_artifact
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
 
@@ -19,7 +19,7 @@ def _run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each run's RMSE per model, which is also written as one JSON object per run."""
-    folder = output_folder(spark, out_dir, "evaluation")
+    folder = load_folder(output_folder(spark, out_dir, "evaluation"))
     scores = write_artifact(_run_scores(spark, data_dir), f"{folder}/scores")
     evaluation.metrics_files(scores, ["run_id"]).write.text(f"{folder}/metrics")
     return scores

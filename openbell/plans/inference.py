@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from openbell.models import serving
 from openbell.plans.inputs import daily_series
-from openbell.sources.files import output_folder, report_rows, write_artifact
+from openbell.sources.files import load_folder, output_folder, report_rows, write_artifact
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
 
 
 def batch_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the waiting requests with the deployed LSTMs; write the answers and the refusals."""
-    folder = output_folder(spark, out_dir, "inference")
+    folder = load_folder(output_folder(spark, out_dir, "inference"))
     requests = read_table(spark, data_dir, "scoring_requests")
     answered = serving.answer_with_lstm(requests, read_table(spark, data_dir, "model_weights"))
     answers = write_artifact(answered, f"{folder}/answers")

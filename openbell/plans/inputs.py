@@ -1,12 +1,14 @@
 """The standard tables of a data folder, in the forms that several plans start from."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from openbell.jobs.publish import FinishedRuns
+from openbell.jobs.publish import FinishedRuns, prediction_table, registry_table
 from openbell.operators.preparation import current_rows, prepare_series
-from openbell.sources.files import output_folder, unique_name
-from openbell.sources.partitioned import choose_grain
-from openbell.sources.readers import read_table, table_path
+from openbell.sources.catalog import CatalogTable
+from openbell.sources.files import qualified
+from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS, TICK_PRICES
 
 # The root of the model addresses in the standard registry.
@@ -34,14 +36,17 @@ def finished_runs(spark: SparkSession, data_dir: str) -> FinishedRuns:
     return FinishedRuns(*(read_table(spark, data_dir, table) for table in tables))
 
 
-def new_table_name(table: str) -> str:
-    """A name in a schema of its own, for a plan that was given no target."""
-    return f"spark_catalog.{unique_name('openbell')}.{table}"
+def table_name(spark: SparkSession, folder: str, table: str) -> str:
+    """The name of a plan's table if it is given no target: the same for every start in a folder."""
+    digest = sha256(qualified(spark, folder).encode()).hexdigest()
+    return f"spark_catalog.openbell_{digest[:12]}.{table}"
+
+
+def open_registry(spark: SparkSession, folder: str, name: str | None) -> CatalogTable:
+    """The registry that a plan writes to."""
+    return registry_table(spark, name or table_name(spark, folder, "model_registry"), folder)
 
 
-def folder_and_grain(
-    spark: SparkSession, data_dir: str, out_dir: str | None, source: str
-) -> tuple[str, str]:
-    """Where a plan keeps tables that it changes, and the period that suits their source's size."""
-    folder = output_folder(spark, out_dir, f"from_{source}")
-    return folder, choose_grain(spark, table_path(data_dir, source), folder)
+def open_predictions(spark: SparkSession, folder: str, name: str | None) -> CatalogTable:
+    """The prediction table that a plan writes to."""
+    return prediction_table(spark, name or table_name(spark, folder, "predictions"), folder)

@@ -1,32 +1,44 @@
 """Writing the registry and the prediction table.
 
-The tables of a data folder are inputs and are never changed. Each plan makes its own target, which
-starts as a copy of the folder's table where it has one.
+The tables of a data folder are inputs and are never changed. A plan writes to `target`, or else to
+a table named after `out_dir`, which starts as a copy of the folder's table where it has one. Each
+start finds that table again, and keeps its own reports and copies under `loads/`.
 """
 
 from collections.abc import Generator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openbell.functions.dates import week_start
 from openbell.jobs import publish
 from openbell.operators.predictions import VALUE_COLUMNS, latest_runs
 from openbell.operators.registry import RECORD_COLUMNS
-from openbell.plans.inputs import MODEL_ROOT, finished_runs, folder_and_grain, new_table_name
-from openbell.sources.files import output_folder
+from openbell.plans.inputs import MODEL_ROOT, finished_runs, open_predictions, open_registry
+from openbell.session import concurrently
+from openbell.sources.files import load_folder, output_folder, report_counts
 from openbell.sources.readers import read_table
 
+_LOAD_FIGURES = (
+    "n_runs",
+    "registry_loaded",
+    "predictions_loaded",
+    "registry_total",
+    "predictions_total",
+)
+
 
 def register_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Append a record per finished run and model to the registry; return the new records."""
     folder = output_folder(spark, out_dir, "registration")
-    registry = publish.registry_table(spark, target or new_table_name("model_registry"), folder)
+    registry = open_registry(spark, folder, target)
     registry.start_from(read_table(spark, data_dir, "model_registry"))
     runs = read_table(spark, data_dir, "training_runs")
     settings = read_table(spark, data_dir, "model_settings")
-    load = publish.register_runs(runs, settings, MODEL_ROOT, registry, folder)
+    load = publish.register_runs(runs, settings, MODEL_ROOT, registry, load_folder(folder))
     return registry.read(load).select(*RECORD_COLUMNS)
 
 
@@ -35,17 +47,17 @@ def store_predictions(
 ) -> DataFrame:
     """Append the finished runs' actuals and predictions to the table; return the new rows."""
     folder = output_folder(spark, out_dir, "storage")
-    table = publish.prediction_table(spark, target or new_table_name("predictions"), folder)
+    table = open_predictions(spark, folder, target)
     table.start_from(read_table(spark, data_dir, "stored_predictions"))
-    return table.read(publish.store_runs(finished_runs(spark, data_dir), table, folder))
+    load = publish.store_runs(finished_runs(spark, data_dir), table, load_folder(folder))
+    return table.read(load)
 
 
 def overwrite_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Replace the whole prediction table by each symbol's latest run; return the table."""
-    folder = output_folder(spark, out_dir, "overwrite")
-    table = publish.prediction_table(spark, target or new_table_name("predictions"), folder)
+    table = open_predictions(spark, output_folder(spark, out_dir, "overwrite"), target)
     stored = read_table(spark, data_dir, "stored_predictions")
     table.start_from(stored)
     table.overwrite(latest_runs(stored))
@@ -54,23 +66,31 @@ def overwrite_predictions(
 
 def upsert_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the finished runs in, so that each symbol and date has only its latest prediction."""
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "stored_predictions")
-    table = publish.LatestPredictions(spark, folder, grain)
+    table = publish.LatestPredictions(spark, output_folder(spark, out_dir, "latest_predictions"))
     table.merge(read_table(spark, data_dir, "stored_predictions"))
     table.merge(finished_runs(spark, data_dir).rows())
     return table.read().select("symbol", "trade_date", "run_id", *VALUE_COLUMNS)
 
 
-def resume_publishing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_publishing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry_table: str | None = None,
+    prediction_table: str | None = None,
+) -> DataFrame:
     """A recovery drill: publish all runs, stop midway, restart; return each run's row counts."""
     folder = output_folder(spark, out_dir, "publishing")
-    registry = publish.registry_table(spark, new_table_name("model_registry"), folder)
-    predictions = publish.prediction_table(spark, new_table_name("predictions"), folder)
-    finished = finished_runs(spark, data_dir)
-    settings = read_table(spark, data_dir, "model_settings")
 
     def start() -> Generator[int]:
-        return publish.publish_missing(finished, settings, MODEL_ROOT, registry, predictions)
+        """Like a new application, each start knows only the names and the folders."""
+        return publish.publish_missing(
+            finished_runs(spark, data_dir),
+            read_table(spark, data_dir, "model_settings"),
+            MODEL_ROOT,
+            open_registry(spark, folder, registry_table),
+            open_predictions(spark, folder, prediction_table),
+        )
 
     interrupted = start()
     next(interrupted)
@@ -79,8 +99,48 @@ def resume_publishing(spark: SparkSession, data_dir: str, out_dir: str | None =
     if sum(start()):
         raise RuntimeError("a start after a finished one wrote rows again")
 
-    counts = finished.runs.select("run_id")
-    for table, name in ((registry, "registry_rows"), (predictions, "prediction_rows")):
+    counts = read_table(spark, data_dir, "training_runs").select("run_id")
+    for name, table in (
+        ("registry_rows", open_registry(spark, folder, registry_table)),
+        ("prediction_rows", open_predictions(spark, folder, prediction_table)),
+    ):
         written = table.read().groupBy("run_id").agg(F.count("*").alias(name))
         counts = counts.join(written, "run_id", "left")
     return counts.fillna(0)
+
+
+def publish_successive_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry_table: str | None = None,
+    prediction_table: str | None = None,
+) -> DataFrame:
+    """Publish each week's runs as a load of its own; return what each load added and left."""
+    folder = output_folder(spark, out_dir, "loads")
+
+    def load(week: date) -> tuple:
+        registry = open_registry(spark, folder, registry_table)
+        predictions = open_predictions(spark, folder, prediction_table)
+        finished = finished_runs(spark, data_dir).where(week_start("finished_at") == week)
+        settings, reports = read_table(spark, data_dir, "model_settings"), load_folder(folder)
+
+        def register() -> int:
+            registry.start_from(read_table(spark, data_dir, "model_registry"))
+            added = publish.register_runs(finished.runs, settings, MODEL_ROOT, registry, reports)
+            return added.rows
+
+        def store() -> int:
+            predictions.start_from(read_table(spark, data_dir, "stored_predictions"))
+            return publish.store_runs(finished, predictions, reports).rows
+
+        figures = concurrently(spark, finished.runs.count, register, store)
+        figures += concurrently(spark, registry.read().count, predictions.read().count)
+        named = dict(zip(_LOAD_FIGURES, figures))
+        report_counts(spark, f"{reports}/counts.json", f"the load of {week}", named)
+        return week, *figures
+
+    runs = read_table(spark, data_dir, "training_runs")
+    weeks = sorted(runs.agg(F.collect_set(week_start("finished_at"))).first()[0])
+    columns = ", ".join(["week_start date", *(f"{name} bigint" for name in _LOAD_FIGURES)])
+    return spark.createDataFrame([load(week) for week in weeks], columns)

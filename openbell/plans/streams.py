@@ -7,7 +7,6 @@ Each takes in the files that have arrived, stops, and returns its table. Called
 from pyspark.sql import DataFrame, SparkSession
 
 from openbell.jobs.monitoring import fix_baseline
-from openbell.plans.inputs import folder_and_grain
 from openbell.session import freeze
 from openbell.sources.files import output_folder, write_once
 from openbell.sources.readers import read_table, stream_table
@@ -15,7 +14,7 @@ from openbell.sources.schemas import NUMERIC_PRICE_COLUMNS
 from openbell.streaming.inference import LinearInference
 from openbell.streaming.monitors import DriftAlerts, FeedQuality, ModelPerformance, VenueHistogram
 from openbell.streaming.prices import DailyBars, PriceUpsert
-from openbell.streaming.windows import append_to_folder, closed_days
+from openbell.streaming.windows import ClosingDays
 
 
 def stream_window_histogram(
@@ -23,28 +22,30 @@ def stream_window_histogram(
 ) -> DataFrame:
     """Count requests per day, model and venue, setting aside those logged over a day late."""
     requests = stream_table(spark, data_dir, "inference_log")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "inference_log")
-    return VenueHistogram(requests, folder, grain).catch_up()
+    folder = output_folder(spark, out_dir, "venue_histogram")
+    return VenueHistogram(requests, folder).catch_up()
 
 
 def stream_closed_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each day's requests per model and venue once, when a one-day watermark closes it."""
-    counts = closed_days(stream_table(spark, data_dir, "inference_log"), "venue")
-    return append_to_folder(counts, output_folder(spark, out_dir, "closed_days"))
+    """Count requests per day, model and venue until the day closes, and later ones apart."""
+    requests = stream_table(spark, data_dir, "inference_log")
+    return ClosingDays(requests, output_folder(spark, out_dir, "closing_days")).catch_up()
 
 
 def stream_drift_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Compare each day's features with a baseline that is fixed on the first start."""
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "inference_log")
+    folder = output_folder(spark, out_dir, "drift_alerts")
     prices = read_table(spark, data_dir, "daily_prices")
-    baseline = freeze(write_once(spark, f"{folder}/baseline", lambda: fix_baseline(prices)))
+    path = f"{folder}/baseline"
+    write_once(spark, path, lambda draft: fix_baseline(prices).write.parquet(draft))
+    baseline = freeze(spark.read.parquet(path))
     rules = read_table(spark, data_dir, "alert_rules")
     requests = stream_table(spark, data_dir, "inference_log")
-    return DriftAlerts(requests, baseline, rules, folder, grain).catch_up()
+    return DriftAlerts(requests, baseline, rules, folder).catch_up()
 
 
 def stream_data_quality(
@@ -52,8 +53,8 @@ def stream_data_quality(
 ) -> DataFrame:
     """Count the trade feed's repeated, incomplete and late rows, hour by hour."""
     ticks = stream_table(spark, data_dir, "price_ticks")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "price_ticks")
-    return FeedQuality(ticks, folder, grain).catch_up()
+    folder = output_folder(spark, out_dir, "feed_quality")
+    return FeedQuality(ticks, folder).catch_up()
 
 
 def stream_model_performance(
@@ -62,16 +63,16 @@ def stream_model_performance(
     """Keep each model version's daily error current as prices arrive and get corrected."""
     requests = stream_table(spark, data_dir, "inference_log")
     prices = stream_table(spark, data_dir, "daily_prices")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "daily_prices")
-    return ModelPerformance(requests, prices, folder, grain).catch_up()
+    folder = output_folder(spark, out_dir, "model_performance")
+    return ModelPerformance(requests, prices, folder).catch_up()
 
 
 def stream_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer each request exactly once with the deployed linear model."""
     requests = stream_table(spark, data_dir, "scoring_requests")
     weights = read_table(spark, data_dir, "model_weights")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "scoring_requests")
-    job = LinearInference(requests, weights, folder, grain)
+    folder = output_folder(spark, out_dir, "answers")
+    job = LinearInference(requests, weights, folder)
     return job.catch_up().select("request_id", "model_version", "status", "prediction")
 
 
@@ -80,8 +81,8 @@ def stream_daily_prices(
 ) -> DataFrame:
     """Keep daily open, high, low, close and volume current from the trade feed."""
     ticks = stream_table(spark, data_dir, "price_ticks")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "price_ticks")
-    bars = DailyBars(ticks, folder, grain).catch_up()
+    folder = output_folder(spark, out_dir, "daily_bars")
+    bars = DailyBars(ticks, folder).catch_up()
     return bars.drop("turnover", "n_ticks")
 
 
@@ -90,6 +91,6 @@ def stream_price_upsert(
 ) -> DataFrame:
     """Keep the training table current from new, late and corrected deliveries."""
     deliveries = stream_table(spark, data_dir, "daily_prices")
-    folder, grain = folder_and_grain(spark, data_dir, out_dir, "daily_prices")
-    table = PriceUpsert(deliveries, folder, grain).catch_up()
+    folder = output_folder(spark, out_dir, "current_prices")
+    table = PriceUpsert(deliveries, folder).catch_up()
     return table.select("symbol", "trade_date", "row_id", *NUMERIC_PRICE_COLUMNS, "venue")

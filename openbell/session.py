@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,11 @@ TUNING_DEFAULTS = {
 # On one machine, listing a table's partitions directly is faster than a job that lists them.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the values to go back to. Blocks in several threads may end in any order.
+_earlier_cleanup: dict[SparkSession, list[str]] = {}
+_cleanup_lock = Lock()
+
 
 def build_session(
     app_name: str = "openbell",
@@ -63,6 +69,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark remove a query's shuffle files as soon as the query is done."""
+    with _cleanup_lock:
+        _earlier_cleanup.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_cleanup[spark].pop())
+
+
 def freeze(summary: DataFrame) -> DataFrame:
     """Evaluate a summary now and hold it as a constant. Its size must not grow with the data."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

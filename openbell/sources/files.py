@@ -6,18 +6,19 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.session import task_count
+from openbell.session import early_shuffle_cleanup
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DRAFT = ".draft"
 
 
 def unique_name(label: str) -> str:
@@ -25,11 +26,21 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def time_stamp() -> str:
+    """The present moment as a name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """The folder that the caller named, or else a new one in the cluster's shared folder."""
     return str(out_dir) if out_dir else f"{_shared_folder(spark)}/{unique_name(label)}"
 
 
+def load_folder(folder: str) -> str:
+    """A new subfolder for the reports and copies of one start of a recurring job."""
+    return f"{folder}/loads/{time_stamp()}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -47,18 +58,28 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+class OwnFolder:
+    """A folder under a new, random name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = unique_name(prefix)
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with its content, if it is there."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -89,9 +110,11 @@ def write_document(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def write_artifact(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_artifact(
+    rows: DataFrame, path: str, compression: str | None = None, **options: str
+) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read back, with their lineage cut."""
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -110,9 +133,13 @@ def report_counts(spark: SparkSession, path: str, what: str, counts: Mapping[str
     write_document(spark, path, text)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, where they outlive any executor."""
-    return write_artifact(rows, output_folder(rows.sparkSession, None, "materialized"))
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once, into the shared folder. They last as long as the application."""
+    folder = OwnFolder(rows.sparkSession, f"{_shared_folder(rows.sparkSession)}/materialized")
+    try:
+        return write_artifact(rows, folder.path, **options)
+    finally:
+        folder.remove_at_exit()
 
 
 @contextmanager
@@ -122,38 +149,37 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     Within the block each step's shuffle files go as soon as the step is done, so the job needs
     the disk of its largest step and not that of all. Its result must be materialized or collected.
     """
-    folder = output_folder(spark, None, "scratch")
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/scratch")
     try:
-        yield lambda rows: write_artifact(rows, f"{folder}/{unique_name('step')}")
+        with early_shuffle_cleanup(spark):
+            yield lambda rows: write_artifact(rows, f"{folder.path}/{unique_name('step')}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        folder.remove()
 
 
-def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The small table that an earlier start left at a path, or else compute and write it now.
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Have `write` fill a folder, unless an earlier start has done so, and return its path.
 
-    It is written as a single file, which is either there in full or not at all.
+    The folder gets its name only when it is complete, so it is there in full or not at all.
     """
-    if not any(name.endswith(".parquet") for name in list_names(spark, path)):
-        compute().coalesce(1).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        draft = OwnFolder(spark, path + _DRAFT)
+        try:
+            write(draft.path)
+            if not file_system.rename(_locate(spark, draft.path)[1], location):
+                raise OSError(f"could not rename {draft.path} to {path}")
+        finally:
+            draft.remove()
+    return path
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The paths that `write_once` has completed in a folder, in order of their names."""
+    return [f"{parent}/{name}" for name in list_names(spark, parent) if _DRAFT not in name]
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Count rows while the next action runs; afterwards the observation holds 'rows'."""
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("rows")), observation
-
-
-def cluster_for_write(rows: DataFrame, partition: str) -> DataFrame:
-    """Arrange rows so that a write into many partitions makes few files and has no straggler.
-
-    Ranges give every task the same number of rows, dividing a large partition among several.
-    Ranging over a hash gives every task a like number of the small partitions too.
-    """
-    tasks = task_count(rows.sparkSession)
-    return rows.repartitionByRange(tasks, F.xxhash64(partition), F.spark_partition_id())

@@ -1,112 +1,111 @@
-"""Parquet folders that are partitioned by calendar period and changed one period at a time."""
+"""Parquet folders that are partitioned by day and changed one day at a time."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from openbell.session import cached
-from openbell.sources.files import list_names, make_folder, size_in_bytes
+from openbell.sources.files import (
+    OwnFolder,
+    exists,
+    finished_folders,
+    list_names,
+    time_stamp,
+    write_document,
+    write_once,
+)
 
 # In the precedence of an upsert, this name stands for "a new row beats a stored one".
 INCOMING = "_incoming"
 
-# Above this size, a few years of daily partitions still have files of several megabytes.
-DAILY_ABOVE_BYTES = 4 * 2**30
+_TAKEN_OVER = "_TAKEN_OVER"
 
 
-@dataclass(frozen=True)
-class Period:
-    """The 'day', 'week' or 'month' of a date or timestamp column."""
+def day_column(schema: StructType, time: str) -> str:
+    """The column that a table is partitioned by: a date itself, or the day of a timestamp."""
+    return time if schema[time].dataType == DateType() else f"{time}_day"
 
-    column: str
-    grain: str = "day"
 
-    def start(self) -> Column:
-        """The first day of a row's period."""
-        day = F.to_date(self.column)
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+class DailyTable:
+    """A table whose readers, and whose one writer, touch only the days that they need."""
 
-    def partition_column(self, schema: StructType) -> str:
-        """A date column partitions by day itself; anything else needs a column of its own."""
-        is_day = self.grain == "day" and schema[self.column].dataType == DateType()
-        return self.column if is_day else f"{self.column}_{self.grain}"
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        self.spark, self.path, self.schema, self.time = spark, path, schema, time
+        self.partition = day_column(schema, time)
+        self._staging = f"{path}/_staged"
 
-    def covered_by(self, rows: DataFrame) -> set[date]:
-        """The periods in which rows lie. The calendar bounds their number."""
-        return set(rows.agg(F.collect_set(self.start())).first()[0])
-
-
-def choose_grain(spark: SparkSession, source: str, folder: str) -> str:
-    """How to partition a folder's tables: by 'day', or by 'month' if their source is small.
-
-    Days keep each change small; months spare a small table a mass of tiny files. The first choice
-    is noted in the folder and holds from then on, however the source grows.
-    """
-    noted = [name for name in list_names(spark, folder) if name.startswith("_by_")]
-    if noted:
-        return noted[0].removeprefix("_by_")
-    grain = "day" if size_in_bytes(spark, source) > DAILY_ABOVE_BYTES else "month"
-    make_folder(spark, f"{folder}/_by_{grain}")
-    return grain
-
-
-class PeriodTable:
-    """A table of which readers and writers touch only the periods that they need."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Period):
-        self.spark, self.path, self.schema, self.period = spark, path, schema, period
-        self.partition = period.partition_column(schema)
-
-    def periods(self) -> set[date]:
-        """The periods that have been written."""
+    def days(self) -> set[date]:
+        """The days that have been written."""
         found = [name.split("=") for name in list_names(self.spark, self.path) if "=" in name]
         if any(column != self.partition for column, _ in found):
             raise ValueError(f"{self.path} is not partitioned by {self.partition}")
-        return {date.fromisoformat(start) for _, start in found}
+        return {date.fromisoformat(day) for _, day in found}
 
-    def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """The rows of some periods, or of all. Folders of other periods are not even listed."""
-        chosen = self.periods() if periods is None else self.periods() & set(periods)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of some days, or of all. Folders of other days are not even listed."""
+        chosen = self.days() if days is None else self.days() & set(days)
         if not chosen:
             return no_rows(self.spark, self.schema)
-        extra = [] if self.partition in self.schema.names else [self.partition]
-        stored = StructType([*self.schema, *(StructField(name, DateType()) for name in extra)])
-        folders = [f"{self.path}/{self.partition}={start}" for start in sorted(chosen)]
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._reader().parquet(*map(self._folder, sorted(chosen))).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the periods in which the rows lie, and keep all others."""
-        overwrite_partitions(self._by_partition(rows), self.path, self.partition)
+        """Replace the days on which the rows lie, and keep all others.
+
+        After a failure this must be repeated, so the rows must not come from the table itself.
+        """
+        overwrite_partitions(self._by_day(rows), self.path, self.partition)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = (INCOMING,)
     ) -> set[date]:
-        """Merge rows in by key, rewriting only their periods, and return those periods.
+        """Merge rows in by key, rewriting only their days, and return those days.
 
         Per key the row that is greatest in `precedence` wins whole; null is lowest. The keys must
-        determine the period.
+        determine the day. No stored row is lost, wherever the application may die.
         """
+        self.finish_interrupted()
         incoming = changes.select(*self.schema.names).withColumn(INCOMING, F.lit(True))
-        if not self.periods():
+        if not self.days():
             self.replace(greatest_per_key(incoming, keys, precedence))
-            return self.periods()
+            return self.days()
         with cached(incoming):
-            touched = self.period.covered_by(incoming)
+            touched = set(incoming.agg(F.collect_set(F.to_date(self.time))).first()[0])
             if touched:
                 stored = self.read(touched).withColumn(INCOMING, F.lit(False))
-                self.replace(greatest_per_key(stored.unionByName(incoming), keys, precedence))
+                self._rewrite(greatest_per_key(stored.unionByName(incoming), keys, precedence))
         return touched
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small period into one file and splits a large one among tasks."""
-        undated = F.raise_error(f"rows of {self.path} need a {self.period.column}")
-        start = F.coalesce(self.period.start(), undated)
-        dated = rows.select(*self.schema.names).withColumn(self.partition, start)
+    def finish_interrupted(self) -> None:
+        """Complete any rewrite whose rows were staged but not all put in place."""
+        for staged in finished_folders(self.spark, self._staging):
+            if not exists(self.spark, f"{staged}/{_TAKEN_OVER}"):
+                self._take_over(staged)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace days by rows that come from them, and that are therefore first put aside."""
+        staged = OwnFolder(self.spark, f"{self._staging}/{time_stamp()}")
+        write_once(self.spark, staged.path, rows.select(*self.schema.names).write.parquet)
+        self._take_over(staged.path)
+        staged.remove()
+
+    def _take_over(self, staged: str) -> None:
+        self.replace(self.spark.read.schema(self.schema).parquet(staged))
+        write_document(self.spark, f"{staged}/{_TAKEN_OVER}", "")
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.partition}={day}"
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).option("basePath", self.path)
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small day into one file and splits a large one among tasks."""
+        undated = F.raise_error(f"rows of {self.path} need a {self.time}")
+        day = F.coalesce(F.to_date(self.time), undated)
+        dated = rows.select(*self.schema.names).withColumn(self.partition, day)
         return dated.hint("rebalance", self.partition)
 
 

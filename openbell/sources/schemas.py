@@ -101,6 +101,7 @@ MODEL_WEIGHTS = layout(
     dict(model_name=TEXT, model_version=TEXT, tensor=TEXT, row_no=INT, col_no=INT, weight=DOUBLE),
     {},
 )
+SAVED_WEIGHTS = layout(dict(run_id=BIGINT, tensor=TEXT, row_no=INT, weights=ArrayType(DOUBLE)), {})
 ALERT_RULES = layout(
     dict(rule_id=BIGINT, metric=TEXT, severity=TEXT), dict(feature=TEXT, threshold=DOUBLE)
 )
@@ -117,6 +118,7 @@ TABLES = {
     "model_registry": MODEL_REGISTRY,
     "model_settings": MODEL_SETTINGS,
     "model_weights": MODEL_WEIGHTS,
+    "saved_weights": SAVED_WEIGHTS,
     "alert_rules": ALERT_RULES,
 }
 

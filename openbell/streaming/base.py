@@ -2,18 +2,20 @@
 
 Rows may be repeated or arrive any time late, and must still count exactly once. A watermark would
 drop them, and without one Spark's state would grow for ever. So the jobs keep their state in
-journals, of which a micro-batch reads only the periods that it touches. Every write replaces whole
+journals, of which a micro-batch reads only the days that it touches. Every write replaces whole
 partitions from journalled input, so replaying a micro-batch after a failure repairs whatever the
 failure left behind.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from openbell.session import cached, concurrently
-from openbell.sources.partitioned import Period, PeriodTable, no_rows
+from openbell.sources.partitioned import DailyTable, no_rows
 from openbell.streaming.journal import Journal
 
 
@@ -23,17 +25,19 @@ def trigger(every: str | None) -> dict:
 
 
 class StreamJob(ABC):
-    """A stream, and a folder with its checkpoint and tables. Started again there, it resumes.
+    """A stream, and a folder with its checkpoint and tables. Started again there, it resumes."""
 
-    `grain` is the period by which all its tables are partitioned.
-    """
+    def __init__(self, source: DataFrame, folder: str):
+        self.source, self.folder, self.spark = source, folder, source.sparkSession
+        self.journals: list[Journal] = []
 
-    def __init__(self, source: DataFrame, folder: str, grain: str):
-        self.source, self.folder, self.grain = source, folder, grain
-        self.spark = source.sparkSession
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Compact the journals where that is due, and take in one micro-batch."""
+        concurrently(self.spark, *(partial(each.compact, batch_id) for each in self.journals))
+        self.take_in(batch, batch_id)
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Taking it in again must leave the same tables."""
 
     @abstractmethod
@@ -50,18 +54,20 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def _journal(self, name: str, like: DataFrame, time: str) -> Journal:
-        return Journal(self.spark, f"{self.folder}/{name}", like.schema, Period(time, self.grain))
+    def _journal(
+        self, name: str, like: DataFrame, time: str, merge: Callable | None = None
+    ) -> Journal:
+        self.journals.append(Journal(self.spark, f"{self.folder}/{name}", like.schema, time, merge))
+        return self.journals[-1]
 
-    def _table(self, like: DataFrame, time: str) -> PeriodTable:
-        period = Period(time, self.grain)
-        return PeriodTable(self.spark, f"{self.folder}/table", like.schema, period)
+    def _table(self, like: DataFrame, time: str) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/table", like.schema, time)
 
 
 class IncrementalSummary(StreamJob):
     """Keeps an aggregate of distinct rows current.
 
-    Each micro-batch is reduced to partial results, and the periods that those touch are combined
+    Each micro-batch is reduced to partial results, and the days that those touch are combined
     anew from the partial results of all micro-batches. No input row is aggregated twice.
 
     Attributes:
@@ -74,32 +80,36 @@ class IncrementalSummary(StreamJob):
     row_time: str
     result_time: str
 
-    def __init__(self, source: DataFrame, folder: str, grain: str):
-        super().__init__(source, folder, grain)
+    def __init__(self, source: DataFrame, folder: str):
+        super().__init__(source, folder)
         nothing = no_rows(self.spark, source.schema)
         parts = self.summarise(nothing, nothing)
         ids = nothing.select(self.id_column, self.row_time)
         self.seen = self._journal("seen", ids, self.row_time)
-        self.parts = self._journal("parts", parts, self.result_time)
-        self.table = self._table(self.combine(parts), self.result_time)
+        self.parts = self._journal("parts", parts, self.result_time, self.merge)
+        self.table = self._table(self.finish(self.merge(parts)), self.result_time)
 
     @abstractmethod
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         """Partial results of a micro-batch, given its new distinct rows and all of its rows."""
 
     @abstractmethod
-    def combine(self, parts: DataFrame) -> DataFrame:
-        """Final results from the partial results of whole periods."""
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """The partial results of several micro-batches as those of one."""
+
+    def finish(self, merged: DataFrame) -> DataFrame:
+        """Final results from the merged partial results of whole days; by default just those."""
+        return merged
 
     def set_aside(self, fresh: DataFrame, batch_id: int) -> None:
         """Keep new rows that the summary leaves out. By default there are none."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.seen.unseen(batch, self.id_column, batch_id)) as fresh:
             touched = self.parts.record(self.summarise(fresh, batch), batch_id)
             concurrently(
                 self.spark,
-                lambda: self.table.replace(self.combine(self.parts.read(touched))),
+                lambda: self.table.replace(self.finish(self.merge(self.parts.read(touched)))),
                 lambda: self.seen.record(fresh, batch_id),
                 lambda: self.set_aside(fresh, batch_id),
             )

@@ -11,13 +11,13 @@ from openbell.streaming.journal import BATCH_ID
 class LinearInference(StreamJob):
     """Appends one answer per request. The answers are also the record of what has been seen."""
 
-    def __init__(self, requests: DataFrame, weights: DataFrame, folder: str, grain: str = "day"):
-        super().__init__(requests.select("request_time", *REQUEST_COLUMNS), folder, grain)
+    def __init__(self, requests: DataFrame, weights: DataFrame, folder: str):
+        super().__init__(requests.select("request_time", *REQUEST_COLUMNS), folder)
         self.weights = weights
         like = answer_with_linear(no_rows(self.spark, self.source.schema), weights)
         self.answers = self._journal("table", like, "request_time")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.answers.unseen(batch, "request_id", batch_id)
         self.answers.record(answer_with_linear(fresh, self.weights), batch_id)
 

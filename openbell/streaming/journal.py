@@ -1,44 +1,83 @@
-"""What a stream job remembers, kept as Parquet by period and micro-batch."""
+"""What a stream job remembers, kept as Parquet by day and micro-batch."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from openbell.sources.partitioned import Period, PeriodTable, overwrite_partitions
+from openbell.sources.files import list_names
+from openbell.sources.partitioned import DailyTable, overwrite_partitions
 
 BATCH_ID = "batch_id"
+BATCHES_PER_DAY = 8
 
+_BATCH_FOLDER = "batch"
 
-class Journal(PeriodTable):
-    """An append-only table in which a replayed micro-batch replaces its own earlier rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Period):
+class Journal(DailyTable):
+    """An append-only table in which a replayed micro-batch replaces its own earlier rows.
+
+    A day's folder holds its compacted rows, and a subfolder for each later micro-batch. `merge`
+    turns rows of several micro-batches into fewer that mean the same.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         stamped = StructType([*schema, StructField(BATCH_ID, LongType())])
-        super().__init__(spark, path, stamped, period)
+        super().__init__(spark, path, stamped, time)
+        self.partition, self._merge = f"{time}_day", merge
+        self._grown = self.days()
 
     def record(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Keep a micro-batch's rows, and return the periods in which they lie."""
-        stamped = self._by_partition(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        """Keep a micro-batch's rows, and return the days on which they lie."""
+        stamped = self._by_day(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
         observation = Observation()
-        observed = stamped.observe(observation, F.collect_set(self.partition).alias("periods"))
-        overwrite_partitions(observed, self.path, self.partition, BATCH_ID)
-        return set(observation.get["periods"])
+        observed = stamped.observe(observation, F.collect_set(self.partition).alias("days"))
+        filed = observed.withColumn(_BATCH_FOLDER, F.lit(batch_id))
+        overwrite_partitions(filed, self.path, self.partition, _BATCH_FOLDER)
+        self._grown.update(observation.get["days"])
+        return set(observation.get["days"])
+
+    def compact(self, next_batch_id: int) -> None:
+        """Before a micro-batch, fold the earlier ones of each day that has BATCHES_PER_DAY.
+
+        Those will never be replayed. Rows that a failed attempt at the next one left are dropped.
+        """
+        self.finish_interrupted()
+        crowded = [day for day in self._grown if self._n_batches(day) >= BATCHES_PER_DAY]
+        if crowded:
+            settled = self.read(crowded).where(F.col(BATCH_ID) < next_batch_id).drop(BATCH_ID)
+            merged = self._merge(settled) if self._merge else settled
+            self._rewrite(merged.withColumn(BATCH_ID, F.lit(next_batch_id - 1).cast("long")))
+        self._grown.clear()
 
     def unseen(self, rows: DataFrame, id_column: str, batch_id: int) -> DataFrame:
         """Each row once, without those whose id an earlier micro-batch recorded.
 
-        Copies agree in every column, so only the rows' own periods are searched, and in them only
+        Copies agree in every column, so only the rows' own days are searched, and in them only
         the files whose range of ids overlaps that of the rows.
         """
         distinct = rows.distinct()
-        if not self.periods():
+        if not self.days():
             return distinct
-        periods, lowest, highest = rows.agg(
-            F.collect_set(self.period.start()), F.min(id_column), F.max(id_column)
+        days, lowest, highest = rows.agg(
+            F.collect_set(F.to_date(self.time)), F.min(id_column), F.max(id_column)
         ).first()
-        earlier = self.read(periods).where(
+        earlier = self.read(days).where(
             (F.col(BATCH_ID) < batch_id) & F.col(id_column).between(lowest, highest)
         )
         return distinct.join(earlier.select(id_column), id_column, "left_anti")
+
+    def _n_batches(self, day: date) -> int:
+        return sum("=" in name for name in list_names(self.spark, self._folder(day)))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True)

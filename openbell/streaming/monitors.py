@@ -1,5 +1,7 @@
 """Continuous monitoring of requests, the trade feed and model errors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,12 @@ from openbell.functions.dates import hour_start, is_late
 from openbell.functions.numeric import finite
 from openbell.operators.alerts import with_alert_count
 from openbell.operators.drift import bins
-from openbell.operators.performance import REQUEST_COLUMNS, live_error, prediction_moments
+from openbell.operators.performance import (
+    REQUEST_COLUMNS,
+    live_error,
+    merge_moments,
+    prediction_moments,
+)
 from openbell.operators.preparation import current_rows
 from openbell.session import cached, concurrently
 from openbell.sources.partitioned import no_rows
@@ -22,9 +29,9 @@ class VenueHistogram(IncrementalSummary):
     row_time = "logged_at"
     result_time = "request_day"
 
-    def __init__(self, inference_log: DataFrame, folder: str, grain: str = "day"):
+    def __init__(self, inference_log: DataFrame, folder: str):
         columns = ["request_id", "request_time", "logged_at", "model_name", "venue"]
-        super().__init__(inference_log.select(*columns), folder, grain)
+        super().__init__(inference_log.select(*columns), folder)
         self.late = self._journal("late", self.source, self.row_time)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -32,10 +39,12 @@ class VenueHistogram(IncrementalSummary):
         day = F.to_date("request_time").alias("request_day")
         return timely.groupBy(day, "model_name", "venue").agg(F.count("*").alias("n"))
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        counts = parts.groupBy("request_day", "model_name", "venue").agg(F.sum("n").alias("n"))
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("request_day", "model_name", "venue").agg(F.sum("n").alias("n"))
+
+    def finish(self, merged: DataFrame) -> DataFrame:
         all_venues = F.sum("n").over(Window.partitionBy("request_day", "model_name"))
-        return counts.withColumn("share", F.col("n") / all_venues)
+        return merged.withColumn("share", F.col("n") / all_venues)
 
     def set_aside(self, fresh: DataFrame, batch_id: int) -> None:
         self.late.record(fresh.where(is_late("request_time", "logged_at")), batch_id)
@@ -49,25 +58,23 @@ class DriftAlerts(IncrementalSummary):
     result_time = "request_day"
 
     def __init__(
-        self,
-        inference_log: DataFrame,
-        baseline: DataFrame,
-        rules: DataFrame,
-        folder: str,
-        grain: str = "day",
+        self, inference_log: DataFrame, baseline: DataFrame, rules: DataFrame, folder: str
     ):
         """`baseline` must be the same on every start, because earlier counts use its bins."""
         self.baseline, self.rules = baseline, rules
         self.features = bins.features_of(baseline)
         columns = ["request_id", "request_time", "logged_at", *self.features]
-        super().__init__(inference_log.select(*columns), folder, grain)
+        super().__init__(inference_log.select(*columns), folder)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         day = F.to_date("request_time").alias("request_day")
         return bins.histograms(fresh, self.baseline, day)
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        days = bins.merge_histograms(parts, "request_day").where(F.col("n") > 0)
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return bins.merge_histograms(parts, "request_day")
+
+    def finish(self, merged: DataFrame) -> DataFrame:
+        days = merged.where(F.col("n") > 0)
         figures = bins.with_drift(days, self.baseline).select("feature", "request_day", "n", "psi")
         return with_alert_count(figures, self.rules, self.features, {"psi": F.col("psi")})
 
@@ -79,7 +86,7 @@ class FeedQuality(IncrementalSummary):
     row_time = "received_at"
     result_time = "hour_start"
 
-    def __init__(self, ticks: DataFrame, folder: str, grain: str = "day"):
+    def __init__(self, ticks: DataFrame, folder: str):
         faults = {
             "n_no_key": F.isnull("symbol") | F.isnull("tick_time"),
             "n_no_price": finite("price").isNull(),
@@ -88,7 +95,7 @@ class FeedQuality(IncrementalSummary):
         }
         self.faults = list(faults)
         judged = ticks.withColumns(faults).select("tick_id", "received_at", *faults)
-        super().__init__(judged, folder, grain)
+        super().__init__(judged, folder)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         arrivals = delivered.select("received_at", F.lit(True).alias("n_rows"))
@@ -96,7 +103,7 @@ class FeedQuality(IncrementalSummary):
         counts = (F.count_if(name).alias(name) for name in ("n_rows", "n_ticks", *self.faults))
         return both.groupBy(hour_start("received_at").alias("hour_start")).agg(*counts)
 
-    def combine(self, parts: DataFrame) -> DataFrame:
+    def merge(self, parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_rows", "n_ticks", *self.faults))
         return parts.groupBy("hour_start").agg(*sums)
 
@@ -105,25 +112,24 @@ class ModelPerformance(StreamJob):
     """Each model version's error per target date, revised as actual prices arrive or change.
 
     A stream-stream join could not take back a match when a price is corrected. Both streams feed
-    one query instead, which journals them and scores the periods that either has touched.
+    one query instead, which journals them and scores the days that either has touched.
     """
 
-    def __init__(
-        self, inference_log: DataFrame, prices: DataFrame, folder: str, grain: str = "day"
-    ):
+    def __init__(self, inference_log: DataFrame, prices: DataFrame, folder: str):
         requests = inference_log.select("request_id", *REQUEST_COLUMNS).dropna(subset="target_date")
         actuals = prices.select(*DAILY_OPENS.place, "row_id", "open_price")
-        super().__init__(requests.unionByName(actuals, allowMissingColumns=True), folder, grain)
+        super().__init__(requests.unionByName(actuals, allowMissingColumns=True), folder)
         self._request_columns, self._price_columns = requests.columns, actuals.columns
 
         nothing = no_rows(self.spark, self.source.schema)
         ids, moments = requests.select("request_id", "target_date"), prediction_moments(nothing)
         self.seen = self._journal("seen", ids, "target_date")
-        self.moments = self._journal("moments", moments, "target_date")
-        self.prices = self._journal("prices", actuals, "trade_date")
+        self.moments = self._journal("moments", moments, "target_date", merge_moments)
+        current = partial(current_rows, spec=DAILY_OPENS)
+        self.prices = self._journal("prices", actuals, "trade_date", current)
         self.table = self._table(live_error(moments, nothing, "target_date"), "target_date")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         def take_requests() -> set:
             requests = batch.where(F.isnotnull("request_id")).select(*self._request_columns)
             with cached(self.seen.unseen(requests, "request_id", batch_id)) as fresh:
@@ -136,7 +142,7 @@ class ModelPerformance(StreamJob):
             return self.prices.record(current_rows(prices, DAILY_OPENS), batch_id)
 
         asked, priced = concurrently(self.spark, take_requests, take_prices)
-        touched = asked | (priced & self.moments.periods())
+        touched = asked | (priced & self.moments.days())
         actuals = current_rows(self.prices.read(touched), DAILY_OPENS)
         self.table.replace(live_error(self.moments.read(touched), actuals, "target_date"))
 

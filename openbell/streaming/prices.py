@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from openbell.operators.bars import TICK_COLUMNS, finish_bars, merge_bars, partial_bars
-from openbell.operators.preparation import current_rows, has_place
+from openbell.operators.preparation import has_place
 from openbell.session import concurrently
 from openbell.sources.schemas import DAILY_OPENS
 from openbell.streaming.base import IncrementalSummary, StreamJob
@@ -16,33 +16,41 @@ class DailyBars(IncrementalSummary):
     row_time = "tick_time"
     result_time = "trade_date"
 
-    def __init__(self, ticks: DataFrame, folder: str, grain: str = "day"):
+    def __init__(self, ticks: DataFrame, folder: str):
         placed = ticks.select(*TICK_COLUMNS).dropna(subset=["symbol", "tick_time"])
-        super().__init__(placed, folder, grain)
+        super().__init__(placed, folder)
 
     def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
         return partial_bars(fresh)
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return finish_bars(merge_bars(parts))
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return merge_bars(parts)
+
+    def finish(self, merged: DataFrame) -> DataFrame:
+        return finish_bars(merged)
 
 
 class PriceUpsert(StreamJob):
-    """The highest delivery per symbol and date. Rows that lack either go to `rejected`."""
+    """The highest delivery per symbol and date. Rows that lack either go to `rejected`.
+
+    A micro-batch is merged into the current rows of its days; superseded deliveries are not kept.
+    """
 
-    def __init__(self, deliveries: DataFrame, folder: str, grain: str = "day"):
-        super().__init__(deliveries, folder, grain)
-        self.accepted = self._journal("accepted", deliveries, "trade_date")
+    def __init__(self, deliveries: DataFrame, folder: str):
+        super().__init__(deliveries, folder)
         self.rejected = self._journal("rejected", deliveries, "loaded_at")
         self.table = self._table(deliveries, "trade_date")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
         def upsert() -> None:
-            touched = self.accepted.record(batch.where(has_place(DAILY_OPENS)), batch_id)
-            self.table.replace(current_rows(self.accepted.read(touched), DAILY_OPENS))
+            placed = batch.where(has_place(DAILY_OPENS))
+            self.table.upsert(placed, DAILY_OPENS.place, precedence=["row_id"])
+
+        def set_aside() -> None:
+            keyless = batch.where(~has_place(DAILY_OPENS))
+            self.rejected.record(self.rejected.unseen(keyless, "row_id", batch_id), batch_id)
 
-        keyless = batch.where(~has_place(DAILY_OPENS))
-        concurrently(self.spark, upsert, lambda: self.rejected.record(keyless, batch_id))
+        concurrently(self.spark, upsert, set_aside)
 
     def result(self) -> DataFrame:
         return self.table.read()

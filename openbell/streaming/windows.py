@@ -1,32 +1,56 @@
-"""Counts over event-time windows with a watermark: the light alternative to the exact jobs.
+"""Daily counts that close: a day's figure stops changing once the log has moved far enough on.
 
-Spark keeps state only for open windows and writes each window once, when the watermark has passed
-it. The price is that rows which arrive after that are dropped, and the newest windows are absent.
+Spark's own watermark would decide by micro-batch which rows are too late, and drop those without
+a trace. Here a row's own logging time decides, so the outcome is the same however the log is cut
+into files and batches, and every request is either counted or set aside.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.functions.dates import LATE_AFTER_HOURS, from_utc, in_utc
-from openbell.streaming.base import trigger
-
-
-def closed_days(inference_log: DataFrame, feature: str, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Distinct requests per day, model and value of a feature, waiting `hours` for late ones."""
-    timed = inference_log.withColumn("asked_at", from_utc("request_time"))
-    # Unlike dropDuplicates, an aggregate merges a request's copies before the shuffle.
-    requests = (
-        timed.withWatermark("asked_at", f"{hours} hours")
-        .groupBy(F.window("asked_at", "1 day"), "model_name", feature, "request_id")
-        .count()
-    )
-    counts = requests.groupBy("window", "model_name", feature).agg(F.count("*").alias("n"))
-    day = F.to_date(in_utc("window.start")).alias("request_day")
-    return counts.select(day, "model_name", feature, "n")
-
-
-def append_to_folder(rows: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Write a stream to Parquet exactly once until it ends, and return what has been written."""
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(**trigger(every)).start(f"{folder}/table", "parquet").awaitTermination()
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+from openbell.functions.dates import LATE_AFTER_HOURS
+from openbell.streaming.base import IncrementalSummary
+
+_GROUP = ("request_day", "model_name", "venue")
+
+
+class ClosingDays(IncrementalSummary):
+    """Requests per day, model and venue: `n` logged before the day closed, and `n_late` after.
+
+    A day closes `hours` after its end, and is `closed` once anything was logged from then on.
+    The late requests themselves are kept in `late`.
+    """
+
+    id_column = "request_id"
+    row_time = "logged_at"
+    result_time = "request_day"
+
+    def __init__(self, inference_log: DataFrame, folder: str, hours: int = LATE_AFTER_HOURS):
+        self.hours = hours
+        dated = inference_log.withColumn("request_day", F.to_date("request_time"))
+        super().__init__(dated.select("request_id", "logged_at", *_GROUP), folder)
+        self.late = self._journal("late", self.source, self.row_time)
+
+    def summarise(self, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
+        is_late = self._closed_at(F.col("logged_at"))
+        return fresh.groupBy(*_GROUP).agg(
+            F.count_if(~is_late).alias("n"),
+            F.count_if(is_late).alias("n_late"),
+            F.max("logged_at").alias("logged_at"),
+        )
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n", "n_late"))
+        return parts.groupBy(*_GROUP).agg(*sums, F.max("logged_at").alias("logged_at"))
+
+    def set_aside(self, fresh: DataFrame, batch_id: int) -> None:
+        self.late.record(fresh.where(self._closed_at(F.col("logged_at"))), batch_id)
+
+    def result(self) -> DataFrame:
+        counts = self.table.read()
+        closed = self._closed_at(counts.agg(F.max("logged_at")).scalar())
+        return counts.select(*_GROUP, "n", "n_late", closed.alias("closed"))
+
+    def _closed_at(self, time: Column) -> Column:
+        wait = F.make_dt_interval(days=F.lit(1), hours=F.lit(self.hours))
+        return time >= F.col("request_day").cast("timestamp_ntz") + wait

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
 from openbell.plans import sql
+from openbell.sources.files import unique_name
 from openbell.sources.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -26,6 +27,10 @@ def moment(seconds: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(seconds=seconds)
 
 
+def new_table_name(table: str) -> str:
+    return f"spark_catalog.{unique_name('test')}.{table}"
+
+
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     """Rows of a standard table. Columns that a row leaves out are null."""
     schema = pa.schema((field.name, to_arrow_type(field.dataType)) for field in TABLES[name])
@@ -52,6 +57,12 @@ def price_rows(opens: dict[str, Sequence[float | None]]) -> list[dict]:
     return [row | {"row_id": i} for i, row in enumerate(rows)]
 
 
+def record(run_id: int, symbol: str, model: str, rms: str, version: str = "v1") -> dict:
+    """A registry record with one metric. Higher runs are registered later."""
+    named = dict(run_id=run_id, symbol=symbol, model_name=model, model_version=version)
+    return named | dict(time_stamp=moment(run_id), metric_names=["rms"], metric_values=[rms])
+
+
 def query(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Run a statement in DuckDB over a data folder; return the column names and the rows."""
     with duckdb.connect() as connection:

@@ -46,6 +46,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "training_runs": _training_runs(draw),
         "model_settings": _model_settings(),
         "model_weights": _model_weights(draw),
+        "saved_weights": [],
         "alert_rules": _alert_rules(),
     }
 

@@ -23,13 +23,23 @@ def test_repeating_a_build_replaces_it_and_no_other(spark, tmp_path):
     assert {row.open_price for row in store.features("01", day(8), day(9)).collect()} == {8, 9}
 
 
-def test_a_correction_rewrites_only_the_periods_that_it_reaches(spark, tmp_path):
+def test_an_empty_rebuild_empties_the_build_and_a_failed_one_keeps_it(spark, tmp_path):
+    store, good = FeatureBuilds(spark, str(tmp_path)), prices(spark, price_rows({"A": [2, 4, 3]}))
+    store.build(good, "a/b c")
+    with pytest.raises(Exception, match="made-up"):
+        store.build(good.where(F.isnull(F.assert_true(F.col("row_id") < 2, "made-up"))), "a/b c")
+    assert store.features("a/b c").count() == 3
+    store.build(prices(spark, price_rows({"A": [None] * 3})), "a/b c")
+    assert store.features("a/b c").collect() == store.ranges("a/b c").collect() == []
+
+
+def test_a_correction_rewrites_only_the_days_that_it_reaches(spark, tmp_path):
     rows = price_rows({"A": range(150), "B": range(150)})
-    store = LiveFeatures(spark, str(tmp_path), "month")
+    store = LiveFeatures(spark, str(tmp_path))
     store.build(prices(spark, rows))
     correction = prices(spark, [rows[55] | {"row_id": 999, "open_price": 0.0}])
 
-    assert store.merge(correction) == {day(31), day(60)}
+    assert store.merge(correction) == set(map(day, range(55, 67)))
     files = sorted(tmp_path.rglob("*.parquet"))
     assert store.merge(correction) == store.merge(prices(spark, rows)) == set()
     assert sorted(tmp_path.rglob("*.parquet")) == files
@@ -41,7 +51,7 @@ def test_a_correction_rewrites_only_the_periods_that_it_reaches(spark, tmp_path)
 
 def test_merges_in_any_portions_end_as_one_build(spark, messy_dir, tmp_path):
     deliveries = read_table(spark, messy_dir, "daily_prices")
-    store = LiveFeatures(spark, str(tmp_path), "month")
+    store = LiveFeatures(spark, str(tmp_path))
     for portion in (2, 0, 1):
         store.merge(deliveries.where(F.col("row_id") % 3 == portion))
     _, expected = query(messy_dir, sql.statement("refresh_feature_store"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from openbell.cli import find_plans
 from openbell.operators.joins import salted_join
-from openbell.sources.files import cluster_for_write
 from tests.helpers import assert_same_rows
 
 
@@ -34,8 +33,8 @@ def test_plans(spark, data_dir, name):
     assert_survives(spark, find_plans()[name](spark, data_dir))
 
 
-def test_salting_and_clustering_by_partition(spark):
+def test_salting_by_partition_and_rebalancing(spark):
     facts = spark.range(40_000).repartition(8, "id").withColumn("key", F.col("id") % 3)
     lookup = spark.range(3).toDF("key")
     joined = salted_join(facts, lookup, ["key"], rows_per_task=500)
-    assert_survives(spark, cluster_for_write(joined, "key"))
+    assert_survives(spark, joined.hint("rebalance", "key"))

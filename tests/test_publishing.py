@@ -4,11 +4,12 @@ import math
 
 import pytest
 
+from openbell import cli
 from openbell.jobs import publish
 from openbell.plans import evaluation, publishing, sql
-from openbell.plans.inputs import MODEL_ROOT, finished_runs, new_table_name
+from openbell.plans.inputs import MODEL_ROOT, finished_runs
 from openbell.sources.readers import read_table
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, new_table_name, query
 
 SPELLINGS = {"NaN": "None", "Infinity": "inf", "-Infinity": "-inf"}
 
@@ -50,10 +51,11 @@ def test_registration_appends_to_a_copy_of_the_registry(spark, any_dir, tmp_path
 
     assert_same_rows(added.collect(), expected)
     assert_same_rows(spark.table(target).select(*added.columns).collect(), history + expected)
-    copy = spark.read.parquet(f"{tmp_path}/registered")
+    copy = spark.read.parquet(f"{tmp_path}/loads/*/registered")
     assert_same_rows(copy.select(*added.columns).collect(), expected)
-    assert list(tmp_path.glob("registered/*.gz.parquet"))
-    unreadable = {row.run_id for row in spark.read.parquet(f"{tmp_path}/unreadable_runs").collect()}
+    assert list(tmp_path.glob("loads/*/registered/*.gz.parquet"))
+    reported = spark.read.parquet(f"{tmp_path}/loads/*/unreadable_runs")
+    unreadable = {row.run_id for row in reported.collect()}
     assert unreadable == {run.run_id for run in runs if flat_metrics(run.metrics_json) is None}
 
 
@@ -64,8 +66,9 @@ def test_storing_reports_rejected_runs_and_keeps_the_history(spark, messy_dir, t
     history, rows = read_table(spark, messy_dir, "stored_predictions").collect(), added.collect()
 
     assert_same_rows(spark.table(target).select(*added.columns).collect(), history + rows)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/stored").collect(), rows)
-    rejected = {row.run_id for row in spark.read.parquet(f"{tmp_path}/rejected_runs").collect()}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/loads/*/stored").collect(), rows)
+    reported = spark.read.parquet(f"{tmp_path}/loads/*/rejected_runs")
+    rejected = {row.run_id for row in reported.collect()}
     assert rejected == set(range(25)) - {row.run_id for row in rows}
     assert f"loaded {len(rows)} rows" in caplog.text
     assert caplog.text.count("Row(run_id=") == 4
@@ -90,17 +93,44 @@ def test_publishing_finishes_from_any_part_that_was_written(spark, messy_dir, tm
     assert_same_rows(predictions.read().collect(), rows)
 
 
+def test_a_second_call_to_resume_publishing_writes_nothing(spark, messy_dir, tmp_path):
+    counts = publishing.resume_publishing(spark, messy_dir, str(tmp_path)).collect()
+    files = sorted(tmp_path.rglob("*.parquet"))
+    (schema,) = tmp_path.iterdir()
+    for table in ("model_registry", "predictions"):
+        spark.sql(f"DROP TABLE {schema.name}.{table}")
+    again = publishing.resume_publishing(spark, messy_dir, str(tmp_path))
+    assert_same_rows(again.collect(), counts)
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_every_start_appends_to_the_named_table_and_keeps_its_own_copy(spark, messy_dir, tmp_path):
+    target = new_table_name("predictions")
+    options = ["--data", messy_dir, "--out", str(tmp_path), "--target", target]
+    for _ in range(2):
+        cli.main(["run", "store_predictions", *options])
+    history = read_table(spark, messy_dir, "stored_predictions")
+    _, rows = query(messy_dir, sql.statement("store_predictions"))
+    found = spark.table(target).select(*history.columns).collect()
+    assert_same_rows(found, history.collect() + 2 * rows)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/loads/*/stored").collect(), 2 * rows)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "adf_test", *options])
+
+
 def test_merging_the_same_runs_again_changes_nothing(spark, messy_dir, tmp_path):
     merged = publishing.upsert_predictions(spark, messy_dir, str(tmp_path))
     before = merged.collect()
-    table = publish.LatestPredictions(spark, str(tmp_path), "month")
+    table = publish.LatestPredictions(spark, str(tmp_path))
     table.merge(finished_runs(spark, messy_dir).rows())
     assert_same_rows(table.read().select(*merged.columns).collect(), before)
 
 
 def test_evaluation_writes_one_metrics_object_per_run(spark, messy_dir, tmp_path):
     scores = evaluation.evaluate_runs(spark, messy_dir, str(tmp_path)).collect()
-    documents = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/metrics").collect()]
+    lines = spark.read.text(f"{tmp_path}/loads/*/metrics").collect()
+    documents = [json.loads(row.value) for row in lines]
+    assert_same_rows(evaluation.evaluate_runs(spark, messy_dir, str(tmp_path)).collect(), scores)
     by_run = {document.pop("run_id"): document for document in documents}
     assert len(by_run) == len(documents)
     assert_same_rows(

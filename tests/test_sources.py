@@ -1,13 +1,14 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from openbell.plans.inputs import new_table_name
+from openbell.sources import partitioned
 from openbell.sources.catalog import CatalogTable, split_table_name
-from openbell.sources.files import output_folder, write_artifact
-from openbell.sources.partitioned import Period, PeriodTable, choose_grain
+from openbell.sources.files import output_folder, scratch, write_artifact, write_once
+from openbell.sources.partitioned import DailyTable
 from openbell.sources.readers import read_source, read_table
 from openbell.sources.schemas import (
     DATE,
@@ -19,7 +20,7 @@ from openbell.sources.schemas import (
     enforce_required,
     layout,
 )
-from tests.helpers import assert_same_rows, day
+from tests.helpers import assert_same_rows, day, new_table_name
 
 SCHEMA = layout(dict(name=TEXT, day=DATE), dict(value=DOUBLE))
 OLD = [("a", day(0), 1.0), ("a", day(0), 1.0), ("b", day(40), None)]
@@ -71,6 +72,31 @@ def test_overwrite_also_empties_days_that_the_new_rows_lack(table, frame):
     assert_same_rows(table.read().collect(), NEW[1:] + OLD)
 
 
+def test_a_failed_swap_gives_the_old_table_its_name_back(spark, table, frame, monkeypatch):
+    rename, calls = CatalogTable._rename, []
+
+    def fail_the_second(*arguments):
+        calls.append(arguments)
+        if len(calls) == 2:
+            raise OSError("made-up catalog failure")
+        rename(*arguments)
+
+    monkeypatch.setattr(CatalogTable, "_rename", fail_the_second)
+    with pytest.raises(OSError, match="made-up"):
+        table.overwrite(frame(NEW))
+    assert_same_rows(table.read().collect(), OLD)
+    spark.sql(f"DROP TABLE {table.name}")
+    assert table.append_missing(frame(OLD)) == 0
+
+
+def test_only_the_newest_retired_tables_stay_in_the_catalog(spark, table, frame):
+    for value in (1.0, 2.0, 3.0):
+        table.overwrite(frame([("x", day(0), value)]))
+    schema = table.name.rpartition(".")[0]
+    names = sorted(listed.name for listed in spark.catalog.listTables(schema))
+    assert [spark.table(f"{schema}.{name}").first().value for name in names] == [3.0, 1.0, 2.0]
+
+
 def test_history_is_copied_into_an_empty_table_only(table, frame):
     table.start_from(frame(NEW))
     assert_same_rows(table.read().collect(), OLD)
@@ -103,26 +129,56 @@ def test_required_lists_may_hold_no_null(spark, messy_dir):
         enforce_required(holed, MODEL_REGISTRY, "registry").collect()
 
 
-def test_upsert_rewrites_only_the_periods_it_touches(spark, tmp_path, frame):
-    months = PeriodTable(spark, str(tmp_path), SCHEMA, Period("day", "month"))
-    months.upsert(frame(OLD), ["name", "day"])
-    february = sorted((tmp_path / "day_month=2024-02-01").iterdir())
-    assert months.upsert(frame(NEW), ["name", "day"]) == {day(0), day(60)}
-    assert sorted((tmp_path / "day_month=2024-02-01").iterdir()) == february
-    assert_same_rows(months.read().collect(), [*NEW, OLD[2]])
-    assert_same_rows(months.read([day(31), day(999)]).collect(), [OLD[2]])
+def test_upsert_rewrites_only_the_days_it_touches(spark, tmp_path, frame):
+    daily = DailyTable(spark, str(tmp_path), SCHEMA, "day")
+    daily.upsert(frame(OLD), ["name", "day"])
+    untouched = sorted((tmp_path / f"day={day(40)}").iterdir())
+    assert daily.upsert(frame(NEW), ["name", "day"]) == {day(0), day(70)}
+    assert sorted((tmp_path / f"day={day(40)}").iterdir()) == untouched
+    assert_same_rows(daily.read().collect(), [*NEW, OLD[2]])
+    assert_same_rows(daily.read([day(40), day(999)]).collect(), [OLD[2]])
+    assert not list(tmp_path.glob("_staged/*"))
 
+    (tmp_path / "month=2024-01-01").mkdir()
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        daily.read()
 
-def test_a_folder_keeps_the_grain_that_it_started_with(spark, tmp_path, frame, monkeypatch):
-    source, small, large = (str(tmp_path / name) for name in ("source", "small", "large"))
-    write_artifact(frame(OLD), source)
-    assert choose_grain(spark, source, small) == "month"
-    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", 10)
-    assert [choose_grain(spark, source, folder) for folder in (small, large)] == ["month", "day"]
 
-    PeriodTable(spark, small, SCHEMA, Period("day", "month")).replace(frame(OLD))
-    with pytest.raises(ValueError, match="not partitioned by day"):
-        PeriodTable(spark, small, SCHEMA, Period("day")).read()
+def test_an_upsert_that_dies_in_its_commit_loses_no_row(spark, tmp_path, frame, monkeypatch):
+    def die_with_a_day_removed(*_):
+        shutil.rmtree(tmp_path / f"day={day(0)}")
+        raise OSError("made-up failure between removing a day and moving its successor in")
+
+    daily, bystander = DailyTable(spark, str(tmp_path), SCHEMA, "day"), ("z", day(0), 9.0)
+    daily.upsert(frame([*OLD, bystander]), ["name", "day"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(partitioned, "overwrite_partitions", die_with_a_day_removed)
+        daily.upsert(frame(NEW), ["name", "day"])
+
+    restarted, newest = DailyTable(spark, str(tmp_path), SCHEMA, "day"), ("a", day(0), 5.0)
+    for changes in ([newest], []):
+        restarted.upsert(frame(changes), ["name", "day"])
+    assert_same_rows(restarted.read().collect(), [newest, bystander, NEW[1], OLD[2]])
+
+
+def test_a_folder_is_written_once_and_whole_or_not_at_all(spark, tmp_path, frame):
+    def fail_halfway(folder):
+        frame(NEW).write.parquet(folder)
+        raise OSError("made-up failure")
+
+    path = str(tmp_path / "once")
+    with pytest.raises(OSError, match="made-up"):
+        write_once(spark, path, fail_halfway)
+    assert not list(tmp_path.iterdir())
+    for write in (frame(OLD).write.parquet, fail_halfway):
+        assert_same_rows(spark.read.parquet(write_once(spark, path, write)).collect(), OLD)
+
+
+def test_scratch_tables_go_with_their_block(spark, frame):
+    with scratch(spark) as keep:
+        file = Path(keep(frame(OLD)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not file.parents[1].exists()
 
 
 def test_artifacts_go_to_the_shared_folder_and_never_replace_anything(spark, frame):

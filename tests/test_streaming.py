@@ -8,18 +8,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from openbell.operators.bars import finish_bars, partial_bars
 from openbell.plans import streams
 from openbell.session import concurrently
-from openbell.sources.readers import stream_table
-from openbell.streaming.journal import Journal
+from openbell.sources.partitioned import DailyTable
+from openbell.sources.readers import read_table, stream_table
+from openbell.streaming.journal import BATCHES_PER_DAY, Journal
 from openbell.streaming.monitors import VenueHistogram
 from openbell.streaming.prices import DailyBars, PriceUpsert
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, query
+from openbell.streaming.windows import ClosingDays
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    moment,
+    price_rows,
+    query,
+)
 from tests.messy import messy_tables
 
 PORTIONS = 3
 STREAMED = {
     "stream_window_histogram": ["inference_log"],
+    "stream_closed_windows": ["inference_log"],
     "stream_drift_alerts": ["inference_log"],
     "stream_data_quality": ["price_ticks"],
     "stream_model_performance": ["inference_log", "daily_prices"],
@@ -82,7 +94,7 @@ def test_jobs_resume_after_stops_and_crashes(spark, tmp_path, monkeypatch):
         assert_matches_sql(run(), name, str(feed.folder))
 
     monkeypatch.setattr(Journal, "record", record_then_crash)
-    monkeypatch.setattr("openbell.sources.partitioned.DAILY_ABOVE_BYTES", -1)
+    monkeypatch.setattr("openbell.streaming.journal.BATCHES_PER_DAY", 3)
     for_every_job(spark, scenario)
 
 
@@ -123,15 +135,55 @@ def test_a_running_job_corrects_days_that_get_late_trades(spark, tmp_path):
         running.stop()
 
 
-def test_closed_days_are_final(spark, tmp_path):
-    feed = Feed(tmp_path / "data", ["inference_log"])
-    results = []
-    for portion in range(2):
-        feed.deliver("inference_log", portion)
-        table = streams.stream_closed_windows(spark, str(feed.folder), str(tmp_path / "job"))
-        results.append(table.collect())
-    assert results[0]
-    assert_same_rows(*results)
+def test_every_request_is_counted_or_set_aside_and_closed_counts_stay(spark, tmp_path):
+    def logged(*times):
+        rows = [
+            dict(request_id=hash(pair), request_time=moment(3600 * pair[0]), model_name="ma")
+            | dict(logged_at=moment(3600 * pair[1]))
+            for pair in times
+        ]
+        job = ClosingDays(spark.createDataFrame(arrow_table("inference_log", rows)), str(tmp_path))
+        job.process(job.source, next(batch_ids))
+        return job, sorted(map(tuple, job.result().drop("model_name", "venue").collect()))
+
+    batch_ids = iter(range(3))
+    assert logged((1, 1), (2, 47.9))[1] == [(day(0), 2, 0, False)]
+    assert logged((30, 48), (1, 1))[1] == [(day(0), 2, 0, True), (day(1), 1, 0, False)]
+    job, counts = logged((3, 48), (3, 48))
+    assert counts == [(day(0), 2, 1, True), (day(1), 1, 0, False)]
+    assert [row.request_id for row in job.late.read().collect()] == [hash((3, 48))]
+
+
+def test_files_read_per_batch_stay_bounded(spark, messy_dir, tmp_path, monkeypatch):
+    read, files_read = DailyTable.read, []
+
+    def counting_read(table, days=None):
+        files_read.append(len(read(table, days).inputFiles()))
+        return read(table, days)
+
+    ticks = read_table(spark, messy_dir, "price_ticks").dropna(subset=["symbol", "tick_time"])
+    one_day = ticks.where(f"date(tick_time) = '{ticks.first().tick_time.date()}'")
+    job = DailyBars(one_day, str(tmp_path))
+    monkeypatch.setattr(DailyTable, "read", counting_read)
+    for batch_id in range(20):
+        job.process(job.source.where(f"tick_id % 20 IN (0, {batch_id})"), batch_id)
+    assert 1 < max(files_read) <= BATCHES_PER_DAY + 1
+    at_once = finish_bars(partial_bars(one_day.distinct()))
+    assert_same_rows(job.result().collect(), at_once.collect())
+
+
+def test_one_late_delivery_rewrites_only_its_own_day(spark, tmp_path):
+    rows, table = price_rows({"A": range(5), "B": range(5)}), tmp_path / "job" / "table"
+    source = tmp_path / "daily_prices.parquet"
+    source.mkdir()
+
+    def deliver(name, deliveries):
+        pq.write_table(arrow_table("daily_prices", deliveries), source / name)
+        assert streams.stream_price_upsert(spark, str(tmp_path), str(table.parent)).count() == 10
+        return set(table.rglob("*.parquet"))
+
+    changed = deliver("first", rows) ^ deliver("late", [rows[2] | {"row_id": 99}])
+    assert {file.parent.name for file in changed} == {f"trade_date={day(2)}"}
 
 
 def test_late_requests_are_set_aside_once(spark, messy_dir, tmp_path):
@@ -142,8 +194,8 @@ def test_late_requests_are_set_aside_once(spark, messy_dir, tmp_path):
     assert_same_rows(job.late.read().select("request_id").collect(), expected)
 
 
-def test_deliveries_without_a_key_are_set_aside(spark, messy_dir, tmp_path):
+def test_deliveries_without_a_key_are_set_aside_once(spark, messy_dir, tmp_path):
     job = PriceUpsert(stream_table(spark, messy_dir, "daily_prices"), str(tmp_path))
     job.catch_up()
-    keyless = "SELECT row_id FROM daily_prices WHERE symbol IS NULL OR trade_date IS NULL"
+    keyless = "SELECT DISTINCT row_id FROM daily_prices WHERE symbol IS NULL OR trade_date IS NULL"
     assert_same_rows(job.rejected.read().select("row_id").collect(), query(messy_dir, keyless)[1])
