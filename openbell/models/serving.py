@@ -1,9 +1,5 @@
 """Answering requests with deployed models, which are read from their stored weights."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,20 +7,24 @@ from pyspark.sql import functions as F
 
 from openbell.functions.arrays import collect_ordered, dot, filled_tail, finite_elements
 from openbell.functions.numeric import is_finite, scale, unscale
-from openbell.kernels.lstm import as_vector, tensor_shapes
+from openbell.kernels.lstm import tensor_shapes
 from openbell.models import lstm
-from openbell.models.weights import from_rows, within
+from openbell.models.weights import place_in_vector, within
 from openbell.models.windows import LAGS
 from openbell.operators.features import scaled_value
+from openbell.operators.joins import broadcast_if_small
 from openbell.operators.preparation import tail_rows
 from openbell.operators.registry import DEFAULT_VERSION
 from openbell.operators.series import SeriesSpec
-from openbell.session import task_count
 
 REQUEST_COLUMNS = ("request_id", "model_version", "recent_opens")
+REQUESTS_PER_GROUP = 2000
 
-# One LSTM has about 100 kB of weights, so this bounds a broadcast at about 10 MB.
-VERSIONS_PER_PASS = 100
+_VERSIONS_PER_BUNDLE = 100
+_OUTPUTS = (
+    "request_id long, model_version string, lo double, hi double, "
+    "deployed boolean, usable boolean, output double"
+)
 
 
 def linear_models(weights: DataFrame) -> DataFrame:
@@ -54,55 +54,87 @@ def score_latest(series: DataFrame, spec: SeriesSpec, weights: DataFrame) -> Dat
             collect_ordered(scaled_value(spec), "pos").alias("features"),
         )
     )
-    versions = models.agg(F.collect_list("model_version")).scalar()
-    scored = latest.withColumn("model_version", F.explode(versions)).join(models, "model_version")
+    n_bundles = 1 + models.count() // _VERSIONS_PER_BUNDLE
+    bundled = models.withColumn("bundle", F.pmod(F.hash("model_version"), n_bundles))
+    to_each = latest.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1))))
+    scored = to_each.join(broadcast_if_small(bundled), "bundle")
     prediction = unscale(_linear_output(), F.col("lo"), F.col("hi")).alias("prediction")
     return scored.select(*spec.keys, "model_version", "last_time", "last_value", prediction)
 
 
 def answer_with_linear(requests: DataFrame, weights: DataFrame) -> DataFrame:
     """Answer each row of requests, putting `status` and `prediction` in place of its prices."""
-    matched = _preprocessed(requests).join(linear_models(weights), "model_version", "left")
-    return _answers(matched, F.isnotnull("bias"), _linear_output()).drop("kernel", "bias")
+    models = broadcast_if_small(linear_models(weights))
+    matched = _preprocessed(requests, DEFAULT_VERSION).join(models, "model_version", "left")
+    answers = _answers(matched, F.isnotnull("bias"), F.isnotnull("features"), _linear_output())
+    return answers.drop("features", "kernel", "bias")
 
 
 def answer_with_lstm(
-    requests: DataFrame, weights: DataFrame, versions_per_pass: int = VERSIONS_PER_PASS
+    requests: DataFrame,
+    weights: DataFrame,
+    default_version: str | None = DEFAULT_VERSION,
+    requests_per_group: int = REQUESTS_PER_GROUP,
 ) -> DataFrame:
     """Answer each request once with the LSTM version that it asks for.
 
-    Weights are broadcast. If more versions are deployed than one broadcast may hold, each group of
-    versions answers its requests in a pass of its own.
+    A version's requests are dealt into groups of about `requests_per_group`, and each group is sent
+    one copy of its version's weights. Weights are neither collected nor broadcast, and only those
+    asked for are loaded, so the plan is the same for two versions as for one per symbol.
     """
-    networks = _named(weights, "lstm")
-    deployed = sorted(row[0] for row in networks.select("model_version").distinct().collect())
-    distinct = requests.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
-    # Running the network is costly for the size of a row, so use every core whatever the size.
-    tasks = task_count(requests.sparkSession)
-    prepared = _preprocessed(distinct.repartition(tasks, F.xxhash64("request_id")))
-    version = F.col("model_version")
-
-    first, *further = list(batched(deployed, versions_per_pass)) or [()]
-    shares = [(first, ~version.isin(deployed[len(first) :]))]
-    shares += [(group, version.isin(*group)) for group in further]
-    answers = (
-        _answers(prepared.where(share), version.isin(list(group)), _lstm_output(networks, group))
-        for group, share in shares
+    asked = requests.select(*REQUEST_COLUMNS)
+    # A hash stands for the version in joins, so that requests without one are divided too.
+    lane = F.xxhash64(F.coalesce("model_version", F.lit(default_version))).alias("lane")
+    sizes = asked.groupBy(lane).agg(F.ceil(F.count("*") / requests_per_group).alias("n_groups"))
+    sizes = broadcast_if_small(sizes)
+    group = F.pmod(F.xxhash64("request_id"), F.col("n_groups")).alias("group")
+    dealt = (
+        _preprocessed(asked.dropDuplicates(["request_id"]), default_version)
+        .select("*", lane)
+        .join(sizes, "lane")
+        .select("request_id", "model_version", "lo", "hi", "features", group)
+    )
+
+    shapes = tensor_shapes(lstm.UNITS)
+    n_weights = sum(height * width for height, width in shapes.values())
+    cell = F.when(within(shapes), F.struct(place_in_vector(shapes).alias("place"), "weight"))
+    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))
+    networks = (
+        _named(weights, "lstm")
+        .select("*", lane)
+        .join(sizes, "lane")
+        .groupBy("model_version", "n_groups")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select("model_version", every_group.alias("group"), "cells.place", "cells.weight")
     )
-    return reduce(DataFrame.unionByName, answers)
+
+    def run_network(rows: pd.DataFrame, network: pd.DataFrame) -> pd.DataFrame:
+        usable, output = rows["features"].notna(), np.zeros(len(rows))
+        for places, values in zip(network["place"], network["weight"]):
+            vector = np.zeros(n_weights)
+            vector[places] = values
+            output[usable] = lstm.predict(vector, lstm.UNITS, rows["features"][usable])
+        answered = rows.assign(deployed=not network.empty, usable=usable, output=output)
+        return answered.drop(columns=["features", "group"])
+
+    keys = ("model_version", "group")
+    outputs = dealt.groupBy(*keys).cogroup(networks.groupBy(*keys))
+    outputs = outputs.applyInPandas(run_network, _OUTPUTS)
+    answers = _answers(outputs, F.col("deployed"), F.col("usable"), F.col("output"))
+    return answers.drop("deployed", "usable", "output")
 
 
 def _named(weights: DataFrame, model_name: str) -> DataFrame:
     return weights.where(F.col("model_name") == model_name)
 
 
-def _preprocessed(requests: DataFrame) -> DataFrame:
+def _preprocessed(requests: DataFrame, default_version: str | None) -> DataFrame:
     """Add the scaled `features` and their scale. They are null if the input is unusable."""
     opens = F.col("recent_opens")
     usable = (F.size(opens) >= LAGS) & F.exists(opens, is_finite)
     ranged = requests.select(
         *requests.drop("model_version", "recent_opens").columns,
-        F.coalesce("model_version", F.lit(DEFAULT_VERSION)).alias("model_version"),
+        F.coalesce("model_version", F.lit(default_version)).alias("model_version"),
         F.array_min(finite_elements(opens)).alias("lo"),
         F.array_max(finite_elements(opens)).alias("hi"),
         F.when(usable, filled_tail(opens, LAGS)).alias("features"),
@@ -111,38 +143,12 @@ def _preprocessed(requests: DataFrame) -> DataFrame:
     return ranged.withColumn("features", scaled)
 
 
-def _answers(prepared: DataFrame, is_deployed: Column, output: Column) -> DataFrame:
-    status = (
-        F.when(~is_deployed, "unknown_model")
-        .when(F.isnull("features"), "bad_input")
-        .otherwise("ok")
-    )
+def _answers(prepared: DataFrame, deployed: Column, usable: Column, output: Column) -> DataFrame:
+    status = F.when(~deployed, "unknown_model").when(~usable, "bad_input").otherwise("ok")
     prediction = F.when(status == "ok", unscale(output, F.col("lo"), F.col("hi")))
     answered = prepared.withColumns({"status": status, "prediction": prediction})
-    return answered.drop("features", "lo", "hi")
+    return answered.drop("lo", "hi")
 
 
 def _linear_output() -> Column:
     return F.col("bias") + dot(F.col("kernel"), F.col("features"))
-
-
-def _lstm_output(networks: DataFrame, versions: Sequence[str]) -> Column:
-    shapes = tensor_shapes(lstm.UNITS)
-    wanted = networks.where(F.col("model_version").isin(list(versions)) & within(shapes))
-    cells = wanted.toArrow().to_pandas()
-    vectors = networks.sparkSession.sparkContext.broadcast(
-        {
-            version: as_vector(from_rows(cells[cells.model_version == version], shapes), lstm.UNITS)
-            for version in versions
-        }
-    )
-
-    @F.pandas_udf("double")
-    def lstm_output(version: pd.Series, features: pd.Series) -> pd.Series:
-        outputs = pd.Series(np.nan, index=features.index)
-        for name, windows in features.dropna().groupby(version):
-            if name in vectors.value:
-                outputs[windows.index] = lstm.predict(vectors.value[name], lstm.UNITS, windows)
-        return outputs
-
-    return lstm_output("model_version", "features")

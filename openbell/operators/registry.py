@@ -7,6 +7,7 @@ from openbell.functions import metrics_json
 from openbell.functions.arrays import collect_ordered
 from openbell.functions.dates import compact_timestamp, since_epoch
 from openbell.functions.numeric import logged_metric, parse_decimal
+from openbell.operators.joins import broadcast_if_small
 
 # The model types that are stored as a file, the address of all others, and the assumed version.
 FILE_TYPES = ("joblib", "pkl", "keras", "h5")
@@ -77,7 +78,7 @@ def manifest(runs: DataFrame, settings: DataFrame, model_root: str) -> DataFrame
     """Per run and configured model: the run's display name, the model's file name and address."""
     run_name = F.concat_ws("-", "config_name", compact_timestamp("finished_at"))
     named = runs.select("run_id", "config_name", run_name.alias("run_name"))
-    return named.join(with_addresses(settings, model_root), "config_name")
+    return named.join(broadcast_if_small(with_addresses(settings, model_root)), "config_name")
 
 
 def registry_records(runs: DataFrame, settings: DataFrame, model_root: str) -> DataFrame:
@@ -92,7 +93,7 @@ def registry_records(runs: DataFrame, settings: DataFrame, model_root: str) -> D
         .groupBy(*_RUN, F.get(halves, 0).alias("model_name"))
         .agg(collect_ordered(metric, "place").alias("metrics"))
     )
-    configured = records.join(settings, ["config_name", "model_name"], "left")
+    configured = records.join(broadcast_if_small(settings), ["config_name", "model_name"], "left")
     lists = {"metric_names": F.col("metrics.name"), "metric_values": F.col("metrics.text")}
     addressed = with_addresses(configured, model_root).withColumns(lists)
     return addressed.withColumnRenamed("finished_at", "time_stamp").select(*RECORD_COLUMNS)
@@ -117,7 +118,7 @@ def metrics_long(registry: DataFrame) -> DataFrame:
     )
 
 
-def _rms() -> Column:
+def registered_rms() -> Column:
     """The number beside a record's first 'rms' name."""
     index = (F.array_position("metric_names", "rms") - 1).cast("int")
     return parse_decimal(F.get("metric_values", index)).alias("rms")
@@ -126,15 +127,15 @@ def _rms() -> Column:
 def latest_per_version(registry: DataFrame) -> DataFrame:
     """The latest record of each symbol, model and version, with its rms."""
     keys = ["symbol", "model_name", "model_version"]
-    record = F.struct("time_stamp", "run_id", "gcs_path", _rms())
+    record = F.struct("time_stamp", "run_id", "gcs_path", registered_rms())
     return registry.groupBy(*keys).agg(F.max(record).alias("latest")).select(*keys, "latest.*")
 
 
 def latest_per_model(registry: DataFrame) -> DataFrame:
     """The latest record of each symbol and model, with rms_change and n_records."""
     keys = ["symbol", "model_name"]
-    records = registry.select(*keys, "run_id", "model_version", "time_stamp", "gcs_path", _rms())
-    records = records.distinct()
+    details = ("run_id", "model_version", "time_stamp", "gcs_path", registered_rms())
+    records = registry.select(*keys, *details).distinct()
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("time_stamp"), F.desc("run_id"))
     # Spark applies this rank filter before the shuffle too, so no task gets a model's history.
     last_two = records.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
