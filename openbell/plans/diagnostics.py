@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.models.windows import LAGS
+from openbell.kernels.arima import SearchSpace
+from openbell.models.windows import LAGS, learnable
 from openbell.operators import quality, stationarity
-from openbell.operators.decomposition import decompose
+from openbell.operators.decomposition import decompose, seasonal_strength
 from openbell.operators.preparation import backfill_within_split, fill_and_number, with_split
 from openbell.plans.inputs import current_prices, daily_series
 from openbell.sources.schemas import DAILY_OPENS, NUMERIC_PRICE_COLUMNS
@@ -49,6 +50,12 @@ def seasonal_decompose_additive(spark: SparkSession, data_dir: str) -> DataFrame
     return decompose(daily_series(spark, data_dir), DAILY_OPENS, "additive")
 
 
+def choose_seasonal_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each training set's season is, and whether its ARIMA should difference it."""
+    series = learnable(daily_series(spark, data_dir))
+    return seasonal_strength(series, DAILY_OPENS, SearchSpace().period)
+
+
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly range and mean of each symbol's other numeric columns, for charts."""
     names = [name for name in NUMERIC_PRICE_COLUMNS if name != DAILY_OPENS.value]

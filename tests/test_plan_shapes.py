@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from openbell.cli import find_plans
+from openbell.models.serving import answer_with_linear
+from openbell.operators.joins import broadcast_if_small
 from openbell.operators.preparation import current_rows
+from openbell.operators.registry import registry_records
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
 from tests.helpers import plan_text
@@ -35,6 +38,7 @@ def physical_plan(spark, data_dir):
         "adf_test_log_differences",
         "difference_if_nonstationary",
         "seasonal_decompose",
+        "choose_seasonal_difference",
         "column_profiles",
         "balance_classes",
         "impute_median",
@@ -94,3 +98,19 @@ def test_superseded_deliveries_are_dropped_before_the_shuffle(spark, data_dir):
     prices = read_table(spark, data_dir, "daily_prices")
     assert re.search(r"WindowGroupLimit.*Partial", plan_text(current_rows(prices, DAILY_OPENS)))
     assert "partial_max_by" in plan_text(current_rows(prices.drop("venue"), DAILY_OPENS))
+
+
+@pytest.mark.parametrize("name", ["model_manifest", "score_next_open"])
+def test_small_tables_are_broadcast_by_their_measured_size(physical_plan, name):
+    assert re.findall(r"\w+Join", physical_plan(name)) == ["BroadcastHashJoin"]
+
+
+def test_facts_are_not_shuffled_on_a_key_with_few_values(spark, data_dir, physical_plan):
+    runs, settings, requests, weights = (
+        read_table(spark, data_dir, name)
+        for name in ("training_runs", "model_settings", "scoring_requests", "model_weights")
+    )
+    for result in (registry_records(runs, settings, "root"), answer_with_linear(requests, weights)):
+        assert re.findall(r"\w+Join", plan_text(result)) == ["BroadcastHashJoin"]
+    too_large = broadcast_if_small(settings, max_bytes=10)
+    assert "Broadcast" not in plan_text(runs.join(too_large, "config_name"))
