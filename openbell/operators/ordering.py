@@ -10,6 +10,7 @@ series, and it is all these functions do for them. Longer series are worked on i
   of the few rows that it needs from the blocks beside it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from openbell.functions.arrays import collect_ordered
 from openbell.functions.numeric import whole_quotient
 from openbell.operators.series import SeriesSpec
-from openbell.session import freeze, task_count
 
 CHUNK = "_chunk"
 CHUNK_ROWS = 1_000_000
-MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 20
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -46,26 +45,31 @@ _CONTINUATIONS = {
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where chunks begin: one row with a sorted array of at most `limit` places."""
+    """Where chunks begin: one row with a sorted array of `count` places."""
 
     places: DataFrame
-    limit: int
+    count: int
 
 
-def find_cuts(rows: DataFrame, spec: SeriesSpec) -> Cuts:
-    """Choose cut points from a sample whose size is bounded by MAX_CHUNKS, not by the data.
+def find_cuts(rows: DataFrame, spec: SeriesSpec, chunk_rows: int = CHUNK_ROWS) -> Cuts:
+    """Choose cut points from a sample, for chunks of about `chunk_rows` rows at most.
+
+    In very large tables chunks and cuts both grow with the square root of the rows, so that
+    neither gets large: a trillion rows make 125,000 chunks of 8 million.
 
     Cuts only decide how work is spread, never a result, so they are best found on raw rows
     that cost no shuffle to read. They are fixed here, so a retried task sees the same chunks.
     """
     n_rows = rows.count()
-    chunks = min(MAX_CHUNKS, max(task_count(rows.sparkSession, 16), n_rows // CHUNK_ROWS))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    chunks = max(16 * cores, n_rows // max(chunk_rows, 8 * math.isqrt(n_rows)))
     stride = max(1, min(SAMPLES_PER_CHUNK, n_rows // chunks))
     sample = rows.select(*spec.place).sample(min(1.0, chunks * stride / max(n_rows, 1)), seed=0)
-    places = F.sort_array(F.collect_set(F.struct(*spec.place)))
-    spaced = F.filter(places, lambda _, i: i % stride == stride - 1)
-    limit = 2 * chunks - 1
-    return Cuts(freeze(sample.agg(F.slice(spaced, 1, limit).alias("places"))), limit)
+    in_order = sample.repartition(1).sortWithinPartitions(*spec.place)
+    spaced = in_order.where(F.monotonically_increasing_id() % stride == stride - 1)
+    places = spaced.agg(F.sort_array(F.collect_set(F.struct(*spec.place))).alias("places"))
+    found = places.toArrow()
+    return Cuts(rows.sparkSession.createDataFrame(found, places.schema), len(found["places"][0]))
 
 
 def with_chunks(rows: DataFrame, spec: SeriesSpec, cuts: Cuts | None = None) -> DataFrame:
@@ -75,7 +79,7 @@ def with_chunks(rows: DataFrame, spec: SeriesSpec, cuts: Cuts | None = None) ->
     cuts = cuts or find_cuts(rows, spec)
     places, chunk = cuts.places.scalar(), F.col(CHUNK)
     rows = rows.withColumns({CHUNK: F.lit(0), "_place": F.struct(*spec.place)})
-    for bit in reversed(range(cuts.limit.bit_length())):
+    for bit in reversed(range(cuts.count.bit_length())):
         passed = F.get(places, chunk + (2**bit - 1)) <= F.col("_place")
         rows = rows.withColumn(CHUNK, F.when(passed, chunk + 2**bit).otherwise(chunk))
     # Catalyst traces join keys back through aliases, which would triple the expression with every
@@ -189,18 +193,18 @@ def segments(
     """Pack a numbered series into arrays: the keys, `keep`, `start` (a position) and `values`.
 
     Every run of overlap + 1 consecutive values lies in exactly one array, so sums over such runs
-    can be taken per array and added up. A bounded series makes a single array.
+    can be taken per array and added up. A bounded series makes a single array. Rows that are in
+    chunks are packed where they lie, so only their bare values travel to the blocks.
     """
-    pos = F.col("pos")
-    return (
-        in_blocks(series, spec, pos, pos + overlap)
-        .groupBy(*partition_columns(spec), *keep)
-        .agg(
-            F.min(F.when(value.isNotNull(), pos)).alias("start"),
-            collect_ordered(value, pos).alias("values"),
-        )
-        .drop(CHUNK)
-    )
+    pos, block = F.col("pos"), [*partition_columns(spec), *keep]
+    start = F.min(F.when(value.isNotNull(), pos)).alias("start")
+    values = collect_ordered(value, pos).alias("values")
+    rows = in_blocks(series.withColumnRenamed(CHUNK, "_origin"), spec, pos, pos + overlap)
+    if CHUNK not in series.columns:
+        return rows.groupBy(*block).agg(start, values).drop(CHUNK)
+    joined_up = F.flatten(collect_ordered("values", "start")).alias("values")
+    parts = rows.groupBy("_origin", *block).agg(start, values)
+    return parts.groupBy(*block).agg(F.min("start").alias("start"), joined_up).drop(CHUNK)
 
 
 def sum_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:

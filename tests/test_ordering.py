@@ -14,7 +14,6 @@ from openbell.operators.features import label_moves
 from openbell.operators.joins import salted_join
 from openbell.operators.ordering import (
     CHUNK,
-    MAX_CHUNKS,
     find_cuts,
     fold,
     overall,
@@ -83,7 +82,7 @@ def test_chunks_are_even_when_one_key_and_one_time_dominate(spark):
 
 def test_the_deepest_search_among_cuts_can_be_planned(spark):
     rows, spec = spark.range(1000), SeriesSpec((), "id", "id")
-    cuts = replace(find_cuts(rows, spec), limit=2 * MAX_CHUNKS - 1)
+    cuts = replace(find_cuts(rows, spec), count=2**20 - 1)
     summed = fold(with_chunks(rows, spec, cuts), spec, total=so_far("sum", F.col("id")))
     assert_same_rows(summed.drop(CHUNK).collect(), ((i, i * (i + 1) // 2) for i in range(1000)))
 
