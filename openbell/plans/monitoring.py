@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from openbell.functions.dates import week_start
 from openbell.jobs import monitoring
 from openbell.jobs.monitoring import NUMERIC_FEATURES, TEXT_FEATURES, distinct_requests
-from openbell.operators import performance
+from openbell.operators import audit, performance
 from openbell.operators.alerts import breaches
 from openbell.operators.drift import bins, categories, ks, values
 from openbell.operators.registry import latest_per_version
@@ -117,6 +117,12 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_served_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's features against what the price table held when the request was made."""
+    requests = _requests(spark, data_dir, "request_time", "symbol", *audit.KNOWN)
+    return audit.audit_features(requests, read_table(spark, data_dir, "daily_prices"))
+
+
 def performance_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model version's weekly error, its coverage and its change."""
     requests = _requests(spark, data_dir, *performance.REQUEST_COLUMNS)
