@@ -16,18 +16,19 @@ Grouping only saves work: whatever link it misses, the search finds. Shingles ar
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from openbell.functions.numeric import whole_quotient
 from openbell.llm.components import smallest_reachable
 from openbell.llm.shingles import Similarity
 from openbell.llm.text import one_row_per_document, slices, whole_text
-from openbell.llm.token_groups import link_groups
+from openbell.llm.token_groups import link_documents, link_groups
 from openbell.operators.joins import with_group_value
 from openbell.sources.files import materialize, scratch
 
@@ -42,6 +43,18 @@ _HASH_LIST = pa.list_(pa.int64())
 Keep = Callable[[DataFrame], DataFrame]
 
 
+class SimilarPairs(NamedTuple):
+    """The whole join, in which the smallest id stands for all documents with an equal set.
+
+    Attributes:
+        links: Each link between different sets once: `doc_id` < `other_id`, and their `jaccard`.
+        copies: Each other `doc_id` with the `original` that stands for it.
+    """
+
+    links: DataFrame
+    copies: DataFrame
+
+
 def duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), shard_shingles: int = SHARD_SHINGLES
 ) -> DataFrame:
@@ -52,19 +65,15 @@ def duplicate_classes(
     texts, and rows without one are left out. Other columns are ignored, and no documents give no
     rows. `shard_shingles` sizes the search tasks and has no effect on the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.where(F.isnotnull("doc_id"))
     with scratch(docs.sparkSession) as keep:
-        sets = keep(_screened_sets(texts, keep(_unique_counts(texts, similarity)), similarity))
-        passed = sets.where(F.isnotnull("digest"))
-        digests = passed.select("doc_id", "digest")
-        copies = with_group_value(digests, "original", F.min, "doc_id", ["digest"], "doc_id")
-        copies = keep(copies.where("doc_id != original").select("doc_id", "original"))
-        originals = passed.join(copies, "doc_id", "left_anti")
-
+        sets, copies, originals = _distinct_sets(docs, similarity, keep)
         groups = smallest_reachable(copies.union(_leader_links(originals, similarity, keep)), keep)
-        members = keep(_with_shared_shingles(originals, groups, similarity, keep))
-        links = _search(keep(_in_shards(members, shard_shingles)), similarity, shard_shingles, keep)
+        members = _with_root(originals, "doc_id", groups, "group_id")
+        shards = keep(_in_shards(_with_shared_shingles(members, similarity, keep), shard_shingles))
+        links = _visits(shards, similarity, shard_shingles, keep).applyInArrow(
+            lambda queries, residents: link_groups(queries, residents, similarity),
+            "group_id long, other_id long",
+        )
         components = smallest_reachable(links, keep)
 
         grouped = _with_root(sets.select("doc_id", "n_shingles"), "doc_id", groups, "group_id")
@@ -78,6 +87,42 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return one_row_per_document(docs).join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), shard_shingles: int = SHARD_SHINGLES
+) -> SimilarPairs:
+    """The links themselves, for inspection. Odd rows are treated as in `duplicate_classes`.
+
+    Here a query opens its own group too. A family of n different near copies has up to n^2 / 2
+    links, so where only the classes matter, `duplicate_classes` is far cheaper.
+    """
+    with scratch(docs.sparkSession) as keep:
+        _, copies, originals = _distinct_sets(docs, similarity, keep)
+        groups = smallest_reachable(_leader_links(originals, similarity, keep), keep)
+        alone = originals.withColumn("group_id", F.col("doc_id"))
+        shards = _in_shards(_with_shared_shingles(alone, similarity, keep), shard_shingles)
+        shards = keep(_with_root(shards.drop("group_id"), "doc_id", groups, "group_id"))
+        found = _visits(shards, similarity, shard_shingles, keep).applyInArrow(
+            lambda queries, residents: link_documents(queries, residents, similarity),
+            "doc_id long, other_id long, n_common long, n_union long",
+        )
+        links = found.distinct().selectExpr("doc_id", "other_id", "n_common / n_union AS jaccard")
+        return SimilarPairs(materialize(links), materialize(copies))
+
+
+def _distinct_sets(
+    docs: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All screened sets; the copies among those that pass, with their originals; the originals."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.where(F.isnotnull("doc_id"))
+    sets = keep(_screened_sets(texts, keep(_unique_counts(texts, similarity)), similarity))
+    passed = sets.where(F.isnotnull("digest"))
+    digests = passed.select("doc_id", "digest")
+    copies = with_group_value(digests, "original", F.min, "doc_id", ["digest"], "doc_id")
+    copies = keep(copies.where("doc_id != original").select("doc_id", "original"))
+    return sets, copies, passed.join(copies, "doc_id", "left_anti")
+
+
 def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
     return rows.join(roots.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
@@ -174,17 +219,13 @@ def _leader_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFr
     )
 
 
-def _with_shared_shingles(
-    sets: DataFrame, groups: DataFrame, similarity: Similarity, keep: Keep
-) -> DataFrame:
+def _with_shared_shingles(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The sets that may link outside their group, cut down to shared shingles, rarest first."""
-    cells = _with_root(sets, "doc_id", groups, "group_id").select(
-        "doc_id", "group_id", "n_shingles", F.explode("shingles").alias("shingle")
-    )
+    cells = sets.select("doc_id", "group_id", "n_shingles", F.explode("shingles").alias("shingle"))
     matrix = cells.select("shingle", "group_id").distinct()
     shared = keep(matrix.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
-    return (
+    return keep(
         cells.join(shared, "shingle")
         .groupBy("doc_id", "group_id", "n_shingles")
         .agg(rarest_first.alias("shingles"))
@@ -213,10 +254,10 @@ def _in_parts(rows: DataFrame, key: str, part_load: int) -> DataFrame:
     return totals.select("doc_id", key, part.alias("part"))
 
 
-def _search(
+def _visits(
     members: DataFrame, similarity: Similarity, shard_shingles: int, keep: Keep
-) -> DataFrame:
-    """Links between groups. Of two groups, the members of the smaller one are the queries.
+) -> PandasCogroupedOps:
+    """Pair queries with shards. Of two groups, the members of the lower rank are the queries.
 
     Sets that link share a shingle among the first few of both, so these decide which shards a
     query visits. A shard with many visitors is copied, and each copy gets a part of them.
@@ -229,13 +270,8 @@ def _search(
     visits = keep(visits.select("doc_id", "load", "shard").distinct())
     visits = keep(_in_parts(visits, "shard", shard_shingles))
 
-    columns = ["group_id", "n_shingles", "shingles"]
-    queries = visits.join(members.select("doc_id", *columns), "doc_id")
+    columns = ["doc_id", "group_id", "n_shingles", "shingles"]
+    queries = visits.join(members.select(*columns), "doc_id")
     tasks = visits.select("shard", "part").distinct().toDF("host", "copy")
     hosts = members.select("shard", *columns).toDF("host", *columns).join(tasks, "host")
-
-    def search_shard(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return link_groups(visitors, residents, similarity)
-
-    by_task = queries.groupBy("shard", "part").cogroup(hosts.groupBy("host", "copy"))
-    return by_task.applyInArrow(search_shard, "group_id long, other_id long")
+    return queries.groupBy("shard", "part").cogroup(hosts.groupBy("host", "copy"))

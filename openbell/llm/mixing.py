@@ -168,8 +168,8 @@ def _token_prefixes(docs: DataFrame, seed: int) -> DataFrame:
     keys = ["leaf", "epoch", "stretch"]
     totals = rows.groupBy(*keys).agg(F.sum("n_tokens").alias("total"))
     carries = totals.select(*keys, before("total", keys[:2], "stretch").alias("carry"))
-    placed = rows.withColumn("local", before("n_tokens", keys, "draw", "doc_id")).join(carries, keys)
+    placed = rows.withColumn("local", before("n_tokens", keys, "draw", "doc_id"))
     offset = F.col("epoch") * F.col("supply") + F.col("carry") + F.col("local")
     taken = F.least("n_tokens", F.col("leaf_budget") - offset)
-    selected = placed.withColumns({"token_offset": offset, "tokens_taken": taken})
-    return selected.where("tokens_taken > 0")
+    laid_out = placed.join(carries, keys).withColumn("token_offset", offset)
+    return laid_out.withColumn("tokens_taken", taken).where("tokens_taken > 0")

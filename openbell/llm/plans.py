@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from openbell.llm import cross_entropy, html_content, mixing, quality, url_filter
 from openbell.llm.decontamination import find_leaks
+from openbell.llm.fingerprints import fingerprint, to_hex
 from openbell.llm.jaccard_join import duplicate_classes
 from openbell.llm.licenses import find_licenses, label_list
 from openbell.llm.text import whole_text
@@ -89,6 +90,18 @@ def count_document_tokens(
     )
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for any order of its paragraphs."""
+    digits = to_hex(fingerprint("text")).alias("fingerprint")
+    return read_corpus_table(spark, data_dir).select("doc_id", digits)
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page, by the standard rules and by the links among the pages' hosts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_pages(pages, crawl=pages)
+
+
 def judge_pages(pages: DataFrame, crawl: DataFrame) -> DataFrame:
     """Allow or block pages by the standard rules and seeds, and the links found in a crawl."""
     seeds = url_filter.seeds_by_name(pages, TRUSTED_DOMAINS, BLOCKED_HOST_WORDS)

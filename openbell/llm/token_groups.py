@@ -1,5 +1,7 @@
 """One shard of the token-group matrix, searched inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,13 +14,14 @@ class TokenGroupMatrix:
     """Groups of documents, and for each shingle the groups whose union holds it.
 
     Args:
-        members: A row per document: its `group_id`, its `n_shingles`, and those of its `shingles`
-            that also occur outside its group.
+        members: A row per document: its `doc_id`, `group_id` and `n_shingles`, and those of its
+            `shingles` that a query may have too.
     """
 
     def __init__(self, members: pa.Table, similarity: Similarity) -> None:
         members = members.sort_by("group_id")
         self.similarity = similarity
+        self.doc_ids = members["doc_id"].to_numpy()
         self.sizes = members["n_shingles"].to_numpy()
         self.shingles = pc.list_flatten(members["shingles"]).to_numpy()
         self.offsets = offsets_of(pc.list_value_length(members["shingles"]).to_numpy())
@@ -38,13 +41,27 @@ class TokenGroupMatrix:
         bound = np.bincount(self.cell_groups[cells], minlength=len(self.group_ids))
         return np.flatnonzero(self.similarity.links(bound, size, np.maximum(self.smallest, bound)))
 
-    def holds_link(self, group: int, query: np.ndarray, size: int) -> bool:
-        """Open a group and compare each member with the query exactly."""
+    def open(self, group: int, query: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Compare a query with each member of a group: those that link, and their overlaps."""
         first, end = self.firsts[group : group + 2]
         start = self.offsets[first]
         found = np.isin(self.shingles[start : self.offsets[end]], query)
         common = np.add.reduceat(found, self.offsets[first:end] - start, dtype=np.int64)
-        return bool(self.similarity.links(common, size, self.sizes[first:end]).any())
+        linked = np.flatnonzero(self.similarity.links(common, size, self.sizes[first:end]))
+        return first + linked, common[linked]
+
+
+def link_documents(queries: pa.Table, members: pa.Table, similarity: Similarity) -> pa.Table:
+    """Every link between a query and another document, with the smaller id first."""
+    matrix = TokenGroupMatrix(members, similarity)
+    found = [np.empty((4, 0), np.int64)]
+    for own, size, query in _each(queries, queries["doc_id"].to_numpy()):
+        for group in matrix.qualifying(query, size):
+            linked, common = matrix.open(group, query, size)
+            others, union = matrix.doc_ids[linked], size + matrix.sizes[linked] - common
+            links = np.stack([np.minimum(own, others), np.maximum(own, others), common, union])
+            found.append(links[:, others != own])
+    return pa.table(list(np.hstack(found)), names=["doc_id", "other_id", "n_common", "n_union"])
 
 
 def link_groups(queries: pa.Table, members: pa.Table, similarity: Similarity) -> pa.Table:
@@ -54,15 +71,17 @@ def link_groups(queries: pa.Table, members: pa.Table, similarity: Similarity) ->
     ids = np.union1d(matrix.group_ids, query_groups)
     places, component = np.searchsorted(ids, matrix.group_ids), np.arange(len(ids))
     pairs = []
-    for own, size, shingles in zip(
-        np.searchsorted(ids, query_groups), queries["n_shingles"].to_numpy(), queries["shingles"]
-    ):
-        query = shingles.values.to_numpy()
+    for own, size, query in _each(queries, np.searchsorted(ids, query_groups)):
         groups = matrix.qualifying(query, size)
         while len(groups := groups[component[places[groups]] != component[own]]):
             group, groups = groups[0], groups[1:]
-            if matrix.holds_link(group, query, size):
+            if len(matrix.open(group, query, size)[0]):
                 component[component == component[places[group]]] = component[own]
                 pairs.append((ids[own], matrix.group_ids[group]))
     group_ids, other_ids = np.array(pairs, np.int64).reshape(-1, 2).T
     return pa.table({"group_id": group_ids, "other_id": other_ids})
+
+
+def _each(queries: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    sets = (shingles.values.to_numpy() for shingles in queries["shingles"])
+    return zip(labels, queries["n_shingles"].to_numpy(), sets)
