@@ -31,7 +31,9 @@ _MAX_WORD_BYTES = 64
 _PACKETS_PER_BATCH = 256
 _PACKETS = "shard long, block long, data binary"
 _PACKET_TYPE = pa.struct({"shard": pa.int64(), "block": pa.int64(), "data": pa.binary()})
-_LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
+_LOSSES = (
+    "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
+)
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def fit_models(
     with scratch(docs.sparkSession) as keep:
         words = keep(_commonest_words(texts.where("is_target"), settings))
         vocabulary = words.toArrow()["word"].combine_chunks().sort()
-        corpus = materialize(_encode(texts, vocabulary))
+        corpus = _store(_encode(texts, vocabulary))
         rows = corpus.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
         n_tokens, n_docs, target_tokens, target_docs = rows.selectExpr(
             "coalesce(sum(n_tokens), 0)",
@@ -93,7 +95,7 @@ def fit_models(
             "count_if(is_target)",
         ).first()
         n_shards = max(task_count(docs.sparkSession), n_tokens * settings.order // ngrams_per_shard)
-        counts = materialize(_count(corpus, settings.order, n_shards))
+        counts = _store(_count(corpus, settings.order, n_shards))
 
     n_symbols, size_ratio = len(vocabulary) + 2, max(n_tokens, 1) / max(target_tokens, 1)
     target = Smoothing(target_tokens, target_docs, n_symbols, settings.prior)
@@ -115,10 +117,16 @@ def score_corpus(models: MatchedModels) -> DataFrame:
 
 def score_new_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
     """As `score_corpus`, for documents that the models have not seen."""
-    blocks = materialize(_encode(_texts(docs, F.lit(False)), models.vocabulary))
+    blocks = _store(_encode(_texts(docs, F.lit(False)), models.vocabulary))
     return _score(blocks, models, leave_out=False).drop("is_target")
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Keep rows of about a megabyte each. By default Parquet would buffer a hundred at a time."""
+    limits = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * 2**20)}
+    return materialize(rows, compression="none", **limits)
+
+
 def _texts(docs: DataFrame, is_target: Column) -> DataFrame:
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
     return docs.select(F.col("doc_id").cast("long"), flag, whole_text().alias("text"))
