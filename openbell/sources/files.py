@@ -143,16 +143,20 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a job of many steps a function like `materialize`, whose tables go when the block ends.
 
     Within the block each step's shuffle files go as soon as the step is done, so the job needs
     the disk of its largest step and not that of all. Its result must be materialized or collected.
     """
     folder = OwnFolder(spark, f"{_shared_folder(spark)}/scratch")
+
+    def keep(rows: DataFrame, **options: str) -> DataFrame:
+        return write_artifact(rows, f"{folder.path}/{unique_name('step')}", **options)
+
     try:
         with early_shuffle_cleanup(spark):
-            yield lambda rows: write_artifact(rows, f"{folder.path}/{unique_name('step')}")
+            yield keep
     finally:
         folder.remove()
 

@@ -166,7 +166,7 @@ def test_files_read_per_batch_stay_bounded(spark, messy_dir, tmp_path, monkeypat
     job = DailyBars(one_day, str(tmp_path))
     monkeypatch.setattr(DailyTable, "read", counting_read)
     for batch_id in range(20):
-        job.process(job.source.where(f"tick_id % 20 IN (0, {batch_id})"), batch_id)
+        job.process(job.source.where(f"pmod(tick_id, 20) IN (0, {batch_id})"), batch_id)
     assert 1 < max(files_read) <= BATCHES_PER_DAY + 1
     at_once = finish_bars(partial_bars(one_day.distinct()))
     assert_same_rows(job.result().collect(), at_once.collect())
