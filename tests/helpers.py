@@ -99,6 +99,19 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """The rows that each exchange wrote when a result was collected. A reused one counts once."""
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return counts
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with doubles allowed to differ by rounding error."""
     found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))

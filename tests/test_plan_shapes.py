@@ -12,7 +12,7 @@ from openbell.operators.preparation import current_rows
 from openbell.operators.registry import registry_records
 from openbell.sources.readers import read_table
 from openbell.sources.schemas import DAILY_OPENS
-from tests.helpers import plan_text
+from tests.helpers import plan_text, shuffled_rows
 
 
 @pytest.fixture
@@ -114,3 +114,20 @@ def test_facts_are_not_shuffled_on_a_key_with_few_values(spark, data_dir, physic
         assert re.findall(r"\w+Join", plan_text(result)) == ["BroadcastHashJoin"]
     too_large = broadcast_if_small(settings, max_bytes=10)
     assert "Broadcast" not in plan_text(runs.join(too_large, "config_name"))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_shuffles"),
+    [
+        ("long_series_prepare", 2),
+        ("long_series_adf_test", 2),
+        ("long_series_rolling_stats", 3),
+        ("long_series_decompose", 3),
+    ],
+)
+def test_how_often_a_long_series_plan_shuffles_every_tick(spark, data_dir, name, n_shuffles):
+    """Once to drop copies, once into chunks, and once more only where rows need neighbours."""
+    result = find_plans()[name](spark, data_dir)
+    result.collect()
+    n_ticks = read_table(spark, data_dir, "price_ticks").count()
+    assert sum(n > n_ticks / 2 for n in shuffled_rows(result)) == n_shuffles
