@@ -24,8 +24,9 @@ def _share(items: Column, test: Callable[..., Column]) -> Column:
     return _ratio(F.size(F.filter(items, test)), F.size(items))
 
 
-def _distinct_share(items: Column) -> Column:
-    return _ratio(F.size(F.array_distinct(items)), F.size(items))
+def _variety(items: Column) -> Column:
+    """Herdan's measure, which unlike the share of distinct items hardly falls as a text grows."""
+    return _ratio(F.log2(1 + F.size(F.array_distinct(items))), F.log2(1 + F.size(items)))
 
 
 # Each statistic is a function of a struct with a text, its `n_chars`, its `words` and its `lines`.
@@ -37,12 +38,12 @@ STATISTICS: dict[str, Callable[[Column], Column]] = {
     "digit_share": _character_share(r"\p{Nd}"),
     "stop_share": _character_share(".,"),
     "symbol_share": _character_share("!#$%&*+<=>@^_{|}~"),
-    "distinct_word_share": lambda doc: _distinct_share(doc["words"]),
+    "word_variety": lambda doc: _variety(doc["words"]),
     "short_word_share": lambda doc: _share(doc["words"], lambda word: F.length(word) <= 3),
     "stutter_share": lambda doc: _share(
         doc["words"], lambda word, place: word == F.get(doc["words"], place - 1)
     ),
-    "distinct_line_share": lambda doc: _distinct_share(doc["lines"]),
+    "line_variety": lambda doc: _variety(doc["lines"]),
     "finished_line_share": lambda doc: _share(
         doc["lines"], lambda line: F.right(line, F.lit(1)).isin(".", "?", "!", '"', "。")
     ),

@@ -42,6 +42,12 @@ def test_held_out_documents_are_judged_as_labelled(spark, data_dir):
     assert not re.search("Python|Exchange", plan_text(scored))
 
 
+def test_a_book_made_of_good_documents_is_good(spark, data_dir):
+    good = query(data_dir, "SELECT text FROM documents NATURAL JOIN labels WHERE quality = 1")
+    book = frame(spark, [(0, "\n".join(text for (text,) in good))])
+    assert drop_rejected(book, plans.quality_model(spark, data_dir)).count() == 1
+
+
 def test_neither_held_out_labels_nor_row_order_change_the_model(spark, tmp_path_factory):
     docs, labels = labelled_corpus()
     flipped = [(i, 1 - good if held_out(i) else good) for i, good in labels]
@@ -55,7 +61,8 @@ def test_neither_held_out_labels_nor_row_order_change_the_model(spark, tmp_path_
 def test_statistics_of_a_small_text(spark):
     texts = ("No no no.\n\n12 $ words\nNo no no.", None)
     found, of_null = spark.range(1).select(*(text_statistics(F.lit(t)) for t in texts)).first()
-    expected = [9, 31 / 9, 3, 2 / 31, 2 / 31, 2 / 31, 1 / 31, 6 / 9, 8 / 9, 0, 2 / 3, 2 / 3]
+    expected = [9, 31 / 9, 3, 2 / 31, 2 / 31, 2 / 31, 1 / 31]
+    expected += [math.log(7, 10), 8 / 9, 0, math.log(3, 4), 2 / 3]
     assert found == pytest.approx(expected)
     assert of_null == [0] * len(STATISTICS)
 
