@@ -4,33 +4,34 @@ Two n-gram models are counted at once: one on the target documents and one, the
 whole corpus. They are matched in vocabulary, order and relative smoothing, so the difference of
 their losses reflects the texts and not the models. A low difference means like the target.
 
-No n-gram is pruned, so the counts grow with the corpus and are never broadcast. They lie in hash
-shards. A block of documents asks each shard once for all its distinct n-grams, which makes the
-commonest n-gram cost one entry per block, and gets the counts back in the order asked.
+Texts are never shuffled: they are turned into blocks of token ids, and each block stands for its
+documents with its distinct n-grams. No n-gram is pruned, so the table of counts grows with the
+corpus. A bounded number of the commonest n-grams is broadcast, which leaves a join without hot
+keys for all the others.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openbell.functions.arrays import collect_ordered
 from openbell.llm import ngrams
-from openbell.llm.ngrams import BOUNDARY, FIRST_WORD, UNKNOWN, Block, Smoothing, pack, unpack
-from openbell.llm.text import folded_words, slices, whole_text
-from openbell.session import task_count
+from openbell.llm.ngrams import BOUNDARY, FIRST_WORD, UNKNOWN, Block, Counts, Smoothing
+from openbell.llm.text import broadcast_with_code, slices, split_words, whole_text
 from openbell.sources.files import materialize, scratch
 
-NGRAMS_PER_SHARD = 2_000_000
+MAX_BROADCAST_NGRAMS = 1_000_000
 
 _MAX_WORD_BYTES = 64
-_PACKETS_PER_BATCH = 256
-_PACKETS = "shard long, block long, data binary"
-_PACKET_TYPE = pa.struct({"shard": pa.int64(), "block": pa.int64(), "data": pa.binary()})
+# Blocks are rows of about a megabyte. By default Parquet would buffer a hundred at a time.
+_BLOCK_STORAGE = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * 2**20)}
 _LOSSES = (
     "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 )
@@ -40,7 +41,7 @@ _LOSSES = (
 class NgramSettings:
     """The shape of both models.
 
-    The vocabulary is the target's `max_words` commonest words of up to 64 bytes that it has
+    The vocabulary is the corpus' `max_words` commonest words of up to 64 bytes that occur at least
     `min_count` times, ties going by spelling; all others are one unknown word. Each order is
     smoothed towards the one below with `prior` pseudo-counts, and in the background with more in
     proportion to its size.
@@ -60,33 +61,34 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """Both models, and the corpus that they were counted on, as tables in the shared folder."""
+    """Both models, and the corpus that they were counted on.
+
+    Attributes:
+        counts: Per n-gram its `key`, and its counts in the `target` and in the `background`.
+        corpus: The blocks of token ids.
+    """
 
     order: int
     vocabulary: pa.Array
     target: Smoothing
     background: Smoothing
-    n_shards: int
     counts: DataFrame
     corpus: DataFrame
 
 
 def fit_models(
-    docs: DataFrame,
-    is_target: Column,
-    settings: NgramSettings = NgramSettings(),
-    ngrams_per_shard: int = NGRAMS_PER_SHARD,
+    docs: DataFrame, target_ids: DataFrame, settings: NgramSettings = NgramSettings()
 ) -> MatchedModels:
-    """Count the n-grams of every row's whole `text`, and apart those of rows with `is_target`.
+    """Count the n-grams of every row's whole `text`, and apart those with a listed `doc_id`.
 
-    Words are runs of letters and digits without regard to case, and an end mark follows the last.
-    A null `is_target` is false. `ngrams_per_shard` sizes tasks and has no effect on any score.
+    Words end at ASCII white space and keep their case and punctuation, in which junk gives itself
+    away. An end mark follows the last. Null and repeated ids in the list do not matter.
     """
-    texts = _texts(docs, is_target)
     with scratch(docs.sparkSession) as keep:
-        words = keep(_commonest_words(texts.where("is_target"), settings))
+        words = keep(_commonest_words(docs, settings))
         vocabulary = words.toArrow()["word"].combine_chunks().sort()
-        corpus = _store(_encode(texts, vocabulary))
+        blocks = keep(_encode(docs, vocabulary), **_BLOCK_STORAGE)
+        corpus = materialize(_with_target_flags(blocks, target_ids), **_BLOCK_STORAGE)
         rows = corpus.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
         n_tokens, n_docs, target_tokens, target_docs = rows.selectExpr(
             "coalesce(sum(n_tokens), 0)",
@@ -94,53 +96,44 @@ def fit_models(
             "coalesce(sum(n_tokens) FILTER (WHERE is_target), 0)",
             "count_if(is_target)",
         ).first()
-        n_shards = max(task_count(docs.sparkSession), n_tokens * settings.order // ngrams_per_shard)
-        counts = _store(_count(corpus, settings.order, n_shards))
+        counts = materialize(_count(corpus, settings.order))
 
     n_symbols, size_ratio = len(vocabulary) + 2, max(n_tokens, 1) / max(target_tokens, 1)
     target = Smoothing(target_tokens, target_docs, n_symbols, settings.prior)
     background = Smoothing(n_tokens, n_docs, n_symbols, settings.prior * size_ratio)
-    return MatchedModels(settings.order, vocabulary, target, background, n_shards, counts, corpus)
+    return MatchedModels(settings.order, vocabulary, target, background, counts, corpus)
 
 
-def score_corpus(models: MatchedModels) -> DataFrame:
+def score_corpus(models: MatchedModels, max_broadcast: int = MAX_BROADCAST_NGRAMS) -> DataFrame:
     """Score each row that the models were fitted on as if it alone had been left out of them.
 
     The columns are `doc_id`, `is_target`, `n_tokens`, `target_loss` and `background_loss` in bits
     per token, and their difference, `score`. A null or empty text has one token, its end mark.
     Every row is counted and scored by itself, whatever its id, and equal rows get equal scores.
-    Other columns are ignored, and no documents give no rows. Without any target document all
-    words are unknown and the target model is uniform.
+    Other columns are ignored, and no documents give no rows. Without any target document the
+    target model is uniform. `max_broadcast` has no effect on any score.
     """
-    return _score(models.corpus, models, leave_out=True)
+    return _score(models.corpus, models, max_broadcast, leave_out=True)
 
 
-def score_new_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
+def score_new_documents(
+    docs: DataFrame, models: MatchedModels, max_broadcast: int = MAX_BROADCAST_NGRAMS
+) -> DataFrame:
     """As `score_corpus`, for documents that the models have not seen."""
-    blocks = _store(_encode(_texts(docs, F.lit(False)), models.vocabulary))
-    return _score(blocks, models, leave_out=False).drop("is_target")
-
-
-def _store(rows: DataFrame) -> DataFrame:
-    """Keep rows of about a megabyte each. By default Parquet would buffer a hundred at a time."""
-    limits = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * 2**20)}
-    return materialize(rows, compression="none", **limits)
+    blocks = materialize(_encode(docs, models.vocabulary), **_BLOCK_STORAGE)
+    outside = blocks.withColumn("is_target", F.array_repeat(F.lit(False), F.size("doc_id")))
+    return _score(outside, models, max_broadcast, leave_out=False).drop("is_target")
 
 
-def _texts(docs: DataFrame, is_target: Column) -> DataFrame:
-    flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
-    return docs.select(F.col("doc_id").cast("long"), flag, whole_text().alias("text"))
-
-
-def _commonest_words(texts: DataFrame, settings: NgramSettings) -> DataFrame:
+def _commonest_words(docs: DataFrame, settings: NgramSettings) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            words = folded_words(rows["text"])
+            words = split_words(rows["text"])
             spellings = words.spellings.cast(pa.string())
             yield pa.record_batch({"word": spellings, "n": np.bincount(words.codes)})
 
     return (
-        texts.select("text")
+        docs.select(whole_text().alias("text"))
         .mapInArrow(count, "word string, n long")
         .where(F.octet_length("word") <= _MAX_WORD_BYTES)
         .groupBy("word")
@@ -151,123 +144,95 @@ def _commonest_words(texts: DataFrame, settings: NgramSettings) -> DataFrame:
     )
 
 
-def _encode(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """One row per `block` of documents, with all their `tokens` and lists of their other values."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary.cast(pa.large_string()))
+def _encode(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """One row per `block` of documents: their `doc_id`s, their `n_tokens`, and all `tokens`."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            words = folded_words(rows["text"])
+            words = split_words(rows["text"])
             known = pc.add(pc.index_in(words.spellings, shared.value), FIRST_WORD)
             ids = known.fill_null(UNKNOWN).to_numpy().astype(np.uint16)[words.codes]
-            lists = {
-                "doc_id": rows["doc_id"],
-                "is_target": rows["is_target"],
-                "n_tokens": pa.array(np.diff(words.offsets) + 1),
-            }
             yield pa.record_batch(
-                {name: pa.ListArray.from_arrays([0, len(rows)], v) for name, v in lists.items()}
-                | {"tokens": [np.insert(ids, words.offsets[1:], BOUNDARY).tobytes()]}
+                {
+                    "doc_id": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
+                    "n_tokens": [np.diff(words.offsets) + 1],
+                    "tokens": [np.insert(ids, words.offsets[1:], BOUNDARY).tobytes()],
+                }
             )
 
-    schema = "doc_id array<long>, is_target array<boolean>, n_tokens array<long>, tokens binary"
-    return texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        .mapInArrow(encode, "doc_id array<long>, n_tokens array<long>, tokens binary")
+        .withColumn("block", F.monotonically_increasing_id())
+    )
 
 
-def _batches(packets: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    for some in batched(packets, _PACKETS_PER_BATCH):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, _PACKET_TYPE))
+def _with_target_flags(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    listed = target_ids.select("doc_id").distinct().withColumn("listed", F.lit(True))
+    members = blocks.select("block", F.posexplode("doc_id").alias("place", "doc_id"))
+    flags = collect_ordered(F.isnotnull("listed"), "place").alias("is_target")
+    return blocks.join(members.join(listed, "doc_id", "left").groupBy("block").agg(flags), "block")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _each_block(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[dict, Block]]:
     for batch in batches:
-        for row in batch.to_struct_array():
-            yield row.as_py()
+        for stored in batch.to_struct_array():
+            row = stored.as_py()
+            yield row, Block(row["tokens"], row["n_tokens"], order)
 
 
-def _to_shards(
-    blocks: DataFrame, order: int, n_shards: int, entries: Callable[[Block, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Send each shard its part of a table with a row per key, made from a block and its flags."""
-
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in _rows(batches):
-            block = Block(row["tokens"], row["n_tokens"], order)
-            table = entries(block, np.array(row["is_target"]))
-            for shard, places in block.by_shard(n_shards):
-                yield shard, row["block"], pack(table[places])
-
-    return blocks.drop("doc_id").mapInArrow(lambda batches: _batches(packets(batches)), _PACKETS)
-
-
-def _count(corpus: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """One packet per shard, of no block: its keys with their target and background counts."""
-
-    def entries(block: Block, is_target: np.ndarray) -> np.ndarray:
-        everywhere = block.counts(np.ones_like(is_target))
-        return np.column_stack([block.keys, block.counts(is_target), everywhere])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.empty((0, 3), np.int64)
-        for batch in batches:
-            shard, parts = batch["shard"][0].as_py(), batch["data"].to_pylist()
-            total = ngrams.sum_by_key([total, *(unpack(data, 3) for data in parts)])
-        yield from _batches([(shard, None, pack(total))])
-
-    packets = _to_shards(corpus, order, n_shards, entries)
-    return packets.groupBy("shard").applyInArrow(add_up, _PACKETS)
-
-
-def _look_up(blocks: DataFrame, models: MatchedModels) -> DataFrame:
-    """Per block and shard, both counts of the block's keys. Requests stream past each shard."""
-
-    def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        loaded = keys = counts = None
-        for row in _rows(batches):
-            if row["block"] is None:
-                table = unpack(row["data"], 3)
-                loaded, keys, counts = row["shard"], table[:, 0].copy(), table[:, 1:]
-                continue
-            wanted = unpack(row["data"], 1).ravel()
-            found = np.zeros((len(wanted), 2), np.int64)
-            if row["shard"] == loaded:
-                places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = counts[places] * (keys[places] == wanted)[:, None]
-            yield row["shard"], row["block"], pack(found)
-
-    requests = _to_shards(blocks, models.order, models.n_shards, lambda block, _: block.keys)
-    return (
-        models.counts.union(requests)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-        .mapInArrow(lambda batches: _batches(replies(batches)), _PACKETS)
-    )
+def _count(corpus: DataFrame, order: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block in _each_block(batches, order):
+            yield pa.record_batch(block.counts(row["is_target"])._asdict())
+
+    of_blocks = corpus.mapInArrow(count, "key long, target long, background long")
+    return of_blocks.groupBy("key").sum("target", "background").toDF(*Counts._fields)
+
 
+def _commonest(counts: DataFrame, limit: int) -> Counts:
+    """At most `limit` n-grams, from the top of a histogram with eight bands per doubling."""
+    band = F.floor(8 * F.log2("background"))
+    bands = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    fitting = [number for (number, _), total in zip(bands, totals) if total <= limit]
+    return Counts.of_table(counts.where(band.isin(fitting)).toArrow())
 
-def _score(blocks: DataFrame, models: MatchedModels, leave_out: bool) -> DataFrame:
-    order, n_shards = models.order, models.n_shards
-    target, background = models.target, models.background
 
-    def losses(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        (row,) = stored.to_pylist()
-        block = Block(row["tokens"], row["n_tokens"], order)
-        asked = np.concatenate([places for _, places in block.by_shard(n_shards)])
-        counts = np.empty((len(asked), 2), np.int64)
-        answers = replies.sort_by("shard")["data"].to_pylist()
-        counts[asked] = np.concatenate([unpack(data, 2) for data in answers])
+def _rarer_counts(blocks: DataFrame, counts: DataFrame, common: Broadcast, order: int) -> DataFrame:
+    """Per `asker`, a block, the counts of those of its n-grams that are not among the common."""
 
-        own = block.own_counts() if leave_out else 0
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block in _each_block(batches, order):
+            keys = block.counts(row["is_target"]).key
+            rare = keys[common.value.look_up(keys)[1] == 0]
+            yield pa.record_batch({"key": rare, "asker": np.full(len(rare), row["block"])})
+
+    return blocks.mapInArrow(ask, "key long, asker long").join(counts.hint("merge"), "key")
+
+
+def _score(
+    blocks: DataFrame, models: MatchedModels, max_broadcast: int, leave_out: bool
+) -> DataFrame:
+    order, target, background = models.order, models.target, models.background
+    common = broadcast_with_code(blocks.sparkSession, _commonest(models.counts, max_broadcast))
+
+    def losses(stored: pa.Table, rare: pa.Table) -> pa.Table:
+        ((row, block),) = _each_block(stored.to_batches(), order)
+        keys, numbers = np.unique(block.ngrams, return_inverse=True)
+        counts = common.value.look_up(keys) + Counts.of_table(rare).look_up(keys)
+        own = block.own_counts(numbers) if leave_out else 0
         in_background = np.full(len(block.lengths), leave_out)
-        in_target = in_background & row["is_target"]
         result = {name: stored[name][0].values for name in ("doc_id", "is_target", "n_tokens")}
         for name, model, of_model, left_out in (
-            ("target_loss", target, counts[:, 0], in_target),
-            ("background_loss", background, counts[:, 1], in_background),
+            ("target_loss", target, counts[0], in_background & row["is_target"]),
+            ("background_loss", background, counts[1], in_background),
         ):
-            others = of_model[block.ngrams] - own * left_out[block.owner]
+            others = of_model[numbers] - own * left_out[block.owner]
             result[name] = model.mean_losses(block, others, left_out)
         return pa.table(result)
 
-    by_block = blocks.groupBy("block").cogroup(_look_up(blocks, models).groupBy("block"))
-    scored = by_block.applyInArrow(losses, _LOSSES)
+    rarer = _rarer_counts(blocks, models.counts, common, order)
+    scored = blocks.groupBy("block").cogroup(rarer.groupBy("asker")).applyInArrow(losses, _LOSSES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

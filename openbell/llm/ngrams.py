@@ -1,10 +1,10 @@
-"""N-grams of one block of documents: their keys, their packed counts and their losses."""
+"""N-grams of one block of documents: their keys, their counts and their losses."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import zstandard
+import pyarrow as pa
 
 from openbell.llm.text import offsets_of
 
@@ -14,12 +14,34 @@ MAX_WORDS = 2**16 - FIRST_WORD
 MAX_ORDER = 4
 
 
+class Counts(NamedTuple):
+    """Sorted keys, and how often each occurs in the target and in the background."""
+
+    key: np.ndarray
+    target: np.ndarray
+    background: np.ndarray
+
+    @classmethod
+    def of_table(cls, table: pa.Table) -> "Counts":
+        """From columns of the same names, in any order of rows."""
+        order = np.argsort(table["key"].to_numpy())
+        return cls(*(table[name].to_numpy()[order] for name in cls._fields))
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """A row of target counts and a row of background counts; 0 for a key that is absent."""
+        places = np.searchsorted(self.key, keys)
+        found = np.flatnonzero(places < len(self.key))
+        found = found[self.key[places[found]] == keys[found]]
+        counts = np.zeros((2, len(keys)), np.int64)
+        counts[:, found] = self.target[places[found]], self.background[places[found]]
+        return counts
+
+
 class Block:
     """Documents as token ids, each ending in BOUNDARY, which also stands for what precedes it.
 
     Attributes:
-        keys: The distinct n-grams of all orders, sorted.
-        ngrams: Per order and token, the place in `keys` of the n-gram that ends at the token.
+        ngrams: Per order and token, the key of the n-gram that ends at the token.
         owner: Per token, the number of its document.
     """
 
@@ -30,26 +52,22 @@ class Block:
         self.owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(ids)) - self.starts[self.owner]
         earlier = [np.where(place >= n, np.roll(ids, n), BOUNDARY) << 16 * n for n in range(order)]
-        self.keys, ngrams = np.unique(np.cumsum(earlier, axis=0), return_inverse=True)
-        self.ngrams = ngrams.reshape(order, -1)
-
-    def counts(self, chosen: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the chosen documents."""
-        return np.bincount(self.ngrams[:, chosen[self.owner]].ravel(), minlength=len(self.keys))
-
-    def own_counts(self) -> np.ndarray:
+        self.ngrams = np.cumsum(earlier, axis=0)
+
+    def counts(self, is_target: Sequence[bool]) -> Counts:
+        """The counts of this block alone."""
+        keys, background = np.unique(self.ngrams, return_counts=True)
+        in_target = self.ngrams[:, np.asarray(is_target)[self.owner]]
+        target_keys, counts = np.unique(in_target, return_counts=True)
+        target = np.zeros_like(background)
+        target[np.searchsorted(keys, target_keys)] = counts
+        return Counts(keys, target, background)
+
+    def own_counts(self, key_numbers: np.ndarray) -> np.ndarray:
         """Per order and token, how often its n-gram occurs in its own document."""
-        pairs = self.owner * len(self.keys) + self.ngrams
+        pairs = key_numbers * len(self.lengths) + self.owner
         _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        return counts[pair].reshape(self.ngrams.shape)
-
-    def by_shard(self, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that some keys hash to, in order, with the places of those keys."""
-        mixed = self.keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        shards = (mixed >> np.uint64(32)) % np.uint64(n_shards)
-        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-        firsts = np.flatnonzero(np.append(True, np.diff(shards[order])))
-        return zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:]))
+        return counts[pair]
 
 
 class Smoothing(NamedTuple):
@@ -74,23 +92,3 @@ class Smoothing(NamedTuple):
             contexts = np.roll(of_order, 1)
             contexts[block.starts] = self.n_docs - left_out
         return np.add.reduceat(-np.log2(probability), block.starts) / block.lengths
-
-
-def pack(table: np.ndarray) -> bytes:
-    """Compress rows of 64-bit numbers. Grouping bytes by significance puts the zeros together."""
-    planes = np.ascontiguousarray(table).view(np.uint8).reshape(len(table), -1).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(data: bytes, n_columns: int) -> np.ndarray:
-    """The inverse of `pack`."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8 * n_columns, -1)
-    return planes.T.copy().view(np.int64)
-
-
-def sum_by_key(tables: Sequence[np.ndarray]) -> np.ndarray:
-    """Merge tables whose first column is a key, adding up the others. The result is sorted."""
-    rows = np.concatenate(tables)
-    rows = rows[np.argsort(rows[:, 0])]
-    firsts = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
-    return np.column_stack([rows[firsts, 0], np.add.reduceat(rows[:, 1:], firsts)])

@@ -70,10 +70,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the documents labelled good and not toxic each document is."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    wanted = labels.groupBy("doc_id").agg(F.expr("every(quality = 1 AND toxic = 0) AS wanted"))
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    models = cross_entropy.fit_models(docs.join(wanted, "doc_id", "left"), F.col("wanted"))
+    wanted = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    models = cross_entropy.fit_models(read_corpus_table(spark, data_dir), wanted)
     return cross_entropy.score_corpus(models)
 
 

@@ -3,8 +3,6 @@ import random
 from collections import Counter
 
 import pytest
-import regex
-from pyspark.sql import functions as F
 
 from openbell.llm import plans
 from openbell.llm.cross_entropy import NgramSettings, fit_models, score_corpus, score_new_documents
@@ -17,7 +15,7 @@ class PlainModels:
 
     def __init__(self, rows, settings):
         self.settings = settings
-        seen = Counter(word for _, text, lang in rows if lang == "en" for word in self.words(text))
+        seen = Counter(word for _, text, _ in rows for word in self.words(text))
         ranked = sorted(seen, key=lambda word: (-seen[word], word))[: settings.max_words]
         self.vocabulary = {word for word in ranked if seen[word] >= settings.min_count}
         self.target = self.count(text for _, text, lang in rows if lang == "en")
@@ -25,7 +23,7 @@ class PlainModels:
 
     @staticmethod
     def words(text):
-        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").casefold())
+        return (text or "").encode().split()
 
     def events(self, text):
         """Per token, its context of each length together with the token."""
@@ -63,11 +61,11 @@ def test_scores_equal_those_of_plain_dictionaries(spark, order):
     rows += [(i, prose(draw, draw.randrange(40), 30), "de") for i in range(20, 40)]
     rows += [*rows[:2], *((None, text, None) for text in ODD_TEXTS)]
     docs = with_clashing_columns(frame(spark, rows))
-    models = fit_models(docs, F.col("lang") == "en", settings, ngrams_per_shard=5000)
+    models = fit_models(docs, docs.where("lang = 'en' OR doc_id IS NULL"), settings)
 
     plain = PlainModels(rows, settings)
     expected = [(i, lang == "en", *plain.score(text, lang == "en", True)) for i, text, lang in rows]
-    assert_same_rows(score_corpus(models).collect(), expected)
+    assert_same_rows(score_corpus(models, max_broadcast=10 * order).collect(), expected)
     unseen = [(1, prose(draw, 300, 15)), (2, "never seen"), (3, None)]
     scored = score_new_documents(frame(spark, unseen), models)
     assert_same_rows(scored.collect(), [(i, *plain.score(text)) for i, text in unseen])
@@ -75,16 +73,15 @@ def test_scores_equal_those_of_plain_dictionaries(spark, order):
 
 def test_no_target_and_no_documents(spark):
     docs = frame(spark, [(1, "some words"), (2, "more")])
-    scored = score_corpus(fit_models(docs, F.lit(False)))
+    scored = score_corpus(fit_models(docs, docs.limit(0)))
     assert [row.target_loss for row in scored.collect()] == [1.0, 1.0]
-    nothing = fit_models(docs.limit(0), F.lit(True))
+    nothing = fit_models(docs.limit(0), docs)
     assert score_corpus(nothing).collect() == []
     assert [row.score for row in score_new_documents(docs, nothing).collect()] == [0.0, 0.0]
 
 
-def test_junk_is_less_like_the_target_than_good_documents_outside_it(spark, data_dir):
+def test_junk_ranks_behind_good_documents(spark, data_dir):
     labels = plans.read_corpus_table(spark, data_dir, "labels")
-    outside = plans.score_cross_entropy(spark, data_dir).where("NOT is_target")
-    by_label = outside.join(labels, "doc_id").groupBy("quality")
-    medians = dict(by_label.agg(F.median("score")).collect())
-    assert medians[0] > medians[1]
+    rows = plans.score_cross_entropy(spark, data_dir).join(labels, "doc_id").collect()
+    junk, good = ([row.score for row in rows if row.quality == label] for label in (0, 1))
+    assert sum(one > other for one in junk for other in good) > 0.9 * len(junk) * len(good)
