@@ -39,7 +39,8 @@ def with_group_value(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), task_count(rows.sparkSession)))
     of_part = salted.groupBy(*part).agg(combine(value).alias(name))
     of_group = of_part.withColumn(name, combine(name).over(Window.partitionBy(*by)))
-    return salted.join(of_group, part).drop("_salt")
+    # Were the rows broadcast, the result would be spread by group and not by part.
+    return salted.join(of_group.hint("merge"), part).drop("_salt")
 
 
 def salted_join(
