@@ -63,38 +63,56 @@ class Token(NamedTuple):
     setting: Setting
 
 
-def tokenize(html: str) -> list[Token]:
-    """The tags and text of a page, without comments, scripts and styles, in linear time."""
-    tokens: list[Token] = []
-    names, settings, n_open = [""], [Setting()], Counter()
-
-    def close(name: str) -> Setting:
-        while True:
-            closed, setting = names.pop(), settings.pop()
-            n_open[closed] -= 1
+class _OpenElements:
+    """The elements that are open at a point of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.names, self.settings = [""], [Setting()]
+        self.counts: Counter = Counter()
+        self.has_headline = False
+
+    def open(self, name: str, attributes: str) -> Setting:
+        """Enter an element, ending those that it ends, and return the setting within it."""
+        while name in _ENDED_BY.get(self.settings[-1].block, ()):
+            self.close(self.settings[-1].block)
+        if name == "h1" and self.counts["article"] and not self.has_headline:
+            self._trust_article()
+        setting = _inside(self.settings[-1], name, attributes)
+        if name not in _VOID and (name == "a" or not attributes.endswith("/")):
+            self.names.append(name)
+            self.settings.append(setting)
+            self.counts[name] += 1
+        return setting
+
+    def close(self, name: str) -> Setting:
+        """Leave an element and all within it, if it is open, and return its setting."""
+        while self.counts[name]:
+            closed, setting = self.names.pop(), self.settings.pop()
+            self.counts[closed] -= 1
             if closed == name:
                 return setting
+        return self.settings[-1]
+
+    def _trust_article(self) -> None:
+        """The first article with a headline is content, even in a form or an unclosed menu."""
+        self.has_headline = True
+        depth = self.names.index("article")
+        self.settings[depth:] = [Setting(each.block, "article") for each in self.settings[depth:]]
 
+
+def tokenize(html: str) -> list[Token]:
+    """The tags and text of a page, without comments, scripts and styles, in linear time."""
+    tokens, elements = [], _OpenElements()
     parts = _MARKUP.split(html)
     closers, tags, attribute_lists = parts[2::5], parts[3::5], parts[4::5]
     for text, closer, tag, attributes in zip(parts[::5], closers, tags, attribute_lists):
         if text:
-            tokens.append(Token("", _decode(text), settings[-1]))
-        if not tag:
-            continue
-        name = tag.lower()
-        if closer:
-            setting = close(name) if n_open[name] else settings[-1]
-        else:
-            while name in _ENDED_BY.get(settings[-1].block, ()):
-                close(settings[-1].block)
-            setting = _inside(settings[-1], name, attributes)
-            if name not in _VOID and (name == "a" or not attributes.endswith("/")):
-                names.append(name)
-                settings.append(setting)
-                n_open[name] += 1
-        tokens.append(Token(name, "", setting))
-    return [*tokens, Token("", _decode(parts[-1]), settings[-1])]
+            tokens.append(Token("", _decode(text), elements.settings[-1]))
+        if tag:
+            name = tag.lower()
+            setting = elements.close(name) if closer else elements.open(name, attributes)
+            tokens.append(Token(name, "", setting))
+    return [*tokens, Token("", _decode(parts[-1]), elements.settings[-1])]
 
 
 def _decode(text: str) -> str:

@@ -133,6 +133,12 @@ def _check_supported(settings: dict) -> None:
         and not last["add_prefix_space"]
         and patterns == ([] if last.get("use_regex", True) else [_WORD_PATTERN])
     )
+    normalizer = settings["normalizer"] or {"normalizers": []}
+    plain_text = all(
+        step["type"] in ("NFC", "NFD", "Lowercase")
+        or (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
+        for step in normalizer.get("normalizers", [normalizer])
+    )
     plain_specials = not any(
         token["single_word"]
         or token["lstrip"]
@@ -141,5 +147,5 @@ def _check_supported(settings: dict) -> None:
         or re.search(r"\s", token["content"])
         for token in settings["added_tokens"]
     )
-    if not (plain_model and plain_words and plain_specials):
+    if not (plain_model and plain_words and plain_text and plain_specials):
         raise ValueError("only plain byte-level BPE whose words end at white space is supported")

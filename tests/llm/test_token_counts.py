@@ -57,7 +57,10 @@ def test_odd_rows_are_counted_and_other_columns_kept(spark):
     assert count_tokens(docs.limit(0), str(tokenizer_file())).collect() == []
 
 
-def test_a_definition_that_would_be_miscounted_is_refused():
+@pytest.mark.parametrize(
+    "change", [{"pre_tokenizer": None}, {"normalizer": {"type": "Prepend", "prepend": "_"}}]
+)
+def test_a_definition_that_would_be_miscounted_is_refused(change):
     settings = json.loads(tokenizer_file().read_text("utf-8"))
     with pytest.raises(ValueError, match="byte-level BPE"):
-        TokenCounter(json.dumps(settings | {"pre_tokenizer": None}))
+        TokenCounter(json.dumps(settings | change))
