@@ -7,15 +7,17 @@
    a few million comparisons.
 3. *Matrix.* Store each group's union as (shingle, group) cells, and keep the shingles that several
    groups have. Similar documents are put in shards of bounded size.
-4. *Search.* A document visits the shards that share one of its rarest shingles. There its overlap
-   with each group's union bounds its similarity to the members, and only groups that qualify are
-   opened.
+4. *Search.* In a shard, a document's overlap with each group's union bounds its similarity to the
+   members, and only groups that qualify are opened. Every document searches its own shard, which
+   brings in what a large family's leaders missed. Then it visits the other shards where a larger
+   group shares one of its rarest shingles.
 
 Grouping only saves work: whatever link it misses, the search finds. Shingles are compared by
 64-bit hashes, which is the only approximation.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +41,8 @@ _DOCUMENT_LOAD = 100
 # Multiplying by an odd number permutes 64-bit hashes; each permutation gives one min-hash.
 _PERMUTATIONS = np.array([[0x2545F4914F6CDD1D], [0x5851F42D4C957F2D], [0x369DEA0F31A53F85]])
 _HASH_LIST = pa.list_(pa.int64())
+_GROUP_LINKS = "group_id long, other_id long"
+_LINKS = "doc_id long, other_id long, n_common long, n_union long"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -65,20 +69,23 @@ def duplicate_classes(
     texts, and rows without one are left out. Other columns are ignored, and no documents give no
     rows. `shard_shingles` sizes the search tasks and has no effect on the result.
     """
+
+    def search(queries: pa.Table, residents: pa.Table) -> pa.Table:
+        return link_groups(queries, residents, similarity)
+
     with scratch(docs.sparkSession) as keep:
         sets, copies, originals = _distinct_sets(docs, similarity, keep)
         groups = smallest_reachable(copies.union(_leader_links(originals, similarity, keep)), keep)
-        members = _with_root(originals, "doc_id", groups, "group_id")
-        shards = keep(_in_shards(_with_shared_shingles(members, similarity, keep), shard_shingles))
-        links = _visits(shards, similarity, shard_shingles, keep).applyInArrow(
-            lambda queries, residents: link_groups(queries, residents, similarity),
-            "group_id long, other_id long",
-        )
-        components = smallest_reachable(links, keep)
+        members = _with_shared_shingles(_regrouped(originals, groups), similarity, keep)
+        shards = keep(_in_shards(members, shard_shingles))
+        at_home = shards.groupBy("shard").applyInArrow(lambda own: search(own, own), _GROUP_LINKS)
+        nearby = smallest_reachable(at_home, keep)
+        ranked = keep(_ranked(_regrouped(shards, nearby)))
+        visits = _visits(ranked, similarity, shard_shingles, keep)
+        distant = smallest_reachable(visits.applyInArrow(search, _GROUP_LINKS), keep)
 
-        grouped = _with_root(sets.select("doc_id", "n_shingles"), "doc_id", groups, "group_id")
-        classes = _with_root(grouped, "group_id", components, "component_id")
-        return materialize(classes.select("doc_id", "n_shingles", "component_id"))
+        classes = reduce(_regrouped, (groups, nearby, distant), sets)
+        return materialize(classes.selectExpr("doc_id", "n_shingles", "group_id AS component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -95,27 +102,33 @@ def similar_pairs(
     Here a query opens its own group too. A family of n different near copies has up to n^2 / 2
     links, so where only the classes matter, `duplicate_classes` is far cheaper.
     """
+
+    def search(queries: pa.Table, residents: pa.Table) -> pa.Table:
+        return link_documents(queries, residents, similarity)
+
     with scratch(docs.sparkSession) as keep:
         _, copies, originals = _distinct_sets(docs, similarity, keep)
         groups = smallest_reachable(_leader_links(originals, similarity, keep), keep)
-        alone = originals.withColumn("group_id", F.col("doc_id"))
-        shards = _in_shards(_with_shared_shingles(alone, similarity, keep), shard_shingles)
-        shards = keep(_with_root(shards.drop("group_id"), "doc_id", groups, "group_id"))
-        found = _visits(shards, similarity, shard_shingles, keep).applyInArrow(
-            lambda queries, residents: link_documents(queries, residents, similarity),
-            "doc_id long, other_id long, n_common long, n_union long",
-        )
-        links = found.distinct().selectExpr("doc_id", "other_id", "n_common / n_union AS jaccard")
+        singly = _in_shards(_with_shared_shingles(originals, similarity, keep), shard_shingles)
+        shards = keep(_regrouped(_ranked(singly), groups))
+        at_home = shards.groupBy("shard").applyInArrow(lambda own: search(own, own), _LINKS)
+        distant = _visits(shards, similarity, shard_shingles, keep).applyInArrow(search, _LINKS)
+        found = at_home.union(distant).distinct()
+        links = found.selectExpr("doc_id", "other_id", "n_common / n_union AS jaccard")
         return SimilarPairs(materialize(links), materialize(copies))
 
 
 def _distinct_sets(
     docs: DataFrame, similarity: Similarity, keep: Keep
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All screened sets; the copies among those that pass, with their originals; the originals."""
+    """All screened sets; the copies among those that pass, with their originals; the originals.
+
+    Each set starts as a group of its own.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.where(F.isnotnull("doc_id"))
     sets = keep(_screened_sets(texts, keep(_unique_counts(texts, similarity)), similarity))
+    sets = sets.withColumn("group_id", F.col("doc_id"))
     passed = sets.where(F.isnotnull("digest"))
     digests = passed.select("doc_id", "digest")
     copies = with_group_value(digests, "original", F.min, "doc_id", ["digest"], "doc_id")
@@ -123,8 +136,10 @@ def _distinct_sets(
     return sets, copies, passed.join(copies, "doc_id", "left_anti")
 
 
-def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
-    return rows.join(roots.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move the rows of groups that have been merged to the group that they were merged into."""
+    merged = rows.join(roots.toDF("group_id", "root"), "group_id", "left")
+    return merged.withColumn("group_id", F.coalesce("root", "group_id")).drop("root")
 
 
 def _unique_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,10 +211,13 @@ def _leader_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFr
     """Links from sets to the leaders of their min-hashes.
 
     The leader is the set with the least of its own, such as the text that the others were made
-    from, because that is the one that most of them link with.
+    from, because that is the one that most of them link with. For the sake of variety, ties go to
+    the largest set for the first min-hash, to any for the second and to the smallest for the third.
     """
-    standing = F.struct("n_unique", "n_shingles", "doc_id").alias("standing")
-    keyed = sets.select("doc_id", standing, F.explode("min_hashes").alias("key"))
+    tie = (F.col("number") - 1) * F.col("n_shingles")
+    standing = F.struct("n_unique", tie, "doc_id", "n_shingles").alias("standing")
+    keyed = sets.select("*", F.posexplode("min_hashes").alias("number", "key"))
+    keyed = keyed.select("doc_id", "key", standing)
     led = with_group_value(keyed, "leader", F.min, "standing", ["key"], "doc_id")
     sizes = F.col("standing.n_shingles"), F.col("leader.n_shingles")
     pairs = keep(
@@ -234,17 +252,19 @@ def _with_shared_shingles(sets: DataFrame, similarity: Similarity, keep: Keep) -
 
 
 def _in_shards(members: DataFrame, shard_shingles: int) -> DataFrame:
-    """Add a `shard` of bounded load, mostly that of similar sets, and the group's `rank`."""
+    """Add a `shard` of bounded load, mostly that of similar sets."""
     loaded = members.withColumn("load", F.size("shingles") + _DOCUMENT_LOAD)
     n_bins = 1 + (loaded.agg(F.sum("load")).first()[0] or 0) // shard_shingles
-    binned = loaded.select(
-        "doc_id", "group_id", "load", F.pmod(F.array_min("shingles"), n_bins).alias("bin")
-    )
-    sized = with_group_value(binned, "group_load", F.sum, "load", ["group_id"], "doc_id")
-    ranks = sized.select("doc_id", F.struct("group_load", "group_id").alias("rank"))
+    binned = loaded.select("doc_id", "load", F.pmod(F.array_min("shingles"), n_bins).alias("bin"))
     parts = _in_parts(binned, "bin", shard_shingles)
     shards = parts.select("doc_id", (F.col("part") * n_bins + F.col("bin")).alias("shard"))
-    return loaded.join(ranks, "doc_id").join(shards, "doc_id")
+    return loaded.join(shards, "doc_id")
+
+
+def _ranked(members: DataFrame) -> DataFrame:
+    """Add the `rank` of each member's group, which grows with the group's load."""
+    sized = with_group_value(members, "group_load", F.sum, "load", ["group_id"], "doc_id")
+    return sized.withColumn("rank", F.struct("group_load", "group_id")).drop("group_load")
 
 
 def _in_parts(rows: DataFrame, key: str, part_load: int) -> DataFrame:
@@ -257,7 +277,7 @@ def _in_parts(rows: DataFrame, key: str, part_load: int) -> DataFrame:
 def _visits(
     members: DataFrame, similarity: Similarity, shard_shingles: int, keep: Keep
 ) -> PandasCogroupedOps:
-    """Pair queries with shards. Of two groups, the members of the lower rank are the queries.
+    """Pair queries with other shards. Of two groups, the members of the lower rank are the queries.
 
     Sets that link share a shingle among the first few of both, so these decide which shards a
     query visits. A shard with many visitors is copied, and each copy gets a part of them.
@@ -266,7 +286,8 @@ def _visits(
     rarest = F.slice("shingles", 1, (F.size("shingles") - least_common + 1).cast("int"))
     probes = members.select("doc_id", "load", "rank", "shard", F.explode(rarest).alias("shingle"))
     directory = probes.groupBy("shingle", "shard").agg(F.max("rank").alias("top_rank"))
-    visits = probes.drop("shard").join(directory, "shingle").where("rank < top_rank")
+    met = probes.withColumnRenamed("shard", "home").join(directory, "shingle")
+    visits = met.where("shard != home AND rank < top_rank")
     visits = keep(visits.select("doc_id", "load", "shard").distinct())
     visits = keep(_in_parts(visits, "shard", shard_shingles))
 

@@ -86,6 +86,22 @@ def test_the_matrix_alone_finds_every_link_that_grouping_misses(spark, monkeypat
     assert_same_rows(found.collect(), brute_force(texts, Similarity()))
 
 
+def test_a_large_family_is_merged_without_searching_every_shard(spark, monkeypatch):
+    in_parts, n_rows = jaccard_join._in_parts, {}
+
+    def counting(rows, key, load):
+        n_rows[key] = rows.count()
+        return in_parts(rows, key, load)
+
+    monkeypatch.setattr(jaccard_join, "_in_parts", counting)
+    draw = random.Random(0)
+    base = prose(draw, 200)
+    family = frame(spark, [(i, with_edits(draw, base, draw.randint(1, 3))) for i in range(3000)])
+    classes = duplicate_classes(family, shard_shingles=30_000)
+    assert classes.select("component_id").distinct().collect() == [(0,)]
+    assert n_rows["shard"] < 100
+
+
 def test_the_plan_matches_sql_and_leaves_no_scratch_tables(spark, data_dir):
     found = plans.near_duplicate_classes(spark, data_dir)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch_*"))
