@@ -11,8 +11,8 @@ keys for all the others.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
+from itertools import accumulate, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,9 @@ def score_corpus(models: MatchedModels, max_broadcast: int = MAX_BROADCAST_NGRAM
     Other columns are ignored, and no documents give no rows. Without any target document the
     target model is uniform. `max_broadcast` has no effect on any score.
     """
-    return _score(models.corpus, models, max_broadcast, leave_out=True)
+    # An n-gram that occurs once counts 0 as soon as its document is left out, like an absent one.
+    repeated = replace(models, counts=models.counts.where("background > 1"))
+    return _score(models.corpus, repeated, max_broadcast, leave_out=True)
 
 
 def score_new_documents(
@@ -176,9 +178,13 @@ def _with_target_flags(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
 
 
 def _each_block(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[dict, Block]]:
+    """Each block with its stored row, in which lists are left as Arrow arrays."""
     for batch in batches:
         for stored in batch.to_struct_array():
-            row = stored.as_py()
+            row = {
+                name: cell.values if isinstance(cell, pa.ListScalar) else cell.as_py()
+                for name, cell in stored.items()
+            }
             yield row, Block(row["tokens"], row["n_tokens"], order)
 
 
@@ -200,16 +206,21 @@ def _commonest(counts: DataFrame, limit: int) -> Counts:
     return Counts.of_table(counts.where(band.isin(fitting)).toArrow())
 
 
-def _rarer_counts(blocks: DataFrame, counts: DataFrame, common: Broadcast, order: int) -> DataFrame:
-    """Per `asker`, a block, the counts of those of its n-grams that are not among the common."""
+def _with_rare_counts(
+    blocks: DataFrame, counts: DataFrame, common: Broadcast, order: int
+) -> DataFrame:
+    """Add `rare`: the counts of those of a block's n-grams that are not among the common."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _each_block(batches, order):
             keys = block.counts(row["is_target"]).key
             rare = keys[common.value.look_up(keys)[1] == 0]
-            yield pa.record_batch({"key": rare, "asker": np.full(len(rare), row["block"])})
+            yield pa.record_batch({"key": rare, "block": np.full(len(rare), row["block"])})
 
-    return blocks.mapInArrow(ask, "key long, asker long").join(counts.hint("merge"), "key")
+    found = blocks.mapInArrow(ask, "key long, block long").join(counts.hint("merge"), "key")
+    listed = found.groupBy("block").agg(F.collect_list(F.struct(*Counts._fields)).alias("rare"))
+    joined = blocks.join(listed.hint("merge"), "block", "left")
+    return joined.withColumn("rare", F.coalesce("rare", F.array()))
 
 
 def _score(
@@ -218,21 +229,21 @@ def _score(
     order, target, background = models.order, models.target, models.background
     common = broadcast_with_code(blocks.sparkSession, _commonest(models.counts, max_broadcast))
 
-    def losses(stored: pa.Table, rare: pa.Table) -> pa.Table:
-        ((row, block),) = _each_block(stored.to_batches(), order)
+    def losses(row: dict, block: Block) -> pa.RecordBatch:
         keys, numbers = np.unique(block.ngrams, return_inverse=True)
-        counts = common.value.look_up(keys) + Counts.of_table(rare).look_up(keys)
+        rare = Counts.of_table(pa.Table.from_struct_array(row["rare"]))
+        counts = common.value.look_up(keys) + rare.look_up(keys)
         own = block.own_counts(numbers) if leave_out else 0
         in_background = np.full(len(block.lengths), leave_out)
-        result = {name: stored[name][0].values for name in ("doc_id", "is_target", "n_tokens")}
+        result = {name: row[name] for name in ("doc_id", "is_target", "n_tokens")}
         for name, model, of_model, left_out in (
-            ("target_loss", target, counts[0], in_background & row["is_target"]),
+            ("target_loss", target, counts[0], in_background & np.asarray(row["is_target"])),
             ("background_loss", background, counts[1], in_background),
         ):
-            others = of_model[numbers] - own * left_out[block.owner]
+            others = np.maximum(of_model[numbers] - own * left_out[block.owner], 0)
             result[name] = model.mean_losses(block, others, left_out)
-        return pa.table(result)
+        return pa.record_batch(result)
 
-    rarer = _rarer_counts(blocks, models.counts, common, order)
-    scored = blocks.groupBy("block").cogroup(rarer.groupBy("asker")).applyInArrow(losses, _LOSSES)
+    informed = _with_rare_counts(blocks, models.counts, common, order)
+    scored = informed.mapInArrow(lambda rows: starmap(losses, _each_block(rows, order)), _LOSSES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
