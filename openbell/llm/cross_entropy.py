@@ -4,34 +4,32 @@ Two n-gram models are counted at once: one on the target documents and one, the
 whole corpus. They are matched in vocabulary, order and relative smoothing, so the difference of
 their losses reflects the texts and not the models. A low difference means like the target.
 
-Texts are never shuffled: they are turned into blocks of token ids, and each block stands for its
-documents with its distinct n-grams. No n-gram is pruned, so the table of counts grows with the
-corpus. A bounded number of the commonest n-grams is broadcast, which leaves a join without hot
-keys for all the others.
+The vocabulary is every word of the corpus and no n-gram is pruned, so both grow with the data.
+Texts are never shuffled: they are turned into blocks of word hashes, and each block stands for its
+documents with its distinct n-grams. The counts of a bounded number of common n-grams are broadcast,
+which leaves a shuffle without hot keys for all the others.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate, starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from openbell.functions.arrays import collect_ordered
-from openbell.llm import ngrams
-from openbell.llm.ngrams import BOUNDARY, FIRST_WORD, UNKNOWN, Block, Counts, Smoothing
+from openbell.llm.ngrams import Block, Counts, Smoothing, is_word, locate, pack
 from openbell.llm.text import broadcast_with_code, slices, split_words, whole_text
 from openbell.sources.files import materialize, scratch
 
 MAX_BROADCAST_NGRAMS = 1_000_000
 
-_MAX_WORD_BYTES = 64
 # Blocks are rows of about a megabyte. By default Parquet would buffer a hundred at a time.
 _BLOCK_STORAGE = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * 2**20)}
+_COUNTS = "key long, target long, background long"
 _LOSSES = (
     "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 )
@@ -41,22 +39,21 @@ _LOSSES = (
 class NgramSettings:
     """The shape of both models.
 
-    The vocabulary is the corpus' `max_words` commonest words of up to 64 bytes that occur at least
-    `min_count` times, ties going by spelling; all others are one unknown word. Each order is
-    smoothed towards the one below with `prior` pseudo-counts, and in the background with more in
-    proportion to its size.
+    Every word gets `word_prior` pseudo-counts, and each higher order is smoothed towards the one
+    below with `prior` pseudo-counts. The background gets more of both, in proportion to its size.
     """
 
     order: int = 2
-    max_words: int = ngrams.MAX_WORDS
-    min_count: int = 2
+    word_prior: float = 0.1
     prior: float = 1000.0
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= ngrams.MAX_ORDER and 0 <= self.max_words <= ngrams.MAX_WORDS):
-            raise ValueError(f"up to order {ngrams.MAX_ORDER} and {ngrams.MAX_WORDS} words fit")
-        if self.prior <= 0:
-            raise ValueError("the prior must be positive")
+        if self.order < 1 or min(self.word_prior, self.prior) <= 0:
+            raise ValueError("the order and the priors must be positive")
+
+    def priors(self, n_symbols: int) -> np.ndarray:
+        """The target's pseudo-counts per order."""
+        return np.array([self.word_prior * n_symbols, *[self.prior] * (self.order - 1)])
 
 
 @dataclass(frozen=True)
@@ -64,30 +61,31 @@ class MatchedModels:
     """Both models, and the corpus that they were counted on.
 
     Attributes:
-        counts: Per n-gram its `key`, and its counts in the `target` and in the `background`.
-        corpus: The blocks of token ids.
+        common: The `Counts` of the common n-grams. Those of the others are summed from the corpus.
+        corpus: The blocks of word hashes.
     """
 
     order: int
-    vocabulary: pa.Array
     target: Smoothing
     background: Smoothing
-    counts: DataFrame
+    common: Broadcast
     corpus: DataFrame
 
 
 def fit_models(
-    docs: DataFrame, target_ids: DataFrame, settings: NgramSettings = NgramSettings()
+    docs: DataFrame,
+    target_ids: DataFrame,
+    settings: NgramSettings = NgramSettings(),
+    max_broadcast: int = MAX_BROADCAST_NGRAMS,
 ) -> MatchedModels:
     """Count the n-grams of every row's whole `text`, and apart those with a listed `doc_id`.
 
     Words end at ASCII white space and keep their case and punctuation, in which junk gives itself
-    away. An end mark follows the last. Null and repeated ids in the list do not matter.
+    away. An end mark follows the last, and one more symbol stands for words outside the corpus.
+    Null and repeated ids in the list do not matter, and `max_broadcast` affects no score.
     """
     with scratch(docs.sparkSession) as keep:
-        words = keep(_commonest_words(docs, settings))
-        vocabulary = words.toArrow()["word"].combine_chunks().sort()
-        blocks = keep(_encode(docs, vocabulary), **_BLOCK_STORAGE)
+        blocks = keep(_encode(docs), **_BLOCK_STORAGE)
         corpus = materialize(_with_target_flags(blocks, target_ids), **_BLOCK_STORAGE)
         rows = corpus.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
         n_tokens, n_docs, target_tokens, target_docs = rows.selectExpr(
@@ -96,76 +94,55 @@ def fit_models(
             "coalesce(sum(n_tokens) FILTER (WHERE is_target), 0)",
             "count_if(is_target)",
         ).first()
-        counts = materialize(_count(corpus, settings.order))
+        census = keep(_census(corpus, settings.order))
+        n_symbols = max(census.where(is_word(F.col("key"))).count(), 1) + 1
+        common = _count_listed(corpus, _commonest(census, max_broadcast), settings.order)
 
-    n_symbols, size_ratio = len(vocabulary) + 2, max(n_tokens, 1) / max(target_tokens, 1)
-    target = Smoothing(target_tokens, target_docs, n_symbols, settings.prior)
-    background = Smoothing(n_tokens, n_docs, n_symbols, settings.prior * size_ratio)
-    return MatchedModels(settings.order, vocabulary, target, background, counts, corpus)
+    priors, size_ratio = settings.priors(n_symbols), max(n_tokens, 1) / max(target_tokens, 1)
+    target = Smoothing(target_tokens, target_docs, n_symbols, priors)
+    background = Smoothing(n_tokens, n_docs, n_symbols, priors * size_ratio)
+    shared = broadcast_with_code(docs.sparkSession, common)
+    return MatchedModels(settings.order, target, background, shared, corpus)
 
 
-def score_corpus(models: MatchedModels, max_broadcast: int = MAX_BROADCAST_NGRAMS) -> DataFrame:
-    """Score each row that the models were fitted on as if it alone had been left out of them.
+def score_corpus(models: MatchedModels) -> DataFrame:
+    """Score each row that the models were fitted on as if it alone had been left out of the counts.
 
     The columns are `doc_id`, `is_target`, `n_tokens`, `target_loss` and `background_loss` in bits
-    per token, and their difference, `score`. A null or empty text has one token, its end mark.
-    Every row is counted and scored by itself, whatever its id, and equal rows get equal scores.
-    Other columns are ignored, and no documents give no rows. Without any target document the
-    target model is uniform. `max_broadcast` has no effect on any score.
+    per token, and their difference, `score`. A null or empty text has one token, its end mark, and
+    a long one is scored whole. Every row is counted and scored by itself, whatever its id, and
+    equal rows get equal scores. Other columns are ignored, and no documents give no rows. Without
+    any target document the target model is uniform.
     """
-    # An n-gram that occurs once counts 0 as soon as its document is left out, like an absent one.
-    repeated = replace(models, counts=models.counts.where("background > 1"))
-    return _score(models.corpus, repeated, max_broadcast, leave_out=True)
+    per_key = Window.partitionBy("key")
+    sums = (F.sum(name).over(per_key).alias(name) for name in ("target", "background"))
+    rare = _rare_counts(models.corpus, models)
+    totals = rare.select("block", "key", *sums, F.col("background").alias("own"))
+    # Most n-grams stand in a single block, which knows their counts without being told.
+    return _score(models.corpus, totals.where("background > own"), models, in_corpus=True)
 
 
-def score_new_documents(
-    docs: DataFrame, models: MatchedModels, max_broadcast: int = MAX_BROADCAST_NGRAMS
-) -> DataFrame:
+def score_new_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
     """As `score_corpus`, for documents that the models have not seen."""
-    blocks = materialize(_encode(docs, models.vocabulary), **_BLOCK_STORAGE)
+    blocks = materialize(_encode(docs), **_BLOCK_STORAGE)
     outside = blocks.withColumn("is_target", F.array_repeat(F.lit(False), F.size("doc_id")))
-    return _score(outside, models, max_broadcast, leave_out=False).drop("is_target")
-
+    wanted = _rare_counts(outside, models).select("block", "key")
+    found = wanted.join(_summed(_rare_counts(models.corpus, models)).hint("merge"), "key")
+    return _score(outside, found, models, in_corpus=False).drop("is_target")
 
-def _commonest_words(docs: DataFrame, settings: NgramSettings) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            words = split_words(rows["text"])
-            spellings = words.spellings.cast(pa.string())
-            yield pa.record_batch({"word": spellings, "n": np.bincount(words.codes)})
 
-    return (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count, "word string, n long")
-        .where(F.octet_length("word") <= _MAX_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= settings.min_count)
-        .orderBy(F.desc("n"), "word")
-        .limit(settings.max_words)
-    )
-
-
-def _encode(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """One row per `block` of documents: their `doc_id`s, their `n_tokens`, and all `tokens`."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _encode(docs: DataFrame) -> DataFrame:
+    """One row per `block` of documents: their `doc_id`s, and their words as `pack` stores them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            words = split_words(rows["text"])
-            known = pc.add(pc.index_in(words.spellings, shared.value), FIRST_WORD)
-            ids = known.fill_null(UNKNOWN).to_numpy().astype(np.uint16)[words.codes]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-                    "n_tokens": [np.diff(words.offsets) + 1],
-                    "tokens": [np.insert(ids, words.offsets[1:], BOUNDARY).tobytes()],
-                }
-            )
+            ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
+            packed = {name: [value] for name, value in pack(split_words(rows["text"])).items()}
+            yield pa.record_batch({"doc_id": ids} | packed)
 
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .mapInArrow(encode, "doc_id array<long>, n_tokens array<long>, tokens binary")
+        .mapInArrow(encode, "doc_id array<long>, n_tokens array<long>, hashes binary, codes binary")
         .withColumn("block", F.monotonically_increasing_id())
     )
 
@@ -185,65 +162,88 @@ def _each_block(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple
                 name: cell.values if isinstance(cell, pa.ListScalar) else cell.as_py()
                 for name, cell in stored.items()
             }
-            yield row, Block(row["tokens"], row["n_tokens"], order)
+            yield row, Block(row, order)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").sum("target", "background").toDF(*Counts._fields)
+
 
+def _census(corpus: DataFrame, order: int) -> DataFrame:
+    """Every word's count `n`, and for a longer n-gram its count in the blocks that repeat it.
+
+    That gives the vocabulary's size and tells which n-grams are common, in few rows.
+    """
 
-def _count(corpus: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in _each_block(batches, order):
-            yield pa.record_batch(block.counts(row["is_target"])._asdict())
+        for _, block in _each_block(batches, order):
+            keys, n = np.unique(block.ngrams, return_counts=True)
+            yield pa.record_batch({"key": keys, "n": n}).filter(is_word(keys) | (n > 1))
 
-    of_blocks = corpus.mapInArrow(count, "key long, target long, background long")
-    return of_blocks.groupBy("key").sum("target", "background").toDF(*Counts._fields)
+    return corpus.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _commonest(counts: DataFrame, limit: int) -> Counts:
-    """At most `limit` n-grams, from the top of a histogram with eight bands per doubling."""
-    band = F.floor(8 * F.log2("background"))
-    bands = sorted(counts.groupBy(band).count().collect(), reverse=True)
+def _commonest(census: DataFrame, limit: int) -> np.ndarray:
+    """At most `limit` sorted keys, from the top of a histogram with eight bands per doubling."""
+    band = F.floor(8 * F.log2("n"))
+    bands = sorted(census.groupBy(band).count().collect(), reverse=True)
     totals = accumulate(size for _, size in bands)
     fitting = [number for (number, _), total in zip(bands, totals) if total <= limit]
-    return Counts.of_table(counts.where(band.isin(fitting)).toArrow())
+    return np.sort(census.where(band.isin(fitting)).select("key").toArrow()["key"].to_numpy())
 
 
-def _with_rare_counts(
-    blocks: DataFrame, counts: DataFrame, common: Broadcast, order: int
-) -> DataFrame:
-    """Add `rare`: the counts of those of a block's n-grams that are not among the common."""
+def _count_listed(corpus: DataFrame, keys: np.ndarray, order: int) -> Counts:
+    """The exact counts of some sorted keys, added up within each task first."""
+    listed = corpus.sparkSession.sparkContext.broadcast(keys)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = Counts(listed.value, *np.zeros((2, len(listed.value)), np.int64))
+        for _, block in _each_block(batches, order):
+            own = block.counts()
+            found, places = locate(sums.key, own.key)
+            sums.target[places] += own.target[found]
+            sums.background[places] += own.background[found]
+        yield pa.record_batch(sums._asdict()).filter(sums.background > 0)
+
+    return Counts.of_table(_summed(corpus.mapInArrow(count, _COUNTS)).toArrow())
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _rare_counts(blocks: DataFrame, models: MatchedModels) -> DataFrame:
+    """Each `block`'s own counts of the n-grams that are not among the common."""
+    order, common = models.order, models.common
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _each_block(batches, order):
-            keys = block.counts(row["is_target"]).key
-            rare = keys[common.value.look_up(keys)[1] == 0]
-            yield pa.record_batch({"key": rare, "block": np.full(len(rare), row["block"])})
+            own = block.counts()
+            is_common, _ = locate(common.value.key, own.key)
+            numbered = own._asdict() | {"block": np.full(len(own.key), row["block"])}
+            yield pa.record_batch(numbered).filter(~is_common)
 
-    found = blocks.mapInArrow(ask, "key long, block long").join(counts.hint("merge"), "key")
-    listed = found.groupBy("block").agg(F.collect_list(F.struct(*Counts._fields)).alias("rare"))
-    joined = blocks.join(listed.hint("merge"), "block", "left")
-    return joined.withColumn("rare", F.coalesce("rare", F.array()))
+    return blocks.mapInArrow(count, f"{_COUNTS}, block long")
 
 
-def _score(
-    blocks: DataFrame, models: MatchedModels, max_broadcast: int, leave_out: bool
-) -> DataFrame:
-    order, target, background = models.order, models.target, models.background
-    common = broadcast_with_code(blocks.sparkSession, _commonest(models.counts, max_broadcast))
+def _score(blocks: DataFrame, rare: DataFrame, models: MatchedModels, in_corpus: bool) -> DataFrame:
+    """Score blocks, given per `block` the corpus' counts of its `rare` n-grams."""
+    order, common = models.order, models.common
+    target, background = models.target, models.background
 
     def losses(row: dict, block: Block) -> pa.RecordBatch:
         keys, numbers = np.unique(block.ngrams, return_inverse=True)
-        rare = Counts.of_table(pa.Table.from_struct_array(row["rare"]))
-        counts = common.value.look_up(keys) + rare.look_up(keys)
-        own = block.own_counts(numbers) if leave_out else 0
-        in_background = np.full(len(block.lengths), leave_out)
+        told = Counts.of_table(pa.Table.from_struct_array(row["rare"]))
+        counts, own = common.value.look_up(keys) + told.look_up(keys), 0
+        if in_corpus:
+            counts, own = np.maximum(counts, block.counts()[1:]), block.own_counts(numbers)
         result = {name: row[name] for name in ("doc_id", "is_target", "n_tokens")}
         for name, model, of_model, left_out in (
-            ("target_loss", target, counts[0], in_background & np.asarray(row["is_target"])),
-            ("background_loss", background, counts[1], in_background),
+            ("target_loss", target, counts[0], block.is_target),
+            ("background_loss", background, counts[1], np.full(len(block.lengths), in_corpus)),
         ):
-            others = np.maximum(of_model[numbers] - own * left_out[block.owner], 0)
+            others = of_model[numbers] - own * left_out[block.owner]
             result[name] = model.mean_losses(block, others, left_out)
         return pa.record_batch(result)
 
-    informed = _with_rare_counts(blocks, models.counts, common, order)
+    listed = rare.groupBy("block").agg(F.collect_list(F.struct(*Counts._fields)).alias("rare"))
+    joined = blocks.join(listed.hint("merge"), "block", "left")
+    informed = joined.withColumn("rare", F.coalesce("rare", F.array()))
     scored = informed.mapInArrow(lambda rows: starmap(losses, _each_block(rows, order)), _LOSSES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

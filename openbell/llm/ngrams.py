@@ -1,17 +1,43 @@
 """N-grams of one block of documents: their keys, their counts and their losses."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from openbell.llm.text import offsets_of
+from openbell.llm.text import HASH_MULTIPLIER, Words, offsets_of
 
-# Token ids have 16 bits and are never 0, so n-grams of all orders fit distinct 64-bit keys.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-MAX_WORDS = 2**16 - FIRST_WORD
-MAX_ORDER = 4
+# The hash of the mark that ends a document, which also stands for what precedes its first word.
+_BOUNDARY = np.uint64(0x243F6A8885A308D3)
+
+
+def is_word(key):
+    """Whether a key is that of a single token; for arrays or columns.
+
+    A key is a 63-bit hash of its n-gram, followed by a bit that is set for the longer ones.
+    """
+    return key % 2 == 0
+
+
+def pack(words: Words) -> dict[str, Any]:
+    """Documents in stored form: the `hashes` of their distinct words, and the tokens' `codes`.
+
+    The codes' first bytes are stored together, then their second and so on, to compress well.
+    """
+    hashes = np.append(words.spelling_hashes(), _BOUNDARY)
+    codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1).astype(np.uint32)
+    planes = codes.view(np.uint8).reshape(-1, 4).T
+    n_tokens = np.diff(words.offsets) + 1
+    return {"n_tokens": n_tokens, "hashes": hashes.tobytes(), "codes": planes.tobytes()}
+
+
+def locate(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is in a sorted array, and the places of those that are."""
+    places = np.searchsorted(ordered, keys)
+    found = places < len(ordered)
+    found[found] = ordered[places[found]] == keys[found]
+    return found, places[found]
 
 
 class Counts(NamedTuple):
@@ -29,35 +55,38 @@ class Counts(NamedTuple):
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of target counts and a row of background counts; 0 for a key that is absent."""
-        places = np.searchsorted(self.key, keys)
-        found = np.flatnonzero(places < len(self.key))
-        found = found[self.key[places[found]] == keys[found]]
+        found, places = locate(self.key, keys)
         counts = np.zeros((2, len(keys)), np.int64)
-        counts[:, found] = self.target[places[found]], self.background[places[found]]
+        counts[:, found] = self.target[places], self.background[places]
         return counts
 
 
 class Block:
-    """Documents as token ids, each ending in BOUNDARY, which also stands for what precedes it.
+    """The n-grams of documents that were stored by `pack`, along with their `is_target` flags.
 
     Attributes:
         ngrams: Per order and token, the key of the n-gram that ends at the token.
         owner: Per token, the number of its document.
     """
 
-    def __init__(self, tokens: bytes, lengths: Sequence[int], order: int) -> None:
-        ids = np.frombuffer(tokens, np.uint16).astype(np.int64)
-        self.lengths = np.asarray(lengths)
+    def __init__(self, stored: Mapping[str, Any], order: int) -> None:
+        planes = np.frombuffer(stored["codes"], np.uint8).reshape(4, -1)
+        ids = np.frombuffer(stored["hashes"], np.uint64)[planes.T.flatten().view(np.uint32)]
+        self.lengths = np.asarray(stored["n_tokens"])
+        self.is_target = np.asarray(stored["is_target"])
         self.starts = offsets_of(self.lengths)[:-1]
-        self.owner = np.repeat(np.arange(len(lengths)), lengths)
+        self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
         place = np.arange(len(ids)) - self.starts[self.owner]
-        earlier = [np.where(place >= n, np.roll(ids, n), BOUNDARY) << 16 * n for n in range(order)]
-        self.ngrams = np.cumsum(earlier, axis=0)
+        self.ngrams = np.empty((order, len(ids)), np.int64)
+        hashes = np.zeros_like(ids)
+        for n in range(order):
+            hashes = hashes * HASH_MULTIPLIER + np.where(place >= n, np.roll(ids, n), _BOUNDARY)
+            self.ngrams[n] = hashes.view(np.int64) << 1 | (n > 0)
 
-    def counts(self, is_target: Sequence[bool]) -> Counts:
+    def counts(self) -> Counts:
         """The counts of this block alone."""
         keys, background = np.unique(self.ngrams, return_counts=True)
-        in_target = self.ngrams[:, np.asarray(is_target)[self.owner]]
+        in_target = self.ngrams[:, self.is_target[self.owner]]
         target_keys, counts = np.unique(in_target, return_counts=True)
         target = np.zeros_like(background)
         target[np.searchsorted(keys, target_keys)] = counts
@@ -76,7 +105,7 @@ class Smoothing(NamedTuple):
     n_tokens: int
     n_docs: int
     n_symbols: int
-    prior: float
+    priors: np.ndarray
 
     def mean_losses(self, block: Block, counts: np.ndarray, left_out: np.ndarray) -> np.ndarray:
         """Each document's bits per token, with P = (count + prior P') / (context count + prior).
@@ -87,8 +116,8 @@ class Smoothing(NamedTuple):
         """
         probability = 1 / self.n_symbols
         contexts = (self.n_tokens - left_out * block.lengths)[block.owner]
-        for of_order in counts:
-            probability = (of_order + self.prior * probability) / (contexts + self.prior)
+        for of_order, prior in zip(counts, self.priors):
+            probability = (of_order + prior * probability) / (contexts + prior)
             contexts = np.roll(of_order, 1)
             contexts[block.starts] = self.n_docs - left_out
         return np.add.reduceat(-np.log2(probability), block.starts) / block.lengths

@@ -19,9 +19,9 @@ from openbell.functions.numeric import as_column
 from openbell.sources.files import unique_name
 
 SLICE_BYTES = 2 * 2**20
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _ROW_BYTES = 64
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WIDE_SEPARATOR = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]")
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _ASCII_FOLDING = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS)).lower()
@@ -84,9 +84,13 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word of each text, the same on every machine."""
+        """The hash of each word of each text."""
+        return self.spelling_hashes()[self.codes]
+
+    def spelling_hashes(self) -> np.ndarray:
+        """A 64-bit hash for each distinct word, the same on every machine."""
         distinct = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -117,7 +121,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of `width` consecutive word hashes."""
     windows = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for shift in range(width):
-        windows *= _MULTIPLIER
+        windows *= HASH_MULTIPLIER
         windows += hashes[shift : shift + len(windows)]
     return windows
 

@@ -15,9 +15,7 @@ class PlainModels:
 
     def __init__(self, rows, settings):
         self.settings = settings
-        seen = Counter(word for _, text, _ in rows for word in self.words(text))
-        ranked = sorted(seen, key=lambda word: (-seen[word], word))[: settings.max_words]
-        self.vocabulary = {word for word in ranked if seen[word] >= settings.min_count}
+        self.vocabulary = {word for _, text, _ in rows for word in self.words(text)}
         self.target = self.count(text for _, text, lang in rows if lang == "en")
         self.background = self.count(text for _, text, _ in rows)
 
@@ -28,8 +26,7 @@ class PlainModels:
     def events(self, text):
         """Per token, its context of each length together with the token."""
         order = self.settings.order
-        known = [word if word in self.vocabulary else "<?>" for word in self.words(text)]
-        padded = ("<>",) * order + (*known, "<>")
+        padded = ("<>",) * order + (*self.words(text), "<>")
         places = range(order, len(padded))
         return [[(padded[i - n : i], padded[i]) for n in range(order)] for i in places]
 
@@ -37,11 +34,13 @@ class PlainModels:
         pairs = [pair for text in texts for token in self.events(text) for pair in token]
         return Counter(pairs) + Counter((context, None) for context, _ in pairs)
 
-    def loss(self, text, counts, prior, left_out):
-        own, bits = self.count([text] * left_out), []
+    def loss(self, text, counts, scale, left_out):
+        own, bits, n_symbols = self.count([text] * left_out), [], len(self.vocabulary) + 2
+        of_words, of_longer = self.settings.word_prior * n_symbols, self.settings.prior
         for token in self.events(text):
-            probability = 1 / (len(self.vocabulary) + 2)
+            probability = 1 / n_symbols
             for context, word in token:
+                prior = scale * (of_longer if context else of_words)
                 hits, total = (counts[context, w] - own[context, w] for w in (word, None))
                 probability = (hits + prior * probability) / (total + prior)
             bits.append(-math.log2(probability))
@@ -49,32 +48,43 @@ class PlainModels:
 
     def score(self, text, in_target=False, in_background=False):
         ratio = self.background[(), None] / max(self.target[(), None], 1)
-        target = self.loss(text, self.target, self.settings.prior, in_target)
-        background = self.loss(text, self.background, self.settings.prior * ratio, in_background)
+        target = self.loss(text, self.target, 1, in_target)
+        background = self.loss(text, self.background, ratio, in_background)
         return len(self.words(text)) + 1, target, background, target - background
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_those_of_plain_dictionaries(spark, order):
-    draw, settings = random.Random(0), NgramSettings(order, max_words=12, prior=3.0)
+@pytest.mark.parametrize(("order", "max_broadcast"), [(1, 0), (2, 10**6), (5, 40)])
+def test_scores_equal_those_of_plain_dictionaries(spark, order, max_broadcast):
+    draw, settings = random.Random(0), NgramSettings(order, prior=3.0)
     rows = [(i, prose(draw, draw.randrange(40), 15), "en") for i in range(20)]
     rows += [(i, prose(draw, draw.randrange(40), 30), "de") for i in range(20, 40)]
     rows += [*rows[:2], *((None, text, None) for text in ODD_TEXTS)]
-    docs = with_clashing_columns(frame(spark, rows))
-    models = fit_models(docs, docs.where("lang = 'en' OR doc_id IS NULL"), settings)
+    docs = with_clashing_columns(frame(spark, rows)).repartition(5)
+    models = fit_models(docs, docs.where("lang = 'en' OR doc_id IS NULL"), settings, max_broadcast)
+    assert len(models.common.value.key) <= max_broadcast
 
     plain = PlainModels(rows, settings)
     expected = [(i, lang == "en", *plain.score(text, lang == "en", True)) for i, text, lang in rows]
-    assert_same_rows(score_corpus(models, max_broadcast=10 * order).collect(), expected)
+    assert_same_rows(score_corpus(models).collect(), expected)
     unseen = [(1, prose(draw, 300, 15)), (2, "never seen"), (3, None)]
     scored = score_new_documents(frame(spark, unseen), models)
     assert_same_rows(scored.collect(), [(i, *plain.score(text)) for i, text in unseen])
 
 
+def test_every_word_of_a_large_vocabulary_is_told_apart(spark):
+    wanted, other = (" ".join(f"{kind}{i}" for i in range(70_000)) for kind in "ab")
+    docs = frame(spark, enumerate([wanted, other]))
+    models = fit_models(docs, docs.where("doc_id = 0"), max_broadcast=100)
+    assert models.target.n_symbols == models.background.n_symbols == 140_002
+    scored = score_new_documents(frame(spark, enumerate(["a69999", "b69999"])), models)
+    like, unlike = sorted(scored.collect())
+    assert like.score < 0 < unlike.score
+
+
 def test_no_target_and_no_documents(spark):
     docs = frame(spark, [(1, "some words"), (2, "more")])
     scored = score_corpus(fit_models(docs, docs.limit(0)))
-    assert [row.target_loss for row in scored.collect()] == [1.0, 1.0]
+    assert [row.target_loss for row in scored.collect()] == pytest.approx([math.log2(5)] * 2)
     nothing = fit_models(docs.limit(0), docs)
     assert score_corpus(nothing).collect() == []
     assert [row.score for row in score_new_documents(docs, nothing).collect()] == [0.0, 0.0]
