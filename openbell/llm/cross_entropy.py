@@ -7,11 +7,13 @@ their losses reflects the texts and not the models. A low difference means like
 The vocabulary is every word of the corpus and no n-gram is pruned, so both grow with the data.
 Texts are never shuffled: they are turned into blocks of word hashes, and each block stands for its
 documents with its distinct n-grams. The counts of a bounded number of common n-grams are broadcast,
-which leaves a shuffle without hot keys for all the others.
+which leaves a shuffle without hot keys for all the others. They go through it a share at a time,
+because together they take several times the corpus' disk.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, starmap
 
 import numpy as np
@@ -21,12 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from openbell.functions.arrays import collect_ordered
-from openbell.llm.ngrams import Block, Counts, Smoothing, is_word, locate, pack
+from openbell.llm.ngrams import Block, Counts, Smoothing, deflate, inflate, is_word, locate, pack
 from openbell.llm.text import broadcast_with_code, slices, split_words, whole_text
 from openbell.sources.files import materialize, scratch
 
 MAX_BROADCAST_NGRAMS = 1_000_000
 
+_SHARES = 4
 # Blocks are rows of about a megabyte. By default Parquet would buffer a hundred at a time.
 _BLOCK_STORAGE = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 * 2**20)}
 _COUNTS = "key long, target long, background long"
@@ -87,13 +90,14 @@ def fit_models(
     with scratch(docs.sparkSession) as keep:
         blocks = keep(_encode(docs), **_BLOCK_STORAGE)
         corpus = materialize(_with_target_flags(blocks, target_ids), **_BLOCK_STORAGE)
-        rows = corpus.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
-        n_tokens, n_docs, target_tokens, target_docs = rows.selectExpr(
-            "coalesce(sum(n_tokens), 0)",
-            "count(*)",
-            "coalesce(sum(n_tokens) FILTER (WHERE is_target), 0)",
-            "count_if(is_target)",
-        ).first()
+    rows = corpus.select(F.inline(F.arrays_zip("is_target", "n_tokens")))
+    n_tokens, n_docs, target_tokens, target_docs = rows.selectExpr(
+        "coalesce(sum(n_tokens), 0)",
+        "count(*)",
+        "coalesce(sum(n_tokens) FILTER (WHERE is_target), 0)",
+        "count_if(is_target)",
+    ).first()
+    with scratch(docs.sparkSession) as keep:
         census = keep(_census(corpus, settings.order))
         n_symbols = max(census.where(is_word(F.col("key"))).count(), 1) + 1
         common = _count_listed(corpus, _commonest(census, max_broadcast), settings.order)
@@ -114,21 +118,30 @@ def score_corpus(models: MatchedModels) -> DataFrame:
     equal rows get equal scores. Other columns are ignored, and no documents give no rows. Without
     any target document the target model is uniform.
     """
-    per_key = Window.partitionBy("key")
-    sums = (F.sum(name).over(per_key).alias(name) for name in ("target", "background"))
-    rare = _rare_counts(models.corpus, models)
-    totals = rare.select("block", "key", *sums, F.col("background").alias("own"))
-    # Most n-grams stand in a single block, which knows their counts without being told.
-    return _score(models.corpus, totals.where("background > own"), models, in_corpus=True)
+
+    def totals(share: int) -> DataFrame:
+        per_key = Window.partitionBy("key")
+        sums = (F.sum(name).over(per_key).alias(name) for name in ("target", "background"))
+        rare = _rare_counts(models.corpus, models, share)
+        summed = rare.select("block", "place", *sums, F.col("background").alias("own"))
+        # Many n-grams stand in a single block, which knows their counts without being told.
+        return summed.where("background > own").drop("own")
+
+    return _score(models.corpus, totals, models, in_corpus=True)
 
 
 def score_new_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
     """As `score_corpus`, for documents that the models have not seen."""
-    blocks = materialize(_encode(docs), **_BLOCK_STORAGE)
-    outside = blocks.withColumn("is_target", F.array_repeat(F.lit(False), F.size("doc_id")))
-    wanted = _rare_counts(outside, models).select("block", "key")
-    found = wanted.join(_summed(_rare_counts(models.corpus, models)).hint("merge"), "key")
-    return _score(outside, found, models, in_corpus=False).drop("is_target")
+    with scratch(docs.sparkSession) as keep:
+        blocks = keep(_encode(docs), **_BLOCK_STORAGE)
+        outside = blocks.withColumn("is_target", F.array_repeat(F.lit(False), F.size("doc_id")))
+
+        def totals(share: int) -> DataFrame:
+            wanted = _rare_counts(outside, models, share).select("key", "block", "place")
+            known = _summed(_rare_counts(models.corpus, models, share))
+            return wanted.join(known.hint("merge"), "key").drop("key")
+
+        return _score(outside, totals, models, in_corpus=False).drop("is_target")
 
 
 def _encode(docs: DataFrame) -> DataFrame:
@@ -208,29 +221,46 @@ def _count_listed(corpus: DataFrame, keys: np.ndarray, order: int) -> Counts:
     return Counts.of_table(_summed(corpus.mapInArrow(count, _COUNTS)).toArrow())
 
 
-def _rare_counts(blocks: DataFrame, models: MatchedModels) -> DataFrame:
-    """Each `block`'s own counts of the n-grams that are not among the common."""
+def _rare_counts(blocks: DataFrame, models: MatchedModels, share: int) -> DataFrame:
+    """Each `block`'s own counts of one share of the n-grams that are not among the common.
+
+    `place` is the n-gram's number among all the block's sorted keys.
+    """
     order, common = models.order, models.common
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _each_block(batches, order):
             own = block.counts()
-            is_common, _ = locate(common.value.key, own.key)
-            numbered = own._asdict() | {"block": np.full(len(own.key), row["block"])}
-            yield pa.record_batch(numbered).filter(~is_common)
+            places = np.flatnonzero((own.key >> 1) % _SHARES == share)
+            places = places[~locate(common.value.key, own.key[places])[0]]
+            rare = {name: column[places] for name, column in own._asdict().items()}
+            numbers = {"block": np.full(len(places), row["block"]), "place": places}
+            yield pa.record_batch(rare | numbers)
+
+    return blocks.mapInArrow(count, f"{_COUNTS}, block long, place long")
+
 
-    return blocks.mapInArrow(count, f"{_COUNTS}, block long")
+def _reply(totals: pa.Table) -> pa.Table:
+    """One block's totals as one compressed row: gaps between places, and both models' counts."""
+    places, *counts = (totals[name].to_numpy() for name in ("place", "target", "background"))
+    order = np.argsort(places)
+    numbers = np.concatenate([np.diff(places[order], prepend=0), *(each[order] for each in counts)])
+    return pa.table({"block": totals["block"][:1], "reply": [deflate(numbers)]})
 
 
-def _score(blocks: DataFrame, rare: DataFrame, models: MatchedModels, in_corpus: bool) -> DataFrame:
-    """Score blocks, given per `block` the corpus' counts of its `rare` n-grams."""
+def _score(
+    blocks: DataFrame, totals: Callable[[int], DataFrame], models: MatchedModels, in_corpus: bool
+) -> DataFrame:
+    """Score blocks. `totals` gives, for a share, the corpus' counts by `block` and `place`."""
     order, common = models.order, models.common
     target, background = models.target, models.background
 
     def losses(row: dict, block: Block) -> pa.RecordBatch:
         keys, numbers = np.unique(block.ngrams, return_inverse=True)
-        told = Counts.of_table(pa.Table.from_struct_array(row["rare"]))
-        counts, own = common.value.look_up(keys) + told.look_up(keys), 0
+        counts, own = common.value.look_up(keys), 0
+        for reply in row["replies"] or ():
+            gaps, *of_models = inflate(reply.as_py(), np.int64).reshape(3, -1)
+            counts[:, np.cumsum(gaps)] = of_models
         if in_corpus:
             counts, own = np.maximum(counts, block.counts()[1:]), block.own_counts(numbers)
         result = {name: row[name] for name in ("doc_id", "is_target", "n_tokens")}
@@ -242,8 +272,16 @@ def _score(blocks: DataFrame, rare: DataFrame, models: MatchedModels, in_corpus:
             result[name] = model.mean_losses(block, others, left_out)
         return pa.record_batch(result)
 
-    listed = rare.groupBy("block").agg(F.collect_list(F.struct(*Counts._fields)).alias("rare"))
-    joined = blocks.join(listed.hint("merge"), "block", "left")
-    informed = joined.withColumn("rare", F.coalesce("rare", F.array()))
-    scored = informed.mapInArrow(lambda rows: starmap(losses, _each_block(rows, order)), _LOSSES)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return starmap(losses, _each_block(batches, order))
+
+    with scratch(blocks.sparkSession) as keep:
+        shares = (
+            totals(share).groupBy("block").applyInArrow(_reply, "block long, reply binary")
+            for share in range(_SHARES)
+        )
+        replies = reduce(DataFrame.union, [keep(share, **_BLOCK_STORAGE) for share in shares])
+        listed = replies.groupBy("block").agg(F.collect_list("reply").alias("replies"))
+        informed = blocks.join(listed.hint("merge"), "block", "left")
+        scored = materialize(informed.mapInArrow(score, _LOSSES))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

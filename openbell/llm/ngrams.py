@@ -1,5 +1,6 @@
 """N-grams of one block of documents: their keys, their counts and their losses."""
 
+import zlib
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
@@ -20,16 +21,23 @@ def is_word(key):
     return key % 2 == 0
 
 
-def pack(words: Words) -> dict[str, Any]:
-    """Documents in stored form: the `hashes` of their distinct words, and the tokens' `codes`.
+def deflate(numbers: np.ndarray) -> bytes:
+    """Compress mostly small numbers: all their first bytes, then their second, and so on."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
-    The codes' first bytes are stored together, then their second and so on, to compress well.
-    """
+
+def inflate(data: bytes, kind: type) -> np.ndarray:
+    """The inverse of `deflate`."""
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).ravel().view(kind)
+
+
+def pack(words: Words) -> dict[str, Any]:
+    """Documents in stored form: the `hashes` of their distinct words, and the tokens' `codes`."""
     hashes = np.append(words.spelling_hashes(), _BOUNDARY)
     codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1).astype(np.uint32)
-    planes = codes.view(np.uint8).reshape(-1, 4).T
     n_tokens = np.diff(words.offsets) + 1
-    return {"n_tokens": n_tokens, "hashes": hashes.tobytes(), "codes": planes.tobytes()}
+    return {"n_tokens": n_tokens, "hashes": hashes.tobytes(), "codes": deflate(codes)}
 
 
 def locate(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +78,7 @@ class Block:
     """
 
     def __init__(self, stored: Mapping[str, Any], order: int) -> None:
-        planes = np.frombuffer(stored["codes"], np.uint8).reshape(4, -1)
-        ids = np.frombuffer(stored["hashes"], np.uint64)[planes.T.flatten().view(np.uint32)]
+        ids = np.frombuffer(stored["hashes"], np.uint64)[inflate(stored["codes"], np.uint32)]
         self.lengths = np.asarray(stored["n_tokens"])
         self.is_target = np.asarray(stored["is_target"])
         self.starts = offsets_of(self.lengths)[:-1]
