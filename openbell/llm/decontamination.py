@@ -26,11 +26,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` whose text stands in the document within the budget.
 
-    Case, punctuation and white space are ignored. `distance` is the least number of word edits,
-    and `start_word` and `end_word` give the first match that is so close. Null and empty texts
-    match nothing on either side, and long ones are searched whole. Rows that share an id count as
-    one with all their texts; a null id is such an id too. Other columns are ignored, and an empty
-    table on either side gives no rows.
+    Case, punctuation and white space are ignored. `distance` is the least number of word edits to
+    the item or, if it is long, to one of its passages, and `start_word` and `end_word` give the
+    first match that is so close. Null and empty texts match nothing on either side, and long ones
+    are searched whole. Rows that share an id count as one with all their texts; a null id is such
+    an id too. Other columns are ignored, and an empty table on either side gives no rows.
 
     Documents are not shuffled. The benchmark is measured and dealt into parts of about
     `bytes_per_pass`, and one part at a time is broadcast for a scan of the documents.

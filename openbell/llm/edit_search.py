@@ -17,15 +17,24 @@ class EditBudget:
     """An item is found if at most `percent` of its words are changed, dropped or added.
 
     A short item's budget shrinks so that `least_words` remain. An item with fewer words than that
-    is never found, because so short a phrase turns up by chance.
+    is never found, because so short a phrase turns up by chance. An item of more than
+    `passage_words` is also found by its passages of that length, each under the same budget; with
+    the defaults, any exact quotation of over 50 words is then enough.
     """
 
     percent: int = 20
     least_words: int = 6
+    passage_words: int = 60
 
     def __post_init__(self) -> None:
-        if not 0 <= self.percent < 100 or self.least_words < 1:
-            raise ValueError("percent must be 0 to 99, and least_words at least 1")
+        if not (0 <= self.percent < 100 and 1 <= self.least_words <= self.passage_words):
+            raise ValueError("percent must be 0 to 99, and least_words 1 to passage_words")
+
+    def patterns(self, n_words: int) -> list[tuple[int, int]]:
+        """Start and length of what is looked for: the whole item, and overlapping passages."""
+        last, step = n_words - self.passage_words, max(self.passage_words // 4, 1)
+        starts = [*range(0, last, step), last] if last > 0 else []
+        return [(0, n_words), *((start, self.passage_words) for start in starts)]
 
     def edits(self, n_words: int) -> int:
         """The edits allowed to an item; negative if it is too short to look for."""
@@ -58,12 +67,17 @@ def nearest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 
 class PieceIndex:
-    """Test items, each cut into one piece more than its budget, so that one piece stays intact."""
+    """The items' patterns, each cut into one piece more than its budget, so one stays intact."""
 
     def __init__(self, texts: pa.Array, budget: EditBudget) -> None:
         words = folded_words(texts)
-        self.words, self.offsets = words.hashes(), words.offsets
-        self.lengths = np.diff(words.offsets)
+        self.words = words.hashes()
+        patterns = (
+            (owner, first + start, length)
+            for owner, (first, end) in enumerate(pairwise(words.offsets.tolist()))
+            for start, length in budget.patterns(end - first)
+        )
+        self.owners, self.offsets, self.lengths = np.fromiter(patterns, (np.int64, 3)).T
         self.budgets = np.array([budget.edits(n) for n in self.lengths], np.int64)
         pieces = (
             (item, start, end - start)
@@ -83,7 +97,7 @@ class PieceIndex:
         self.maybe_key[_filter_slots(keys)] = True
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """Per text and item in it: both numbers, the least distance, and that match's span."""
+        """Per text and pattern in it: text and item numbers, the least distance, and its span."""
         words = folded_words(texts)
         hashes = words.hashes()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -91,14 +105,14 @@ class PieceIndex:
             limit = best[text, item][0] - 1 if (text, item) in best else self.budgets[item]
             if limit < 0:
                 continue
-            pattern = self.words[self.offsets[item] : self.offsets[item + 1]].tolist()
+            pattern = self.words[self.offsets[item] :][: self.lengths[item]].tolist()
             region = hashes[start:end].tolist()
             distance, stop = nearest_end(pattern, region)
             if distance <= limit:
                 _, length = nearest_end(pattern[::-1], region[:stop][::-1])
                 stop += start - words.offsets[text]
                 best[text, item] = (distance, stop - length, stop)
-        return [(*pair, *match) for pair, match in best.items()]
+        return [(text, self.owners[item], *match) for (text, item), match in best.items()]
 
     def _regions(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Text, item, start and end of each stretch in which an intact piece allows a match."""
