@@ -8,6 +8,7 @@ from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from openbell.llm.text import broadcast_with_code, map_texts
@@ -18,21 +19,27 @@ _MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 40
 # White space and the word after it. Python, unlike Unicode, takes U+001C to U+001F for space.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]*+")
+# SentencePiece writes a space as U+2581.
+_MARKED_WORD = re.compile("▁+[^▁]*|[^▁]+")
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """Add `n_tokens`: the length that a byte-level BPE `tokenizer.json` gives each whole text.
+    """Add `n_tokens`: each whole text's length by a BPE `tokenizer.json` or SentencePiece `.model`.
 
-    No begin or end token is counted; a special token's string inside a text counts as one. Null
-    and empty texts have no tokens, and a word of n bytes takes time n log n however long it is.
-    Each row is counted by itself, so repeated rows and empty tables stay as they are. A column
-    named `n_tokens` is replaced. The file is read here, so executors do not need it.
+    No begin or end token is counted. A special token's string inside a text counts as the file's
+    library has it: as one token by a `.json`, as ordinary text by a `.model`. Null and empty texts
+    have no tokens, and a word of n bytes takes time n log n however long it is. Each row is
+    counted by itself, so repeated rows and empty tables stay as they are. A column named
+    `n_tokens` is replaced. The file is read here, so executors do not need it.
     """
     file = Path(tokenizer_file)
     if file.stat().st_size > MAX_DEFINITION_BYTES:
         raise ValueError(f"{file} is too large for a tokenizer definition")
-    counter = TokenCounter(file.read_text("utf-8"))
+    if file.suffix == ".model":
+        counter = PieceCounter(file.read_bytes())
+    else:
+        counter = TokenCounter(file.read_text("utf-8"))
     # A worker unpacks a broadcast once, so what the counter remembers serves its later tasks too.
     shared = broadcast_with_code(docs.sparkSession, counter)
     return docs.withColumn("n_tokens", map_texts(text, lambda t: shared.value.count(t), "long"))
@@ -120,6 +127,47 @@ class TokenCounter:
         return len(symbols) - count_merges(symbols, self.ranks)
 
 
+class PieceCounter:
+    """Counts tokens by a SentencePiece BPE model, whose own code only normalises the text.
+
+    Two neighbours merge if together they are a piece, and its negated score is their rank. A
+    character that is no piece stands as one symbol per byte, which merges with nothing.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self.model = model = SentencePieceProcessor(model_proto=definition)
+        ids = range(len(model))
+        self.pieces = {
+            model.id_to_piece(i): -model.get_score(i)
+            for i in ids
+            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
+        }
+        # Unigram models have fractional scores, and user-defined pieces share the score 0.
+        if not (
+            sum(map(model.is_byte, ids)) == 256
+            and not any(map(model.is_unused, ids))
+            and list(self.pieces.values()).count(0) <= 1
+            and all(r.is_integer() and _MARKED_WORD.fullmatch(p) for p, r in self.pieces.items())
+        ):
+            raise ValueError("only plain BPE within words, with byte fallback, is supported")
+        self.ranks = {
+            (piece[:cut], piece[cut:]): int(rank)
+            for piece, rank in self.pieces.items()
+            for cut in range(1, len(piece))
+        }
+        self.words = _Memo(self._count_word)
+
+    def count(self, text: str) -> int:
+        """The number of tokens in a text."""
+        return sum(map(self.words.__getitem__, _MARKED_WORD.findall(self.model.normalize(text))))
+
+    def _count_word(self, word: str) -> int:
+        symbols = []
+        for character in word:
+            symbols += [character] if character in self.pieces else [""] * len(character.encode())
+        return len(symbols) - count_merges(symbols, self.ranks)
+
+
 def _check_supported(settings: dict) -> None:
     """Refuse a definition for which counting chunk by chunk could give other numbers."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}

@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from openbell.llm import plans
@@ -44,6 +45,16 @@ def test_any_characters_get_the_counts_of_the_library(name):
     assert [counter.count(text) for text in texts] == library_counts(texts, name)
 
 
+def test_a_sentencepiece_model_gives_the_counts_of_its_library(spark, data_dir):
+    draw, file = random.Random(0), str(tokenizer_file("piece_bpe_32k.model"))
+    parts = [*" \n\t▁1é漢𠜎😀", " " * 7, "the", "ing", "<s>", "<0x0A>"]
+    texts = ["".join(draw.choices(parts, k=12)) for _ in range(2000)]
+    texts += [*ODD_TEXTS, *(text for (text,) in query(data_dir, "SELECT text FROM documents"))]
+    encoded = SentencePieceProcessor(model_file=file).encode([text or "" for text in texts])
+    counted = count_tokens(frame(spark, enumerate(texts)), file).select("doc_id", "n_tokens")
+    assert_same_rows(counted.collect(), enumerate(map(len, encoded)))
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges(list("aaa"), {("a", "a"): 0, ("a", "aa"): 1}) == 1
