@@ -12,7 +12,7 @@ from openbell.llm.jaccard_join import drop_near_duplicates
 from openbell.llm.mixing import mix_documents
 from openbell.llm.plans import RECIPE, quality_model, read_corpus_table, with_domain
 from openbell.llm.quality import drop_rejected
-from openbell.sources.files import materialize, scratch
+from openbell.sources.files import materialize, scratch, write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +51,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """As `run`, but each stage's table stays in `out_dir`, under the stage's name.
+
+    A table gets its name only when it is complete, so another start with the same folder goes on
+    after the last finished stage. Other inputs need another folder.
+    """
+    docs = read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        path = f"{out_dir}/{name}"
+        write_once(spark, path, lambda draft: stage(spark, docs, sf_dir).write.parquet(draft))
+        docs = spark.read.parquet(path)
+    return docs
