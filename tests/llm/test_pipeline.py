@@ -1,10 +1,12 @@
 import random
+from contextlib import nullcontext
 
 import pytest
 
 import corpus_pipeline
-from openbell.llm import plans
+from openbell.llm import cross_entropy, plans
 from openbell.llm.__main__ import main
+from openbell.sources import files
 from openbell.sources.files import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, with_edits, write_corpus
@@ -54,8 +56,34 @@ def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
-def test_scoring_survives_lost_shuffle_output(spark, data_dir):
-    assert_survives(spark, plans.score_cross_entropy(spark, data_dir))
+def test_a_second_start_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(tmp_path, documents=[(i, "text") for i in range(4)])
+    out_dir = f"{tmp_path}/out"
+
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    failing = keeping("raise_error(concat('stopped at ', doc_id)) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping("doc_id > 0")), ("b", failing)])
+    with pytest.raises(Exception, match="stopped at"):
+        corpus_pipeline.run_resumable(spark, data_dir, out_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", failing), ("b", keeping("doc_id < 3"))])
+    kept = corpus_pipeline.run_resumable(spark, data_dir, out_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
+def test_scoring_survives_lost_shuffle_output(spark, data_dir, monkeypatch):
+    docs = plans.read_corpus_table(spark, data_dir)
+    models = cross_entropy.fit_models(docs, docs.where("lang = 'en'"))
+
+    def store_after_loss(scores):
+        assert_survives(spark, scores)
+        return materialize(scores)
+
+    # The shuffle files must outlast the first collect, or there would be none to lose.
+    monkeypatch.setattr(files, "early_shuffle_cleanup", nullcontext)
+    monkeypatch.setattr(cross_entropy, "materialize", store_after_loss)
+    assert cross_entropy.score_corpus(models).count() == docs.count()
 
 
 @pytest.mark.parametrize("plan", ["filter_urls", "fingerprint_documents"])
