@@ -50,7 +50,7 @@ def forecast_next(series: DataFrame, chosen: DataFrame, folder: str) -> DataFram
     Returns the columns of `chosen`, `last_date` and `prediction`, for series of over LAGS values.
     """
     long_enough = model_input(series, DAILY_OPENS).where(F.col("n") > LAGS)
-    with cached(long_enough.join(chosen, "symbol", "left_semi")) as concerned:
+    with cached(chosen), cached(long_enough.join(chosen, "symbol", "left_semi")) as concerned:
         last_tenth = concerned.where(F.col("pos") > F.col("n") - whole_quotient(F.col("n"), 10))
         latest = last_tenth.groupBy("symbol").agg(
             F.max("trade_date").alias("last_date"), F.avg("open_price").alias("baseline")

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from openbell.jobs.refit import with_next_slot
+from openbell.jobs.refit import forecast_next, with_next_slot
 from openbell.kernels.lstm import as_tensors, initial_weights
 from openbell.models import arima
 from openbell.models.lstm import UNITS, LstmModel
@@ -18,6 +19,7 @@ from tests.helpers import (
     moment,
     n_train,
     new_table_name,
+    price_rows,
     query,
     record,
     rmse,
@@ -110,6 +112,21 @@ def test_each_symbols_best_kind_of_model_forecasts_its_next_price(spark, data_di
         assert own < of_mean
 
 
+def test_the_choice_of_models_is_worked_out_once(spark, tmp_path):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def symbol_of(_):
+        evaluations.add(1)
+        return "A"
+
+    chosen = spark.range(1).select(symbol_of("id").alias("symbol"), F.lit("ma").alias("model_name"))
+    prices = price_rows({"A": [float(i) for i in range(50)]})
+    series = daily_series(spark, write_tables(tmp_path / "data", daily_prices=prices))
+    (row,) = forecast_next(series, chosen, str(tmp_path / "out")).collect()
+    assert (row.prediction, evaluations.value) == (47.0, 1)
+
+
 def test_flagged_models_are_retrained_and_registered(spark, data_dir, tmp_path):
     target, rows = new_table_name("registry"), {}
     result = feedback.retrain_flagged_symbols(spark, data_dir, str(tmp_path), target)
