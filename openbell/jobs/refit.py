@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from openbell.functions.numeric import root_mean_square, whole_quotient
 from openbell.models import arima, lstm, moving_average
 from openbell.models.windows import LAGS, model_input, scaling
+from openbell.operators.preparation import prepare_series
 from openbell.operators.registry import NO_ADDRESS
 from openbell.session import cached, concurrently
 from openbell.sources.catalog import CatalogTable
@@ -18,17 +19,18 @@ _MODEL = ["symbol", "model_name"]
 
 
 def retrain(
-    series: DataFrame, flagged: DataFrame, registry: CatalogTable, folder: str
+    prices: DataFrame, flagged: DataFrame, registry: CatalogTable, folder: str
 ) -> DataFrame:
     """Fit flagged models anew, register them as a new run, and return their validation forecasts.
 
     Args:
-        series: Prepared daily series.
+        prices: Daily prices as delivered. Only those of flagged symbols are prepared.
         flagged: The `symbol` and `model_name` of each version whose live error is too high.
     """
     flagged = report_rows(flagged, f"{folder}/flagged", "flagged model versions")
     chosen = flagged.select(*_MODEL).distinct()
-    with cached(model_input(series, DAILY_OPENS).join(chosen, "symbol", "left_semi")) as concerned:
+    series = prepare_series(prices, DAILY_OPENS, among=chosen)
+    with cached(model_input(series, DAILY_OPENS)) as concerned:
         averaged = moving_average.forecast(concerned, DAILY_OPENS).drop("step")
         baselines = averaged.withColumnRenamed("prediction", "baseline").join(chosen, "symbol")
         fitted = _fit_and_forecast(concerned, chosen, folder)

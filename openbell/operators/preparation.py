@@ -131,11 +131,15 @@ def prepare_series(
     spec: SeriesSpec,
     also_fill: Sequence[str] = (),
     train_share: float = TRAIN_SHARE,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Pick current rows, fill their gaps, number them and split them.
 
     A series in which the value or one of `also_fill` is never known cannot be filled and is
     dropped. Other columns are not kept.
+
+    With `among`, only the series whose keys stand in it are prepared. A join with the result would
+    give the same rows, but only after all other series had been sorted and filled too.
     """
     names = [spec.value, *also_fill]
     needed = [*spec.place, *filter(None, [spec.version]), *names]
@@ -143,7 +147,10 @@ def prepare_series(
     if taken := _ADDED_COLUMNS.intersection(name.lower() for name in needed):
         raise ValueError(f"rename the columns {sorted(taken)}; a prepared series has its own")
     narrow = raw.select(*needed).withColumn(spec.value, F.col(spec.value).cast("double"))
-    filled = fill_and_number(current_rows(narrow, spec), spec, names)
+    current = current_rows(narrow, spec)
+    if among is not None:
+        current = current.join(among, list(spec.keys), "left_semi")
+    filled = fill_and_number(current, spec, names)
     return with_split(filled.dropna(subset=names), train_share)
 
 

@@ -47,4 +47,5 @@ def retrain_flagged_symbols(
     registry.start_from(read_table(spark, data_dir, "model_registry"))
     candidates = retraining_candidates(spark, data_dir)
     flagged = candidates.where(F.col("retrain") & F.col("model_name").isin(*MODELS)).drop("retrain")
-    return refit.retrain(daily_series(spark, data_dir), flagged, registry, load_folder(folder))
+    prices = read_table(spark, data_dir, "daily_prices")
+    return refit.retrain(prices, flagged, registry, load_folder(folder))

@@ -8,6 +8,7 @@ from openbell.jobs.refit import forecast_next, with_next_slot
 from openbell.kernels.lstm import as_tensors, initial_weights
 from openbell.models import arima
 from openbell.models.lstm import UNITS, LstmModel
+from openbell.operators import preparation
 from openbell.plans import feedback, sql
 from openbell.plans.inputs import daily_series
 from openbell.sources.readers import read_table
@@ -157,6 +158,32 @@ def test_flagged_models_are_retrained_and_registered(spark, data_dir, tmp_path):
     assert_same_rows(((r.symbol, r.model_name, float(r.metric_values[0])) for r in added), errors)
 
 
+def test_only_flagged_symbols_are_prepared_for_retraining(spark, tmp_path, monkeypatch):
+    filled, fill_and_number = [], preparation.fill_and_number
+
+    def recorded(rows, *arguments):
+        filled.extend(row.symbol for row in rows.collect())
+        return fill_and_number(rows, *arguments)
+
+    monkeypatch.setattr(preparation, "fill_and_number", recorded)
+    prices = price_rows({symbol: [float(i) for i in range(10)] for symbol in "AB"})
+    served = dict(request_time=moment(0), logged_at=moment(0), model_version="v1", prediction=5.0)
+    models = [("A", "ma", "1"), ("A", "lstm", "1"), ("B", "ma", "9")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        daily_prices=prices * 2,
+        model_registry=[record(i, *model) for i, model in enumerate(models)],
+        inference_log=[
+            dict(request_id=i, symbol=symbol, model_name=name, target_date=prices[0]["trade_date"])
+            | served
+            for i, (symbol, name, _) in enumerate(models)
+        ],
+    )
+    result = feedback.retrain_flagged_symbols(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(result.drop("trade_date").collect(), [("A", "ma", 9.0, 8.0, 8.0)])
+    assert filled == ["A"] * 10
+
+
 @pytest.mark.parametrize(
     "name", ["deploy_best_model", "forecast_with_best_model", "retrain_flagged_symbols"]
 )
